@@ -163,18 +163,26 @@ def focal_name(team_name: Column) -> Column:
     return ascii_upper(team_name)
 
 
-def game_headers_of(parsed: DataFrame) -> DataFrame:
+def with_header_columns(parsed: DataFrame) -> DataFrame:
+    """Add the block page's game date, cleaned team names, opponent and header error."""
     team1 = strip_ws(ascii_upper(F.col("team1")))
     team2 = strip_ws(ascii_upper(F.col("team2")))
     focal = focal_name(F.col("team_name"))
-    opponent = F.when(team1.contains(focal), team2).when(team2.contains(focal), team1)
     date = F.try_to_date(strip_ws(F.col("date_text")), DATE_PATTERN)
-    out = parsed.select("page_id", "team_id", date.alias("game_date"), team1.alias("team1"),
-                        team2.alias("team2"), opponent.alias("opponent"))
-    return out.withColumn("parse_error", F.when(F.col("opponent").isNull(), "unknown_team")
+    out = (parsed.withColumn("team1", team1).withColumn("team2", team2)
+           .withColumn("game_date", date)
+           .withColumn("opponent", F.when(F.col("team1").contains(focal), F.col("team2"))
+                       .when(F.col("team2").contains(focal), F.col("team1"))))
+    return out.withColumn("header_error", F.when(F.col("opponent").isNull(), "unknown_team")
                           .when(F.col("game_date").isNull(), "bad_date"))
 
 
+def game_headers_of(parsed: DataFrame) -> DataFrame:
+    return with_header_columns(parsed).select(
+        "page_id", "team_id", "game_date", "team1", "team2", "opponent",
+        F.col("header_error").alias("parse_error"))
+
+
 def game_headers(spark: SparkSession, base: str) -> DataFrame:
     return game_headers_of(usable_current_pages(spark, base, "block"))
 
