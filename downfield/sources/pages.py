@@ -65,13 +65,15 @@ def passthrough_ddl(df: DataFrame, extra_ddl: str) -> str:
     return ", ".join(kept + [extra_ddl])
 
 
-def links_of_schedules(pages: DataFrame) -> DataFrame:
-    todo = pages.select("page_id", "team_id", "season", _origin(F.col("url")).alias("origin"), "html")
+def links_of_schedules(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Links of each schedule page; ``keep`` names extra page columns to carry along."""
+    cols = ["page_id", "team_id", "season", *keep]
+    todo = pages.select(*cols, _origin(F.col("url")).alias("origin"), "html")
     linked = todo.mapInArrow(html_parse.schedule_href_batches,
                              passthrough_ddl(todo, html_parse.LINK_FIELDS_DDL))
     urls = F.array_distinct(F.transform("hrefs", lambda h: resolve_href(h, F.col("origin"))))
-    return (linked.select("page_id", "team_id", "season", F.posexplode(urls).alias("link_idx", "url"))
-            .select("page_id", "team_id", "season", F.col("link_idx").cast("int"), "url"))
+    return (linked.select(*cols, F.posexplode(urls).alias("link_idx", "url"))
+            .select("page_id", "team_id", "season", *keep, F.col("link_idx").cast("int"), "url"))
 
 
 # ---------------------------------------------------------------- game pages
@@ -139,7 +141,7 @@ def unparsable_game_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def usable_current_pages(spark: SparkSession, base: str, layout: str | None = None,
-                         pages: DataFrame | None = None) -> DataFrame:
+                         pages: DataFrame | None = None, with_content: bool = True) -> DataFrame:
     """Parsed current pages that pass every test, with their team columns.
 
     ``pages`` may be any frame shaped like ``game_pages`` (for example only
@@ -152,7 +154,7 @@ def usable_current_pages(spark: SparkSession, base: str, layout: str | None = No
     screened = _screen(current, teams)
     if layout is not None:
         screened = screened.filter(F.col("site_layout") == layout)
-    parsed = parse_pages(screened, with_content=True).filter(F.col("reason").isNull())
+    parsed = parse_pages(screened, with_content=with_content).filter(F.col("reason").isNull())
     return parsed.join(teams.drop("site_layout"), "team_id")
 
 
@@ -187,7 +189,8 @@ def game_headers(spark: SparkSession, base: str) -> DataFrame:
     return game_headers_of(usable_current_pages(spark, base, "block"))
 
 
-def flat_matchups_of(parsed: DataFrame) -> DataFrame:
+def with_matchup_columns(parsed: DataFrame) -> DataFrame:
+    """Split the flat page's ``A VS. B AT PLACE`` title; the opponent is the side without us."""
     title = F.upper(strip_ws(F.col("title")))
     vs = F.locate(" VS. ", title)
     rest = title.substr(vs + F.lit(5), F.lit(1 << 30))
@@ -197,9 +200,15 @@ def flat_matchups_of(parsed: DataFrame) -> DataFrame:
     ours = F.exists("aliases", lambda a: F.col("team_a").contains(a))
     opponent = F.when(F.col("team_b").isNotNull(),
                       drop_non_ascii(F.when(ours, F.col("team_b")).otherwise(F.col("team_a"))))
-    return (parsed.select("page_id", "team_id", "aliases", team_a.alias("team_a"), team_b.alias("team_b"))
-            .select("page_id", "team_id", "team_a", "team_b", opponent.alias("opponent"))
-            .withColumn("parse_error", F.when(F.col("opponent").isNull(), "no_matchup")))
+    return (parsed.withColumn("team_a", team_a).withColumn("team_b", team_b)
+            .withColumn("opponent", opponent)
+            .withColumn("matchup_error", F.when(F.col("opponent").isNull(), "no_matchup")))
+
+
+def flat_matchups_of(parsed: DataFrame) -> DataFrame:
+    return with_matchup_columns(parsed).select(
+        "page_id", "team_id", "team_a", "team_b", "opponent",
+        F.col("matchup_error").alias("parse_error"))
 
 
 def flat_matchups(spark: SparkSession, base: str) -> DataFrame:
