@@ -80,11 +80,16 @@ def opponents_in_order(rows: DataFrame) -> DataFrame:
                         rank.cast("int").alias("first_seen"), "n_rows")
 
 
-def drive_report_by_opponent(drives: DataFrame) -> DataFrame:
-    """Offensive counters per team and opponent, ranked by first appearance, with the text."""
+def drive_report_by_opponent(drives: DataFrame,
+                             order: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """Offensive counters per team and opponent, ranked by first appearance, with the text.
+
+    ``order`` names the columns that place a drive in the team's history:
+    file and line for exported files, season and schedule position for pages.
+    """
     offense = drives.filter(F.col("side") == "OFFENSE")
     counters = drive_counters(offense, ["team", "opponent"],
-                              F.min(F.struct("file_name", "line_no")).alias("_first"))
+                              F.min(F.struct(*order)).alias("_first"))
     rank = F.dense_rank().over(Window.partitionBy("team").orderBy("_first"))
     ranked = counters.select("team", "opponent", rank.cast("int").alias("first_seen"),
                              *COUNTER_COLUMNS)

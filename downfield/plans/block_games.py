@@ -84,7 +84,8 @@ def extracted_plays(spark: SparkSession, base: str, pages: DataFrame | None = No
         "page_id", "play_num", F.upper(F.col("team_name")).alias("team"), "team_code",
         season_of(F.col("url"), F.col("game_date")).alias("season"), "side", "game_date",
         "opponent", "quarter", "clock", "series_start", "down", "to_gain", "pos", "play_type",
-        "gain", "player", "passer", strip_ws(F.col("D")).alias("detail"), "block_idx", "row_idx")
+        "gain", "player", "passer", strip_ws(F.col("D")).alias("detail"), "block_idx", "row_idx",
+        "url")
 
 
 def extract_plays(spark: SparkSession, base: str) -> DataFrame:
@@ -113,4 +114,4 @@ def block_drive_table(spark: SparkSession, base: str, pages: DataFrame | None =
         season_of(F.col("url"), F.col("game_date")).alias("season"), "game_date", "opponent",
         "quarter", "clock", F.lit("OFFENSE").alias("side"), "pos", "points", "n_plays",
         "first_downs", "fourth_attempted", "fourth_converted", "yards", "n_plays_inherited",
-        F.lit("block").alias("layout"))
+        F.lit("block").alias("layout"), "url")
