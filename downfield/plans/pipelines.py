@@ -111,8 +111,7 @@ def to_export_text(rows: DataFrame) -> DataFrame:
         _text(F.col("player")).alias("player"),
         _text(F.col("passer")).alias("passer"),
         _text(F.col("detail")).alias("detail"),
-        _text(F.col("grade")).alias("grade"),
-        F.col("season_seq").alias("_seq"))
+        _text(F.col("grade")).alias("grade"))
 
 
 EXPORT_TEXT_COLUMNS = ["team", "play_num", "season", "side", "game_date", "opponent", "quarter",
@@ -124,8 +123,9 @@ def write_graded_plays_csv(export_rows: DataFrame, path: str) -> None:
     """One CSV per team and season, header first, rows in season play order."""
     ordered = ["play_num", "season", "side", "game_date", "opponent", "quarter", "clock",
                "series_start", "down", "to_gain", "pos", "play_type", "gain", "player", "passer",
-               "detail", "grade", "team", "_seq"]
-    write_csv_by_team_season(export_rows.select(*ordered), path, "_seq")
+               "detail", "grade", "team"]
+    rows = export_rows.select(*ordered, F.col("play_num").cast("bigint").alias("_seq"))
+    write_csv_by_team_season(rows, path, "_seq")
 
 
 # ---------------------------------------------------------------- pages to drives

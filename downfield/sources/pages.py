@@ -96,7 +96,9 @@ def current_pages(pages: DataFrame) -> DataFrame:
 
 def current_game_pages(spark: SparkSession, base: str) -> DataFrame:
     pages = read_table(spark, base, "game_pages", ["page_id", "team_id", "url", "fetched_at", "html"])
-    return current_pages(pages).select("url", "page_id", "team_id", "fetched_at", "n_fetches")
+    return current_pages(pages).select("url", "page_id", "team_id",
+                                       F.col("fetched_at").cast("timestamp").alias("fetched_at"),
+                                       "n_fetches")
 
 
 def _screen(pages: DataFrame, teams: DataFrame) -> DataFrame:
