@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 WS_CHARS = "\\s\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 WS = f"[{WS_CHARS}]"
 
+# The same set as literal characters (every code point Python's isspace()
+# accepts), for the fast built-in trims.
+WS_TEXT = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+
 # Text values that stand for "missing" in exported files.
 MISSING_TEXT = ("n/a", "N/A", "")
 
@@ -23,12 +27,12 @@ def col(c: str | Column) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing white space (Python ``strip`` semantics)."""
-    return F.regexp_replace(col(c), f"^{WS}+|{WS}+$", "")
+    return F.btrim(col(c), F.lit(WS_TEXT))
 
 
 def rstrip_ws(c: str | Column) -> Column:
     """Remove trailing white space only."""
-    return F.regexp_replace(col(c), f"{WS}+$", "")
+    return F.rtrim(col(c), F.lit(WS_TEXT))
 
 
 def is_blank(c: str | Column) -> Column:
