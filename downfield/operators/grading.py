@@ -32,12 +32,14 @@ def is_opp_penalty(play_type: Column) -> Column:
     return play_type == "PENALTY OPP"
 
 
-def grade_plays(plays: DataFrame, game_key: list[str], order: str = "play_num") -> DataFrame:
+def grade_plays(plays: DataFrame, game_key: list[str], order: str | list[str] = "play_num") -> DataFrame:
     """Add ``last_gain`` and ``grade`` to typed plays.
 
     Needs columns side, down, gain, to_gain_n, goal_literal, play_type,
-    team_code and detail.
+    team_code and detail. ``order`` is the play order within a game (any
+    columns that sort like the play number, so an existing sort is reused).
     """
+    order = [order] if isinstance(order, str) else list(order)
     play_type, down = F.col("play_type"), F.col("down")
     gain = F.coalesce(F.col("gain"), F.lit(0))
     own_pen = F.coalesce(is_own_penalty(play_type, F.col("team_code")), F.lit(False))
@@ -47,7 +49,7 @@ def grade_plays(plays: DataFrame, game_key: list[str], order: str = "play_num")
 
     feeds_last_gain = ((down == 1) & ~own_pen & ~opp_pen & ~is_other & ~no_play
                        & ~F.col("goal_literal"))
-    before = (Window.partitionBy(*game_key).orderBy(order)
+    before = (Window.partitionBy(*game_key).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, -1))
     last_gain = F.coalesce(
         F.last(F.when(feeds_last_gain, gain), ignorenulls=True).over(before), F.lit(0))

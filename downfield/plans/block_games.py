@@ -97,7 +97,8 @@ def graded_page_plays(spark: SparkSession, base: str, pages: DataFrame | None =
     plays = (extracted_plays(spark, base, pages)
              .withColumn("to_gain_n", F.col("to_gain"))
              .withColumn("goal_literal", F.lit(False)))
-    return grade_plays(plays, ["page_id"]).drop("to_gain_n", "goal_literal")
+    # Block and row order is play order, so grading reuses the extraction sort.
+    return grade_plays(plays, ["page_id"], ["block_idx", "row_idx"]).drop("to_gain_n", "goal_literal")
 
 
 def grade_extracted_plays(spark: SparkSession, base: str) -> DataFrame:

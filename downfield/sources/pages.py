@@ -59,6 +59,17 @@ def schedule_game_links(spark: SparkSession, base: str) -> DataFrame:
     return links_of_schedules(pages)
 
 
+def spread_for_reading(df: DataFrame) -> DataFrame:
+    """Give the page reader at least one task per core.
+
+    Scans of large tables already have more splits than cores, and then
+    nothing is added; a small table stored in one block would otherwise be
+    read by a single Python worker.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def passthrough_ddl(df: DataFrame, extra_ddl: str) -> str:
     """Output schema of a page reader: the input columns but ``html``, then ``extra_ddl``."""
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != "html"]
@@ -68,7 +79,7 @@ def passthrough_ddl(df: DataFrame, extra_ddl: str) -> str:
 def links_of_schedules(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Links of each schedule page; ``keep`` names extra page columns to carry along."""
     cols = ["page_id", "team_id", "season", *keep]
-    todo = pages.select(*cols, _origin(F.col("url")).alias("origin"), "html")
+    todo = spread_for_reading(pages.select(*cols, _origin(F.col("url")).alias("origin"), "html"))
     linked = todo.mapInArrow(html_parse.schedule_href_batches,
                              passthrough_ddl(todo, html_parse.LINK_FIELDS_DDL))
     urls = F.array_distinct(F.transform("hrefs", lambda h: resolve_href(h, F.col("origin"))))
@@ -85,6 +96,11 @@ def current_pages(pages: DataFrame) -> DataFrame:
     of fetches, so choosing costs one exchange.
     """
     ok = ~is_blank(F.col("html"))
+    # An explicit partition count keeps adaptive execution from merging the
+    # shuffle into a few tasks: pages are small in bytes but costly to read,
+    # and the window below reuses this partitioning.
+    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pages = pages.repartition(n, "url")
     w = Window.partitionBy("url").orderBy(ok.desc(), F.col("fetched_at").desc(), F.col("page_id").desc())
     all_rows = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (pages.withColumn("_ok", ok)
@@ -107,9 +123,7 @@ def _screen(pages: DataFrame, teams: DataFrame) -> DataFrame:
     early = (F.when(is_blank(html), "empty")
              .when(~F.lower(html).contains("</html>"), "truncated")
              .when(F.col("site_layout").isNull(), "unknown_team"))
-    return (pages.join(teams.select("team_id", F.col("site_layout").alias("layout")), "team_id", "left")
-            .withColumnRenamed("layout", "site_layout")
-            .withColumn("early_reason", early))
+    return pages.join(teams, "team_id", "left").withColumn("early_reason", early)
 
 
 def _structure_reason(layout: Column) -> Column:
@@ -121,8 +135,9 @@ def parse_pages(screened: DataFrame, with_content: bool = True) -> DataFrame:
     """Read pages that passed the early tests, once each; adds ``reason`` when a page has no
     play-by-play. Without content only the structure flags are read."""
     layout = F.col("site_layout") if with_content else F.lit(None).cast("string")
-    todo = screened.filter(F.col("early_reason").isNull()).select(
-        "page_id", "team_id", "url", "site_layout", layout.alias("layout"), "html")
+    team_cols = [c for c in TEAM_COLUMNS if c in screened.columns and c not in ("team_id", "site_layout")]
+    todo = spread_for_reading(screened.filter(F.col("early_reason").isNull()).select(
+        "page_id", "team_id", "url", "site_layout", *team_cols, layout.alias("layout"), "html"))
     parsed = todo.mapInArrow(html_parse.parse_page_batches,
                              passthrough_ddl(todo, html_parse.PAGE_FIELDS_DDL))
     return parsed.withColumn("reason", _structure_reason(F.col("site_layout")))
@@ -144,7 +159,8 @@ def unparsable_game_pages(spark: SparkSession, base: str) -> DataFrame:
 
 def usable_current_pages(spark: SparkSession, base: str, layout: str | None = None,
                          pages: DataFrame | None = None, with_content: bool = True) -> DataFrame:
-    """Parsed current pages that pass every test, with their team columns.
+    """Parsed current pages that pass every test, with their team columns (carried
+    through the reader, so the team table is joined once).
 
     ``pages`` may be any frame shaped like ``game_pages`` (for example only
     newly arrived pages); by default the whole saved table is used.
@@ -156,8 +172,7 @@ def usable_current_pages(spark: SparkSession, base: str, layout: str | None = No
     screened = _screen(current, teams)
     if layout is not None:
         screened = screened.filter(F.col("site_layout") == layout)
-    parsed = parse_pages(screened, with_content=with_content).filter(F.col("reason").isNull())
-    return parsed.join(teams.drop("site_layout"), "team_id")
+    return parse_pages(screened, with_content=with_content).filter(F.col("reason").isNull())
 
 
 # ---------------------------------------------------------------- page contents
