@@ -227,6 +227,8 @@ def test_flat_drives(spark, folder):
     assert quarters == [(1, 1), (2, 2)]
     table = rows(flat_games.flat_drive_table(spark, folder), "drive_num", "side", "pos", "clock", "opponent")
     assert table == [(1, "OFFENSE", -25, "15:00", "RIVAL STATE"), (2, "DEFENSE", 25, "12:00", "RIVAL STATE")]
+    counts = rows(flat_games.flat_drive_table(spark, folder), "drive_num", "n_plays", "n_plays_inherited")
+    assert counts == [(1, 5, False), (2, 5, True)]
 
 
 def test_flat_lines_are_normalized(spark, folder):
