@@ -10,23 +10,23 @@ from downfield.sources.tables import read_table
 
 
 def drive_report_by_opponent(spark: SparkSession, base: str) -> DataFrame:
-    return drive_stats.drive_report_by_opponent(typed_drive_exports(spark, base))
+    return drive_stats.drive_report_by_opponent(typed_drive_exports(spark, base, "OFFENSE"))
 
 
 def drive_report_defense(spark: SparkSession, base: str) -> DataFrame:
-    return drive_stats.drive_report_defense(typed_drive_exports(spark, base))
+    return drive_stats.drive_report_defense(typed_drive_exports(spark, base, "DEFENSE"))
 
 
 def drive_summary_by_game(spark: SparkSession, base: str) -> DataFrame:
-    return drive_stats.drive_summary_by_game(typed_drive_exports(spark, base))
+    return drive_stats.drive_summary_by_game(typed_drive_exports(spark, base, "OFFENSE"))
 
 
 def scoring_by_start_position(spark: SparkSession, base: str) -> DataFrame:
-    return drive_stats.scoring_by_start_position(typed_drive_exports(spark, base))
+    return drive_stats.scoring_by_start_position(typed_drive_exports(spark, base, "OFFENSE"))
 
 
 def drive_outcomes_by_quarter(spark: SparkSession, base: str) -> DataFrame:
-    return drive_stats.drive_outcomes_by_quarter(typed_drive_exports(spark, base))
+    return drive_stats.drive_outcomes_by_quarter(typed_drive_exports(spark, base, "OFFENSE"))
 
 
 def opponents_in_order(spark: SparkSession, base: str) -> DataFrame:

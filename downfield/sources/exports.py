@@ -137,6 +137,16 @@ def type_drive_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def typed_drive_exports(spark: SparkSession, base: str) -> DataFrame:
-    """One typed row per saved drive row, both layouts in one schema."""
-    return type_drive_rows(read_table(spark, base, "drive_exports"))
+def typed_drive_exports(spark: SparkSession, base: str, side: str | None = None) -> DataFrame:
+    """One typed row per saved drive row, both layouts in one schema.
+
+    With ``side`` only that side's drives are read; the predicate is stated on
+    the stored column (block files leave it empty for offense) so that it
+    reaches the Parquet scan.
+    """
+    raw = read_table(spark, base, "drive_exports")
+    if side == "OFFENSE":
+        raw = raw.filter((F.col("side") == "OFFENSE") | F.col("side").isNull())
+    elif side is not None:
+        raw = raw.filter(F.col("side") == side)
+    return type_drive_rows(raw)

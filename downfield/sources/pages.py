@@ -62,9 +62,11 @@ def schedule_game_links(spark: SparkSession, base: str) -> DataFrame:
 def spread_for_reading(df: DataFrame) -> DataFrame:
     """Give the page reader at least one task per core.
 
-    Scans of large tables already have more splits than cores, and then
-    nothing is added; a small table stored in one block would otherwise be
-    read by a single Python worker.
+    Call it on a scan (or a micro-batch), before any exchange, so that asking
+    for the partition count plans the scan but runs nothing. Scans of large
+    tables already have more splits than cores, and then nothing is added; a
+    small table stored in one block would otherwise be read by a single
+    Python worker.
     """
     want = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(want) if df.rdd.getNumPartitions() < want else df
@@ -79,7 +81,7 @@ def passthrough_ddl(df: DataFrame, extra_ddl: str) -> str:
 def links_of_schedules(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Links of each schedule page; ``keep`` names extra page columns to carry along."""
     cols = ["page_id", "team_id", "season", *keep]
-    todo = spread_for_reading(pages.select(*cols, _origin(F.col("url")).alias("origin"), "html"))
+    todo = spread_for_reading(pages).select(*cols, _origin(F.col("url")).alias("origin"), "html")
     linked = todo.mapInArrow(html_parse.schedule_href_batches,
                              passthrough_ddl(todo, html_parse.LINK_FIELDS_DDL))
     urls = F.array_distinct(F.transform("hrefs", lambda h: resolve_href(h, F.col("origin"))))
@@ -136,15 +138,15 @@ def parse_pages(screened: DataFrame, with_content: bool = True) -> DataFrame:
     play-by-play. Without content only the structure flags are read."""
     layout = F.col("site_layout") if with_content else F.lit(None).cast("string")
     team_cols = [c for c in TEAM_COLUMNS if c in screened.columns and c not in ("team_id", "site_layout")]
-    todo = spread_for_reading(screened.filter(F.col("early_reason").isNull()).select(
-        "page_id", "team_id", "url", "site_layout", *team_cols, layout.alias("layout"), "html"))
+    todo = screened.filter(F.col("early_reason").isNull()).select(
+        "page_id", "team_id", "url", "site_layout", *team_cols, layout.alias("layout"), "html")
     parsed = todo.mapInArrow(html_parse.parse_page_batches,
                              passthrough_ddl(todo, html_parse.PAGE_FIELDS_DDL))
     return parsed.withColumn("reason", _structure_reason(F.col("site_layout")))
 
 
 def unparsable_pages(pages: DataFrame, teams: DataFrame) -> DataFrame:
-    screened = _screen(pages, teams)
+    screened = _screen(spread_for_reading(pages), teams)
     early = screened.filter(F.col("early_reason").isNotNull()).select(
         "page_id", "url", F.col("early_reason").alias("reason"))
     late = (parse_pages(screened, with_content=False)
