@@ -32,12 +32,16 @@ def is_opp_penalty(play_type: Column) -> Column:
     return play_type == "PENALTY OPP"
 
 
-def grade_plays(plays: DataFrame, game_key: list[str], order: str | list[str] = "play_num") -> DataFrame:
+def grade_plays(plays: DataFrame, game_key: list[str], order: str | list[str] = "play_num",
+                rules: str = "saved") -> DataFrame:
     """Add ``last_gain`` and ``grade`` to typed plays.
 
     Needs columns side, down, gain, to_gain_n, goal_literal, play_type,
     team_code and detail. ``order`` is the play order within a game (any
     columns that sort like the play number, so an existing sort is reused).
+    ``rules="corrected"`` also counts any play that gains the distance to go
+    as a success, so a short first-down touchdown or a second-down
+    conversion is never a loss.
     """
     order = [order] if isinstance(order, str) else list(order)
     play_type, down = F.col("play_type"), F.col("down")
@@ -57,6 +61,8 @@ def grade_plays(plays: DataFrame, game_key: list[str], order: str | list[str] =
     success = (F.when(down == 1, gain >= FIRST_DOWN_THRESHOLD)
                .when(down == 2, 2 * gain >= F.col("last_gain"))
                .when(down.isin(3, 4), gain >= F.col("to_gain_n")))
+    if rules == "corrected":
+        success = success | F.coalesce(gain >= F.col("to_gain_n"), F.lit(False))
     side = F.col("side")
     graded = (F.when(side == "OFFENSE", F.when(success, "W").otherwise("L"))
               .when(side == "DEFENSE", F.when(success, "L").otherwise("W")))

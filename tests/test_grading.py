@@ -108,3 +108,15 @@ def test_matches_brute_force_on_random_games(spark):
     out = grade_plays(plays_frame(spark, rows), ["game"]).collect()
     got = sorted((r.game, r.play_num, r.last_gain, r.grade) for r in out)
     assert got == brute_force(rows)
+
+
+def test_corrected_rules_count_conversions(spark):
+    rows = [
+        ("c", 0, "OFFENSE", 1, 10, False, "RUN", 8, "ALP", "run"),
+        ("c", 1, "OFFENSE", 2, 2, False, "RUN", 3, "ALP", "run, 1ST DOWN"),
+        ("c", 2, "OFFENSE", 1, 2, False, "RUN", 2, "ALP", "run, TOUCHDOWN"),
+    ]
+    saved = grade_plays(plays_frame(spark, rows), ["game"]).orderBy("play_num").collect()
+    fixed = grade_plays(plays_frame(spark, rows), ["game"], rules="corrected").orderBy("play_num").collect()
+    assert [r.grade for r in saved] == ["W", "L", "L"]
+    assert [r.grade for r in fixed] == ["W", "W", "W"]
