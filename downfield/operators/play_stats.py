@@ -131,22 +131,20 @@ def third_down_success(graded: DataFrame) -> DataFrame:
             .withColumn("win_share", F.col("n_won") / F.col("n_graded")))
 
 
-def game_play_counts(marked: DataFrame) -> DataFrame:
+def game_play_counts(copies: DataFrame) -> DataFrame:
     """Per exported game: plays, plays per side, series, last play number and copies.
 
-    ``marked`` holds every typed export row with ``is_repeat`` set on extra
-    copies; one aggregation counts both rows and distinct plays.
+    ``copies`` holds one row per export play with ``n_rows``, the number of
+    export rows carrying it; both levels are partial aggregations.
     """
-    first = ~F.col("is_repeat")
-    n_plays = count_where(first)
-    return (marked.groupBy("file_name", "game_date", "opponent")
+    return (copies.groupBy("file_name", "game_date", "opponent")
             .agg(F.first("team", ignorenulls=True).alias("team"),
-                 n_plays.alias("n_plays"),
-                 count_where(first & (F.col("side") == "OFFENSE")).alias("n_offense"),
-                 count_where(first & (F.col("side") == "DEFENSE")).alias("n_defense"),
-                 count_where(first & F.col("series_start")).alias("n_series"),
+                 F.count(F.lit(1)).alias("n_plays"),
+                 count_where(F.col("side") == "OFFENSE").alias("n_offense"),
+                 count_where(F.col("side") == "DEFENSE").alias("n_defense"),
+                 count_where(F.col("series_start")).alias("n_series"),
                  F.max("play_num").alias("max_play_num"),
-                 (F.count(F.lit(1)) / n_plays).alias("n_copies")))
+                 (F.sum("n_rows") / F.count(F.lit(1))).alias("n_copies")))
 
 
 def grade_totals_ranked(graded: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Jobs over exported play rows: typing, grading and the situational reports.
 
 Each job takes the folder that holds the source tables and returns a lazy
-DataFrame. All of them start from one plan: scan, type, drop repeated copies
-and grade, which shuffles once by game and sorts once by play number.
+DataFrame. All of them start from one plan: scan and type, drop repeated
+copies with a partial aggregation (copies collapse before they are
+shuffled), then grade with one window per game.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from downfield.operators import play_stats, situational
 from downfield.operators.grading import grade_plays
-from downfield.sources.exports import GAME_KEY, mark_repeats, read_typed_plays, type_play_rows
+from downfield.sources.exports import GAME_KEY, play_copies, read_typed_plays, type_play_rows
 from downfield.sources.tables import read_table
 
 GRADED_COLUMNS = ["file_name", "game_date", "opponent", "play_num", "team", "season", "side",
@@ -76,8 +77,8 @@ def third_down_success(spark: SparkSession, base: str) -> DataFrame:
 
 
 def game_play_counts(spark: SparkSession, base: str) -> DataFrame:
-    marked = mark_repeats(type_play_rows(read_table(spark, base, "play_exports")))
-    return play_stats.game_play_counts(marked)
+    copies = play_copies(type_play_rows(read_table(spark, base, "play_exports")))
+    return play_stats.game_play_counts(copies)
 
 
 def season_play_numbers(spark: SparkSession, base: str) -> DataFrame:

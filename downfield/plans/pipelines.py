@@ -23,16 +23,21 @@ MERGE_GAME_KEY = ["team", "game_date", "opponent"]
 def merge_rule(rows: DataFrame) -> DataFrame:
     """Keep a game's rows from the file with the greatest name; per play number, the greatest line.
 
-    Deterministic and idempotent: merging the result with any subset of the
-    same rows returns the result.
+    Copies of a play within one file are collapsed first by a partial
+    aggregation, so a game appended many times never gathers in one task;
+    the window then sees one row per file and play of a game. Deterministic
+    and idempotent: merging the result with any subset of the same rows
+    returns the result.
     """
+    key = [*MERGE_GAME_KEY, "file_name", "play_num"]
+    others = [c for c in rows.columns if c not in key]
+    latest = F.max_by(F.struct(*others), F.struct("line_no", "row_id")).alias("_latest")
+    collapsed = (rows.groupBy(*key).agg(latest)
+                 .select(*key, *[F.col(f"_latest.{c}").alias(c) for c in others]))
     game = Window.partitionBy(*MERGE_GAME_KEY)
-    ordered = game.orderBy("play_num", F.col("line_no").desc(), F.col("row_id").desc())
-    best_file = rows.withColumn("_best_file", F.max("file_name").over(game)).filter(
-        F.col("file_name") == F.col("_best_file"))
-    repeat = F.lag("play_num").over(ordered).eqNullSafe(F.col("play_num"))
-    return (best_file.withColumn("_repeat", repeat).filter(~F.col("_repeat"))
-            .drop("_best_file", "_repeat"))
+    return (collapsed.withColumn("_best_file", F.max("file_name").over(game))
+            .filter(F.col("file_name") == F.col("_best_file"))
+            .select(*rows.columns))
 
 
 def typed_export_rows(spark: SparkSession, base: str) -> DataFrame:

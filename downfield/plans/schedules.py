@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downfield.sources.pages import (current_pages, links_of_schedules, teams_table,
+from downfield.sources.pages import (links_of_schedules, pick_current, teams_table,
                                      usable_current_pages, with_header_columns,
                                      with_matchup_columns)
 from downfield.sources.tables import read_table
@@ -34,7 +34,7 @@ def link_schedules(links: DataFrame) -> DataFrame:
 
 def scheduled_game_pages(spark: SparkSession, base: str) -> DataFrame:
     game_pages = read_table(spark, base, "game_pages", ["page_id", "team_id", "url", "fetched_at", "html"])
-    current = current_pages(game_pages).select("url", "page_id")
+    current = pick_current(game_pages).select("url", "page_id")
     return (link_schedules(schedule_links(spark, base)).join(current, "url")
             .select("url", "schedule_page_id", "team_id", "season", "game_seq", "page_id"))
 

@@ -8,7 +8,7 @@ not parse in ``parse_error`` rather than failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downfield.functions.text import missing_to_null, rstrip_ws, strip_ws
@@ -85,22 +85,27 @@ def type_play_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def game_window() -> Window:
-    return Window.partitionBy(*GAME_KEY)
-
-
-def mark_repeats(typed: DataFrame) -> DataFrame:
-    """Flag every copy of an export play but the one with the lowest line number.
+def dedupe_plays(typed: DataFrame) -> DataFrame:
+    """Keep the copy of each export play with the lowest line number.
 
-    The window partitions by the game key and orders by play number, so the
-    grading window downstream reuses the same exchange and sort.
+    An aggregation, not a window: map-side partial aggregation collapses
+    repeated copies before the shuffle, so a game appended many times (or
+    any group of copies, however large) never gathers in one task. The
+    grading window then sees one row per play.
     """
-    w = game_window().orderBy("play_num", "line_no", "row_id")
-    return typed.withColumn("is_repeat", F.lag("play_num").over(w).eqNullSafe(F.col("play_num")))
-
-
-def dedupe_plays(typed: DataFrame) -> DataFrame:
-    return mark_repeats(typed).filter(~F.col("is_repeat")).drop("is_repeat")
+    others = [c for c in typed.columns if c not in PLAY_KEY]
+    first = F.min_by(F.struct(*others), F.struct("line_no", "row_id")).alias("_first")
+    return (typed.groupBy(*PLAY_KEY).agg(first)
+            .select(*PLAY_KEY, *[F.col(f"_first.{c}").alias(c) for c in others])
+            .select(*typed.columns))
+
+
+def play_copies(typed: DataFrame) -> DataFrame:
+    """One row per export play with the number of rows that carry it (partial-aggregated)."""
+    others = [c for c in typed.columns if c not in PLAY_KEY]
+    first = F.min_by(F.struct(*others), F.struct("line_no", "row_id")).alias("_first")
+    return (typed.groupBy(*PLAY_KEY).agg(first, F.count(F.lit(1)).alias("n_rows"))
+            .select(*PLAY_KEY, *[F.col(f"_first.{c}").alias(c) for c in others], "n_rows"))
 
 
 def read_typed_plays(spark: SparkSession, base: str, keep_lineage: bool = False) -> DataFrame:

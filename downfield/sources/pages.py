@@ -91,32 +91,37 @@ def links_of_schedules(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 
 # ---------------------------------------------------------------- game pages
 
-def current_pages(pages: DataFrame) -> DataFrame:
-    """One fetch per URL: the latest non-empty one (ties to the larger page id).
+def pick_current(pages: DataFrame) -> DataFrame:
+    """Per URL, the latest fetch whose page is not blank (ties to the larger page id).
 
-    A single window partitioned by URL computes both the pick and the number
-    of fetches, so choosing costs one exchange.
+    Only light columns are shuffled, and map-side partial aggregation folds
+    repeated fetches first, so a URL fetched very often does not gather its
+    pages in one task.
     """
     ok = ~is_blank(F.col("html"))
-    # An explicit partition count keeps adaptive execution from merging the
-    # shuffle into a few tasks: pages are small in bytes but costly to read,
-    # and the window below reuses this partitioning.
-    n = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pages = pages.repartition(n, "url")
-    w = Window.partitionBy("url").orderBy(ok.desc(), F.col("fetched_at").desc(), F.col("page_id").desc())
-    all_rows = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (pages.withColumn("_ok", ok)
-            .withColumn("n_fetches", F.count(F.lit(1)).over(all_rows))
-            .withColumn("_pick", F.row_number().over(w))
-            .filter((F.col("_pick") == 1) & F.col("_ok"))
-            .drop("_pick", "_ok"))
+    best = F.max(F.when(ok, F.struct("fetched_at", "page_id", "team_id")))
+    return (pages.groupBy("url").agg(best.alias("_best"), F.count(F.lit(1)).alias("n_fetches"))
+            .filter(F.col("_best").isNotNull())
+            .select("url", F.col("_best.page_id").alias("page_id"), F.col("_best.team_id").alias("team_id"),
+                    F.col("_best.fetched_at").alias("fetched_at"), "n_fetches"))
+
+
+def current_pages(pages: DataFrame) -> DataFrame:
+    """The chosen fetch of every URL, with its page.
+
+    The chosen ids join back to the page scan; adaptive execution broadcasts
+    them when they are measured small, else both sides shuffle by page id,
+    which no URL can skew.
+    """
+    chosen = pick_current(pages).select("page_id", "n_fetches")
+    return spread_for_reading(pages).join(chosen, "page_id")
 
 
 def current_game_pages(spark: SparkSession, base: str) -> DataFrame:
     pages = read_table(spark, base, "game_pages", ["page_id", "team_id", "url", "fetched_at", "html"])
-    return current_pages(pages).select("url", "page_id", "team_id",
-                                       F.col("fetched_at").cast("timestamp").alias("fetched_at"),
-                                       "n_fetches")
+    return pick_current(pages).select("url", "page_id", "team_id",
+                                      F.col("fetched_at").cast("timestamp").alias("fetched_at"),
+                                      "n_fetches")
 
 
 def _screen(pages: DataFrame, teams: DataFrame) -> DataFrame:
