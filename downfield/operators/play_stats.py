@@ -154,24 +154,43 @@ def grade_totals_ranked(graded: DataFrame) -> DataFrame:
     return totals.withColumn("grade_rank", rank.cast("int"))
 
 
-def season_play_numbers(plays: DataFrame) -> DataFrame:
-    """Number each team season's plays from 0 by game date, opponent and play number.
+SEASON_GAME_KEY = ["team", "season", "game_date", "opponent"]
+
+
+def season_game_offsets(rows: DataFrame) -> DataFrame:
+    """Per game of a team season, the number of rows in earlier games (by date, then opponent).
 
-    Numbering is two-level so that no task holds a whole team season: a
-    window over the (small) per-game counts gives each game its offset, and a
-    window per game numbers its plays.
+    Built from small count tables with windows that stay bounded however the
+    rows are spread: one over the dates of a team season, one over the
+    opponents met on one date. No task ever holds a whole team season.
     """
-    games = ["team", "season", "game_date", "opponent"]
-    counts = plays.groupBy(*games).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(
-            Window.partitionBy("team", "season").orderBy("game_date", "opponent")
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    within = F.row_number().over(
-        Window.partitionBy(*games).orderBy("play_num", "file_name")) - 1
-    numbered = plays.withColumn("_within", within)
-    cond = [numbered[k].eqNullSafe(offsets[k]) for k in games]
-    return (numbered.join(offsets, cond, "inner")
-            .select(*[numbered[k] for k in games], "play_num", "file_name",
-                    (F.col("_offset") + F.col("_within")).cast("bigint").alias("season_play_num")))
+    per_game = rows.groupBy(*SEASON_GAME_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    per_date = (per_game.groupBy("team", "season", "game_date").agg(F.sum("_n").alias("_day"))
+                .withColumn("_date_offset", F.coalesce(F.sum("_day").over(
+                    Window.partitionBy("team", "season").orderBy("game_date")
+                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                .drop("_day"))
+    per_game = per_game.withColumn("_game_offset", F.coalesce(F.sum("_n").over(
+        Window.partitionBy("team", "season", "game_date").orderBy("opponent")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    keys = ["team", "season", "game_date"]
+    joined = per_game.join(per_date, [per_game[k].eqNullSafe(per_date[k]) for k in keys])
+    return joined.select(*[per_game[k] for k in SEASON_GAME_KEY],
+                         (F.col("_date_offset") + F.col("_game_offset")).alias("_offset"))
+
+
+def with_season_numbers(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: rows of each team season numbered from 0 by game date, opponent and play number."""
+    offsets = season_game_offsets(rows)
+    within = F.row_number().over(Window.partitionBy(*SEASON_GAME_KEY).orderBy("play_num", "file_name")) - 1
+    numbered = rows.withColumn("_within", within)
+    cond = [numbered[k].eqNullSafe(offsets[k]) for k in SEASON_GAME_KEY]
+    return (numbered.join(offsets, cond).drop(*[offsets[k] for k in SEASON_GAME_KEY])
+            .withColumn(name, (F.col("_offset") + F.col("_within")).cast("bigint"))
+            .drop("_offset", "_within"))
+
+
+def season_play_numbers(plays: DataFrame) -> DataFrame:
+    """Number all plays of each team season consecutively, as the season export does."""
+    return with_season_numbers(plays, "season_play_num").select(
+        *SEASON_GAME_KEY, "play_num", "file_name", "season_play_num")

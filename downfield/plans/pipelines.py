@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from downfield.operators import drive_stats, situational
+from downfield.operators import drive_stats, play_stats, situational
 from downfield.operators.grading import grade_plays
 from downfield.plans import block_games, flat_games, schedules
 from downfield.sources.exports import GAME_KEY, dedupe_plays, type_play_rows
@@ -71,22 +71,8 @@ def export_graded_plays_csv(spark: SparkSession, base: str) -> DataFrame:
 
 
 def season_numbering(rows: DataFrame) -> DataFrame:
-    """Zero-based ``season_seq`` per (team, season) by game date, opponent and play number.
-
-    Two-level: per-game counts get running offsets in a small window, and
-    each game numbers its own plays, so no task holds a whole team season.
-    """
-    games = ["team", "season", "game_date", "opponent"]
-    counts = rows.groupBy(*games).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
-        Window.partitionBy("team", "season").orderBy("game_date", "opponent")
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    within = F.row_number().over(Window.partitionBy(*games).orderBy("play_num", "file_name")) - 1
-    numbered = rows.withColumn("_within", within)
-    cond = [numbered[k].eqNullSafe(offsets[k]) for k in games]
-    return (numbered.join(offsets, cond).drop(*[offsets[k] for k in games])
-            .withColumn("season_seq", (F.col("_offset") + F.col("_within")).cast("bigint"))
-            .drop("_n", "_offset", "_within"))
+    """Zero-based ``season_seq`` per (team, season) by game date, opponent and play number."""
+    return play_stats.with_season_numbers(rows, "season_seq")
 
 
 def _text(c) -> F.Column:

@@ -17,9 +17,11 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"Exchange (hashpartitioning|RoundRobinPartitioning|rangepartitioning)", plan))
 
 
-def test_grading_exported_plays_shuffles_once(spark, small_dir):
+def test_grading_exported_plays_collapses_copies_before_shuffling(spark, small_dir):
     plan = physical_plan(exported_plays.grade_exported_plays(spark, small_dir))
-    assert shuffles(plan) == 1
+    # Copies fold map-side (partial aggregate), then one exchange by game feeds the window.
+    assert shuffles(plan) == 2
+    assert re.search(r"Aggregate\(keys?=\[[^\]]*\], functions=\[partial_", plan)
     assert "Window" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
