@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downfield.sources.pages import (links_of_schedules, pick_current, teams_table,
+from downfield.sources.pages import (links_of_schedules, pick_current,
                                      usable_current_pages, with_header_columns,
                                      with_matchup_columns)
 from downfield.sources.tables import read_table
