@@ -68,3 +68,22 @@ def test_typed_table_and_quarantine_are_written(spark, tmp_path):
     bad = spark.read.parquet(quarantine)
     assert bad.count() == plays.filter("parse_error is not null").count()
     assert bad.filter("parse_error is null").count() == 0
+
+
+def test_appending_every_game_again_changes_no_grade(spark, small_dir, tmp_path):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    rows = pq.read_table(os.path.join(small_dir, "play_exports.parquet"))
+    again = rows.set_column(rows.schema.get_field_index("row_id"), "row_id",
+                            pc.add(rows["row_id"], 10**12))
+    again = again.set_column(again.schema.get_field_index("line_no"), "line_no",
+                             pc.add(again["line_no"], 10**6))
+    again = again.cast(rows.schema)
+    folder = tmp_path / "copies"
+    folder.mkdir()
+    pq.write_table(pa.concat_tables([rows, again, again.slice(0, 50)]), str(folder / "play_exports.parquet"))
+    for name in ("grade_exported_plays", "outcome_counts_by_down", "merge_exported_games"):
+        assert canonical(JOBS[name](spark, str(folder)).collect()) == \
+            canonical(JOBS[name](spark, small_dir).collect()), name
