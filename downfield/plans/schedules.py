@@ -41,8 +41,9 @@ def scheduled_game_pages(spark: SparkSession, base: str) -> DataFrame:
 
 def unfetched_game_links(spark: SparkSession, base: str) -> DataFrame:
     links = schedule_links(spark, base).select("team_id", "season", "url")
-    fetched = read_table(spark, base, "game_pages", ["url"])
-    return links.join(fetched, "url", "left_anti").distinct().select("team_id", "season", "url")
+    # Distinct first: refetches of one URL fold map-side instead of skewing the join.
+    fetched = read_table(spark, base, "game_pages", ["url"]).distinct()
+    return links.distinct().join(fetched, "url", "left_anti").select("team_id", "season", "url")
 
 
 def page_games(parsed: DataFrame) -> DataFrame:
