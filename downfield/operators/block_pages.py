@@ -128,24 +128,42 @@ def row_points() -> Column:
             .when(d.contains("TOUCHDOWN") & ~d.contains("NO PLAY"), 6))
 
 
-def block_aggregates(state_rows: DataFrame) -> DataFrame:
-    """Per block: points (last scoring row wins), first downs and fourth-down attempt/conversion."""
+def with_row_outcomes(state_rows: DataFrame) -> DataFrame:
+    """Per-row drive facts: points worth, first down, fourth-down attempt and conversion.
+
+    A row converts when it (or an earlier row of the block) is an attempt and
+    it reads 1ST DOWN or TOUCHDOWN; the running window is per block, inside
+    the page exchange.
+    """
     d = drive_detail(F.col("detail"))
     s = F.upper(F.col("situation"))
     play_row = F.col("row_idx") > 0
-    attempt = play_row & s.contains("4TH") & ~contains_any(d, ("PUNT", "TIMEOUT", "FIELD GOAL"))
-    seen = F.max(F.coalesce(attempt, F.lit(False))).over(running(block_window()))
-    rows = (state_rows
+    attempt = F.coalesce(play_row & s.contains("4TH")
+                         & ~contains_any(d, ("PUNT", "TIMEOUT", "FIELD GOAL")), F.lit(False))
+    seen = F.max(attempt).over(running(block_window()))
+    return (state_rows
             .withColumn("_pts", F.when(play_row, row_points()))
-            .withColumn("_first_down", play_row & d.contains("1ST DOWN ") & ~d.contains("TOUCHDOWN"))
-            .withColumn("_attempt", F.coalesce(attempt, F.lit(False)))
-            .withColumn("_converted", seen & play_row & (d.contains("1ST DOWN") | d.contains("TOUCHDOWN"))))
+            .withColumn("_first_down", F.coalesce(play_row & d.contains("1ST DOWN ")
+                                                  & ~d.contains("TOUCHDOWN"), F.lit(False)))
+            .withColumn("_attempt", attempt)
+            .withColumn("_converted", F.coalesce(seen & play_row & (d.contains("1ST DOWN")
+                                                                    | d.contains("TOUCHDOWN")), F.lit(False))))
+
+
+def block_outcome_aggs() -> list[Column]:
+    """Points (the last scoring row wins, 0 if none), first downs, fourth-down flags."""
     last_score = F.max(F.when(F.col("_pts").isNotNull(), F.struct("row_idx", "_pts")))
-    return rows.groupBy("page_id", "block_idx").agg(
+    return [
         F.coalesce(last_score["_pts"], F.lit(0)).cast("int").alias("points"),
-        F.count_if(F.coalesce(F.col("_first_down"), F.lit(False))).cast("int").alias("first_downs"),
+        F.count_if("_first_down").cast("int").alias("first_downs"),
         F.bool_or("_attempt").alias("fourth_attempted"),
-        F.coalesce(F.bool_or("_converted"), F.lit(False)).alias("fourth_converted"))
+        F.bool_or("_converted").alias("fourth_converted"),
+    ]
+
+
+def block_aggregates(state_rows: DataFrame) -> DataFrame:
+    """Per block: points, first downs and fourth-down attempt and conversion."""
+    return with_row_outcomes(state_rows).groupBy("page_id", "block_idx").agg(*block_outcome_aggs())
 
 
 def block_drive_points(state_rows: DataFrame) -> DataFrame:
@@ -163,35 +181,21 @@ def block_drives(state_rows: DataFrame, page_columns: tuple[str, ...] = ()) -> D
     Drives whose footer reports 0 plays are dropped; a block without a footer
     takes the previous block's play count and is flagged as inherited.
     """
-    d = drive_detail(F.col("detail"))
-    s = F.upper(F.col("situation"))
-    play_row = F.col("row_idx") > 0
-    attempt = F.coalesce(play_row & s.contains("4TH")
-                         & ~contains_any(d, ("PUNT", "TIMEOUT", "FIELD GOAL")), F.lit(False))
-    seen = F.max(attempt).over(running(block_window()))
-    rows = (state_rows.filter(F.col("is_focal_block"))
-            .withColumn("_pts", F.when(play_row, row_points()))
-            .withColumn("_first_down", play_row & d.contains("1ST DOWN ") & ~d.contains("TOUCHDOWN"))
-            .withColumn("_attempt", attempt)
-            .withColumn("_converted", seen & play_row & (d.contains("1ST DOWN") | d.contains("TOUCHDOWN")))
+    head = F.col("row_idx") == 0
+    rows = (with_row_outcomes(state_rows.filter(F.col("is_focal_block")))
             .withColumn("_start", F.when(F.col("row_idx") == 1,
                                          start_position(F.col("situation"), F.col("team_code")))))
-    last_score = F.max(F.when(F.col("_pts").isNotNull(), F.struct("row_idx", "_pts")))
-    head = F.col("row_idx") == 0
+    plays = F.when(F.col("footer").isNull(), F.col("carried_plays")).otherwise(F.col("footer_plays"))
     drives = rows.groupBy("page_id", "block_idx").agg(
         *[F.first(c).alias(c) for c in page_columns],
         F.max(F.when(head, F.col("quarter"))).alias("quarter"),
         F.max(F.when(head, F.col("focal_clock"))).alias("clock"),
         F.max("_start").alias("pos"),
         F.max(F.col("row_idx") == 1).alias("_has_start"),
-        F.coalesce(last_score["_pts"], F.lit(0)).cast("int").alias("points"),
-        F.max(F.when(head, F.when(F.col("footer").isNull(), F.col("carried_plays"))
-                     .otherwise(F.col("footer_plays")))).alias("n_plays"),
+        F.max(F.when(head, plays)).alias("n_plays"),
         F.max(F.when(head, footer_yards(F.col("footer")))).alias("yards"),
         F.max(F.when(head, F.col("footer").isNull())).alias("n_plays_inherited"),
-        F.count_if(F.coalesce(F.col("_first_down"), F.lit(False))).cast("int").alias("first_downs"),
-        F.bool_or("_attempt").alias("fourth_attempted"),
-        F.coalesce(F.bool_or("_converted"), F.lit(False)).alias("fourth_converted"))
+        *block_outcome_aggs())
     return (drives.filter(F.col("_has_start") & ~F.col("n_plays").eqNullSafe(0))
             .drop("_has_start")
             .withColumn("drive_num", F.row_number().over(

@@ -52,6 +52,11 @@ def test_csv_export_one_file_per_team_season(spark, small_dir, tmp_path):
     back = spark.read.option("header", True).csv(out)
     assert back.count() == rows.count()
     assert back.filter("grade = 'n/a' or player = 'n/a'").count() > 0
+    # Writing one team season again leaves every other season's file in place.
+    one = rows.select("team", "season").first()
+    pipelines.write_graded_plays_csv(rows.filter((rows.team == one.team) & (rows.season == one.season)), out)
+    assert len(glob.glob(os.path.join(out, "team_key=*", "season_key=*"))) == n_seasons
+    assert spark.read.option("header", True).csv(out).count() == rows.count()
 
 
 def test_schedule_link_stream_restarts_and_replays(spark, small_dir, tmp_path):
