@@ -79,6 +79,7 @@ JOBS: dict[str, Job] = {
     "extract_graded_plays": pipelines.extract_graded_plays,
     "page_situational_outcome_counts": pipelines.page_situational_outcome_counts,
     "append_game_plays": pipelines.append_game_plays,
+    "page_player_play_counts": pipelines.page_player_play_counts,
     # incremental
     "ingest_new_game_pages": jobs.ingest_new_game_pages,
     "ingest_new_drive_pages": jobs.ingest_new_drive_pages,

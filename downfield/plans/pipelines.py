@@ -180,6 +180,15 @@ def page_situational_outcome_counts(spark: SparkSession, base: str) -> DataFrame
     return situational.situational_outcome_counts(plays)
 
 
+def page_player_play_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per named runner or receiver of the focal offense on saved pages: plays, yards and wins.
+
+    The same counts as for exported plays, so a season read from pages can be
+    checked against the season's export file.
+    """
+    return play_stats.player_play_counts(graded_scheduled_plays(spark, base))
+
+
 PAGE_GAME_KEY = ["team", "game_date", "opponent"]
 
 
