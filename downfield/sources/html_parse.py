@@ -23,13 +23,14 @@ BOXSCORE_LI_CLASS = "sidearm-schedule-game-links-boxscore"
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "classes", "children", "parent")
+    __slots__ = ("tag", "attrs", "classes", "children", "elements", "parent")
 
     def __init__(self, tag: str, attrs: dict, parent: Node | None):
         self.tag = tag
         self.attrs = attrs
         self.classes = frozenset((attrs.get("class") or "").split())
-        self.children: list = []
+        self.children: list = []      # text and elements, in document order
+        self.elements: list = []      # elements only
         self.parent = parent
 
     def has(self, tag: str, *classes: str) -> bool:
@@ -48,18 +49,25 @@ class Node:
 
     def iter(self, pred: Callable[[Node], bool]) -> Iterator[Node]:
         """Descendants matching ``pred``, in document order."""
-        stack = list(reversed([c for c in self.children if not isinstance(c, str)]))
+        stack = self.elements[::-1]
         while stack:
             node = stack.pop()
             if pred(node):
                 yield node
-            stack.extend(reversed([c for c in node.children if not isinstance(c, str)]))
+            stack.extend(node.elements[::-1])
 
     def first(self, pred: Callable[[Node], bool]) -> Node | None:
         return next(self.iter(pred), None)
 
     def child_elements(self, tag: str) -> list[Node]:
-        return [c for c in self.children if not isinstance(c, str) and c.tag == tag]
+        return [c for c in self.elements if c.tag == tag]
+
+    def part(self, tag: str) -> Node | None:
+        """The first child with ``tag``, else the first descendant with it."""
+        for c in self.elements:
+            if c.tag == tag:
+                return c
+        return self.first(lambda n: n.tag == tag)
 
 
 class _TreeBuilder(HTMLParser):
@@ -83,14 +91,19 @@ class _TreeBuilder(HTMLParser):
             self._close_while(("li",))
         elif tag in ("dd", "dt"):
             self._close_while(("dd", "dt"))
-        node = Node(tag, {k: (v or "") for k, v in attrs}, self.stack[-1])
-        self.stack[-1].children.append(node)
+        node = self._add(tag, attrs)
         if tag not in VOID_TAGS:
             self.stack.append(node)
 
+    def _add(self, tag, attrs) -> Node:
+        parent = self.stack[-1]
+        node = Node(tag, {k: (v or "") for k, v in attrs}, parent)
+        parent.children.append(node)
+        parent.elements.append(node)
+        return node
+
     def handle_startendtag(self, tag, attrs):
-        node = Node(tag, {k: (v or "") for k, v in attrs}, self.stack[-1])
-        self.stack[-1].children.append(node)
+        self._add(tag, attrs)
 
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
@@ -152,14 +165,17 @@ def block_page(root: Node) -> dict:
     for table in pbp.iter(lambda n: n.has("table", *BLOCK_TABLE_CLASSES)):
         if not _inside_nested_section(table, pbp):
             continue
-        th = table.first(lambda n: n.tag == "th")
+        head = table.part("thead")
+        th = (head or table).first(lambda n: n.tag == "th")
+        if th is None and head is not None:
+            th = table.first(lambda n: n.tag == "th")
         footer = None
-        tfoot = table.first(lambda n: n.tag == "tfoot")
+        tfoot = table.part("tfoot")
         if tfoot is not None:
             cell = tfoot.first(lambda n: n.has("td", "text-bold-on-small"))
             if cell is not None:
                 footer = cell.text()
-        body = table.first(lambda n: n.tag == "tbody")
+        body = table.part("tbody")
         rows = []
         for tr in (body.child_elements("tr") if body is not None else []):
             cells = tr.child_elements("td")
