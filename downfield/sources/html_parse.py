@@ -17,6 +17,8 @@ from html.parser import HTMLParser
 
 VOID_TAGS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
                        "meta", "param", "source", "track", "wbr"})
+# Class names the saved athletics-site markup uses for play-by-play tables,
+# schedule box-score links and their list items.
 BLOCK_TABLE_CLASSES = ("sidearm-table", "overall-stats", "highlight-hover", "collapse-on-small")
 SCHEDULE_LINKS_CLASSES = ("sidearm-schedule-game-links", "hide-on-medium-only", "print-el")
 BOXSCORE_LI_CLASS = "sidearm-schedule-game-links-boxscore"

@@ -32,7 +32,7 @@ TEAM_COLUMNS = ["team_id", "team_name", "team_code", "aliases", "site_layout"]
 
 
 def teams_table(spark: SparkSession, base: str) -> DataFrame:
-    """The fixed team reference table, broadcast once its size is checked."""
+    """The fixed team lookup table, broadcast once its size is checked."""
     teams = read_table(spark, base, "teams", TEAM_COLUMNS)
     return broadcast_if_bounded(teams, TEAMS_MAX_ROWS)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SOURCE_TABLES = ("teams", "schedule_pages", "game_pages", "play_exports", "drive_exports")
 
-# teams is a fixed reference table (one row per program); it does not grow
+# teams is a fixed lookup table (one row per program); it does not grow
 # with the data, so joins may broadcast it once its size has been checked.
 TEAMS_MAX_ROWS = 100_000
 
