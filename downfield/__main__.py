@@ -3,7 +3,7 @@
     python -m downfield JOB FOLDER [--show N] [--out PATH] [--format parquet|csv|json]
 
 FOLDER holds the source tables. Without ``--out`` the first N rows are shown;
-with it the result is written there (replacing what was at that path).
+with it the result is written there; the path must not exist yet.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = local_session("downfield", cores=cores)
     df = JOBS[args.job](spark, args.folder)
     if args.out:
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if args.format == "csv":
             writer = writer.option("header", True)
         writer.format(args.format).save(args.out)

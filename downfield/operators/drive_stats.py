@@ -133,8 +133,12 @@ def drive_outcomes_by_quarter(drives: DataFrame) -> DataFrame:
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """One text folder per team with its sections in first-seen order."""
+    """One text folder per team with its sections in first-seen order.
+
+    Only the folders of the teams in ``report`` are replaced.
+    """
     (report.select("team", "first_seen", "report")
      .repartition("team").sortWithinPartitions("team", "first_seen")
      .select("team", F.concat(F.col("report"), F.lit("\n")).alias("value"))
-     .write.mode("overwrite").partitionBy("team").text(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("team").text(path))

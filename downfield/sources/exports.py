@@ -120,10 +120,14 @@ def typed_play_exports(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_typed_plays(plays: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write the typed plays by team and season, and the rows that failed to parse apart."""
-    plays.write.mode("overwrite").partitionBy("team", "season").parquet(table_path)
-    (plays.filter(F.col("parse_error").isNotNull())
-     .write.mode("overwrite").parquet(quarantine_path))
+    """Write the typed plays by team and season, and the rows that failed to parse apart.
+
+    Both tables are partitioned by team and season, and only the partitions
+    present in ``plays`` are replaced.
+    """
+    for df, path in ((plays, table_path), (plays.filter(F.col("parse_error").isNotNull()), quarantine_path)):
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("team", "season").parquet(path))
 
 
 def type_drive_rows(raw: DataFrame) -> DataFrame:

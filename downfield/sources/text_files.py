@@ -97,7 +97,10 @@ def read_drives_csv(spark: SparkSession, path: str, layout: str) -> DataFrame:
 
 
 def write_drives_csv(drives: DataFrame, path: str, layout: str) -> None:
-    """Write drives in the file layout ``layout``, with a header and without an index column."""
+    """Write drives in the file layout ``layout``, with a header and without an index column.
+
+    The target folder must not exist yet; nothing already there is replaced.
+    """
     columns = BLOCK_DRIVE_FILE if layout == "block" else FLAT_DRIVE_FILE
     out = []
     for file_col, name in columns.items():
@@ -107,4 +110,4 @@ def write_drives_csv(drives: DataFrame, path: str, layout: str) -> None:
         elif name == "game_date":
             c = F.format_string("%d/%d/%d", F.month(c), F.dayofmonth(c), F.year(c))
         out.append(c.cast("string").alias(file_col))
-    drives.select(*out).write.mode("overwrite").option("header", True).csv(path)
+    drives.select(*out).write.mode("errorifexists").option("header", True).csv(path)
