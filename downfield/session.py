@@ -23,6 +23,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Whole pages travel to the page reader in Arrow batches; a thousand pages
+    # of about 25 KB keep a batch near 25 MB.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
