@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 # class body; Java's \s alone misses the Unicode ones (saved pages carry
 # non-breaking spaces).
 WS_CHARS = "\\s\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-WS = f"[{WS_CHARS}]"
 
 # The same set as literal characters (every code point Python's isspace()
 # accepts), for the fast built-in trims.
@@ -64,10 +63,6 @@ def contains_any(c: str | Column, needles: Iterable[str]) -> Column:
     return out
 
 
-def contains_none(c: str | Column, needles: Iterable[str]) -> Column:
-    return ~contains_any(c, needles)
-
-
 def after_first(c: str | Column, sep: str) -> Column:
     """Text after the first occurrence of ``sep``; null when it does not occur."""
     c = col(c)

@@ -105,10 +105,6 @@ def to_export_text(rows: DataFrame) -> DataFrame:
         _text(F.col("grade")).alias("grade"))
 
 
-EXPORT_TEXT_COLUMNS = ["team", "play_num", "season", "side", "game_date", "opponent", "quarter",
-                       "clock", "series_start", "down", "to_gain", "pos", "play_type", "gain",
-                       "player", "passer", "detail", "grade"]
-
 
 def write_graded_plays_csv(export_rows: DataFrame, path: str) -> None:
     """One CSV per team and season, header first, rows in season play order."""

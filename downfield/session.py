@@ -7,9 +7,7 @@ A local session (tests, command line) sets one only when it is unset.
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -59,9 +57,3 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
-
-
-def staging_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one staging table."""
-    base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, f"staging-{name}-{uuid.uuid4().hex}")

@@ -26,11 +26,6 @@ PLAY_COLUMNS = [
     "play_type", "gain", "player", "passer", "detail", "parse_error",
 ]
 
-DRIVE_COLUMNS = [
-    "row_id", "file_name", "line_no", "layout", "team", "game_date", "opponent", "quarter",
-    "clock", "side", "pos", "points", "n_plays", "first_downs", "fourth_attempted",
-    "fourth_converted",
-]
 
 _PLAY_TEXT = ["file_name", "opponent", "team", "team_code", "side", "clock", "play_type",
               "player", "passer"]

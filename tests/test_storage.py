@@ -101,3 +101,23 @@ def test_game_page_ingest_adds_each_game_once(spark, small_dir, tmp_path):
     ingest.run_to_end(ingest.ingest_game_pages(spark, small_dir, str(source), table, ckpt))
     assert spark.read.parquet(table).count() == first
     assert first == pipelines.extract_graded_plays(spark, small_dir).count()
+
+
+def test_appending_pages_replaces_their_games(spark, small_dir, tmp_path):
+    table = str(tmp_path / "season_plays")
+    pages_df = read_table(spark, small_dir, "game_pages")
+    pipelines.append_pages_to_season_table(spark, small_dir, pages_df, table)
+    first = canonical(spark.read.parquet(table).collect())
+    # The same pages again replace their games and add nothing.
+    pipelines.append_pages_to_season_table(spark, small_dir, pages_df, table)
+    assert canonical(spark.read.parquet(table).collect()) == first
+    assert len(first) == pipelines.extract_graded_plays(spark, small_dir).count()
+
+
+def test_drive_table_written_by_team_and_season(spark, small_dir, tmp_path):
+    table = str(tmp_path / "drives")
+    drives = pipelines.extract_block_drives(spark, small_dir)
+    pipelines.write_drives(drives, table)
+    back = spark.read.parquet(table)
+    assert back.count() == drives.count()
+    assert glob.glob(os.path.join(table, "team=*", "season=*"))
