@@ -204,7 +204,7 @@ def block_drives(state_rows: DataFrame, page_columns: tuple[str, ...] = ()) -> D
 
 # ---------------------------------------------------------------- plays
 
-def with_play_fields(state_rows: DataFrame) -> DataFrame:
+def with_play_fields(state_rows: DataFrame, rules: str = "saved") -> DataFrame:
     """Keep play rows and add series start, down, distance, spot, type, gain and names.
 
     Survivors are rows past the first with two cells; kept rows also lack the
@@ -224,10 +224,10 @@ def with_play_fields(state_rows: DataFrame) -> DataFrame:
     series = (F.coalesce(F.lag("_marker").over(w), F.lit(False))
               | ((F.row_number().over(w) == 1) & (F.col("block_idx") == F.col("_first_block"))))
     plays = rows.withColumn("series_start", series).filter(~F.col("_marker"))
-    return add_play_columns(plays)
+    return add_play_columns(plays, rules)
 
 
-def add_play_columns(plays: DataFrame) -> DataFrame:
+def add_play_columns(plays: DataFrame, rules: str = "saved") -> DataFrame:
     s = ascii_upper(F.col("situation"))
     d = F.col("D")
     code = F.col("team_code")
@@ -258,7 +258,7 @@ def add_play_columns(plays: DataFrame) -> DataFrame:
             .withColumn("to_gain", to_gain)
             .withColumn("play_type", play_type)
             .withColumn("gain", gain.cast("int"))
-            .transform(add_participants))
+            .transform(add_participants, rules))
 
 
 def _before(d: Column, word: str) -> Column:
@@ -266,13 +266,20 @@ def _before(d: Column, word: str) -> Column:
     return F.when(at > 0, strip_ws(d.substr(F.lit(1), at - F.lit(1))))
 
 
-def add_participants(plays: DataFrame) -> DataFrame:
+# A receiver's name as narratives print it: surname (possibly several words,
+# with apostrophes, hyphens or a suffix), a comma and one initial.
+RECEIVER_NAME = r"^([A-Z][A-Z' .\-]*, [A-Z]\.)"
+
+
+def add_participants(plays: DataFrame, rules: str = "saved") -> DataFrame:
     """Runner, receiver or sacked passer, and passer, named in the narrative.
 
     A run names the runner before RUSH; a sack names the passer before
     SACKED; another pass names the passer before PASS and the receiver after
     the first ' TO ', cut at its second space or its last period, whichever
-    comes first. Penalties and other plays name no one.
+    comes first, as the saved sheets do (long surnames lose their initial).
+    With ``rules="corrected"`` the receiver is the whole ``SURNAME, I.`` name,
+    or null when none follows. Penalties and other plays name no one.
     """
     d = F.col("D")
     kind = F.col("play_type")
@@ -283,6 +290,9 @@ def add_participants(plays: DataFrame) -> DataFrame:
     last_period = F.when(F.locate(".", receiver_text) > 0, last_period)
     cut = F.least(F.when(second_space > 0, second_space), last_period)
     receiver = F.when(cut.isNotNull(), receiver_text.substr(F.lit(1), cut - F.lit(1))).otherwise(receiver_text)
+    if rules == "corrected":
+        whole = F.regexp_extract(receiver_text, RECEIVER_NAME, 1)
+        receiver = F.when(F.length(whole) > 0, whole)
     is_sack = d.contains("SACKED")
     player = (F.when(kind == "RUN", _before(d, "RUSH"))
               .when((kind == "PASS") & is_sack, _before(d, "SACKED"))

@@ -243,3 +243,15 @@ def test_graded_page_plays(spark, folder):
     # Block 1 is the opponent's drive (focal defense): 5 yards on first down is a loss.
     assert (plays[0].side, plays[0].grade) == ("DEFENSE", "L")
     assert plays[4].grade == "W"  # penalty on the opponent
+
+
+def test_corrected_options(spark, folder):
+    from downfield.operators import block_pages as bp
+    from downfield.operators import flat_pages as fp
+
+    rows = block_games.state_rows(spark, folder)
+    names = rows.transform(bp.with_play_fields, "corrected").filter("play_type = 'PASS'").collect()
+    assert [(r.player, r.passer) for r in names] == [("POE, L.", "ROE, K.")]
+    lines = fp.drive_lines(fp.sessionize(flat_games.flat_lines(spark, folder)))
+    floored = dict((r.drive_num, r.first_downs) for r in fp.drive_rows(lines, floor_first_downs=True).collect())
+    assert floored == {1: 2, 2: 0}
