@@ -54,6 +54,9 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = fallback or tempfile.mkdtemp(prefix="downfield-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        try:
+            spark.conf.set("spark.checkpoint.dir", configured)
+        except Exception:  # some deployments refuse runtime changes of core settings
+            pass
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
