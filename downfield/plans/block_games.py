@@ -19,11 +19,6 @@ from downfield.sources.pages import block_rows_of, usable_current_pages, with_he
 
 PAGE_KEEP = ["team_id", "team_name", "team_code", "url", "game_date", "opponent", "header_error"]
 
-PLAY_COLUMNS = ["page_id", "play_num", "team", "team_code", "season", "side", "game_date",
-                "opponent", "quarter", "clock", "series_start", "down", "to_gain", "pos",
-                "play_type", "gain", "player", "passer", "detail", "block_idx", "row_idx"]
-
-
 def season_of(url: Column, game_date: Column) -> Column:
     """Season from the box-score path (``/stats/2019/``), else the game's year."""
     from_url = F.regexp_extract(url, r"/stats/([0-9]{4})/", 1)

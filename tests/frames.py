@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-SOURCE_TABLES = ("teams", "schedule_pages", "game_pages", "play_exports", "drive_exports")
+from downfield.sources.tables import SOURCE_TABLES
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
