@@ -395,6 +395,46 @@ SELECT team, season, game_date, opponent, play_num, file_name, side, down, to_ga
 FROM ranked WHERE rk = 1
 """.replace("typed_rows_all", "typed_all")
 
+EXPORT_GRADED_PLAYS_CSV_SQL = "WITH " + GRADED_PLAYS_CTE + """
+, best AS (
+  SELECT *, max(file_name) OVER (PARTITION BY team, game_date, opponent) AS best_file FROM typed_all
+),
+merged AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY team, game_date, opponent, play_num
+                                 ORDER BY line_no DESC, row_id DESC) AS rk
+    FROM best WHERE file_name = best_file) WHERE rk = 1
+),
+joined AS (
+  SELECT m.*, g.grade AS final_grade,
+         row_number() OVER (PARTITION BY m.team, m.season
+                            ORDER BY m.game_date ASC NULLS FIRST, m.opponent ASC NULLS FIRST,
+                                     m.play_num, m.file_name) - 1 AS seq
+  FROM merged m LEFT JOIN graded g
+    ON m.file_name IS NOT DISTINCT FROM g.file_name AND m.game_date IS NOT DISTINCT FROM g.game_date
+   AND m.opponent IS NOT DISTINCT FROM g.opponent AND m.play_num = g.play_num
+)
+SELECT COALESCE(team, 'n/a') AS team,
+       CAST(seq AS VARCHAR) AS play_num,
+       COALESCE(CAST(season AS VARCHAR), 'n/a') AS season,
+       COALESCE(side, 'n/a') AS side,
+       COALESCE(strftime(game_date, '%-m/%-d/%Y'), 'n/a') AS game_date,
+       COALESCE(opponent, 'n/a') AS opponent,
+       COALESCE(CAST(quarter AS VARCHAR), 'n/a') AS quarter,
+       COALESCE(clock, 'n/a') AS clock,
+       COALESCE(CASE WHEN series_start THEN 'YES' WHEN NOT series_start THEN 'NO' END, 'n/a') AS series_start,
+       COALESCE(CAST(down AS VARCHAR), 'n/a') AS down,
+       COALESCE(CASE WHEN goal_literal THEN 'GOAL' ELSE CAST(to_gain_n AS VARCHAR) END, 'n/a') AS to_gain,
+       COALESCE(CAST(pos AS VARCHAR), 'n/a') AS pos,
+       COALESCE(play_type, 'n/a') AS play_type,
+       COALESCE(CAST(gain AS VARCHAR), 'n/a') AS gain,
+       COALESCE(player, 'n/a') AS player,
+       COALESCE(passer, 'n/a') AS passer,
+       COALESCE(detail, 'n/a') AS detail,
+       COALESCE(final_grade, 'n/a') AS grade
+FROM joined
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
@@ -427,4 +467,5 @@ def reference_sql() -> dict[str, str]:
         "drive_outcomes_by_quarter": DRIVE_OUTCOMES_BY_QUARTER_SQL,
         "opponents_in_order": OPPONENTS_IN_ORDER_SQL,
         "merge_exported_games": MERGE_EXPORTED_GAMES_SQL,
+        "export_graded_plays_csv": EXPORT_GRADED_PLAYS_CSV_SQL,
     }
