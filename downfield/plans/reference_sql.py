@@ -467,5 +467,7 @@ def reference_sql() -> dict[str, str]:
         "drive_outcomes_by_quarter": DRIVE_OUTCOMES_BY_QUARTER_SQL,
         "opponents_in_order": OPPONENTS_IN_ORDER_SQL,
         "merge_exported_games": MERGE_EXPORTED_GAMES_SQL,
+        # Once every row has streamed in, the upserted table is the batch merge.
+        "stream_merge_play_exports": MERGE_EXPORTED_GAMES_SQL,
         "export_graded_plays_csv": EXPORT_GRADED_PLAYS_CSV_SQL,
     }
