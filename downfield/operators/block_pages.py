@@ -262,8 +262,10 @@ def add_play_columns(plays: DataFrame, rules: str = "saved") -> DataFrame:
 
 
 def _before(d: Column, word: str) -> Column:
+    """Text before the first ``word``, stripped; without it, all but the last character."""
     at = F.locate(word, d)
-    return F.when(at > 0, strip_ws(d.substr(F.lit(1), at - F.lit(1))))
+    return strip_ws(F.when(at > 0, d.substr(F.lit(1), at - F.lit(1)))
+                    .otherwise(d.substr(F.lit(1), F.length(d) - F.lit(1))))
 
 
 # A receiver's name as narratives print it: surname (possibly several words,
@@ -271,34 +273,50 @@ def _before(d: Column, word: str) -> Column:
 RECEIVER_NAME = r"^([A-Z][A-Z' .\-]*, [A-Z]\.)"
 
 
+def saved_receiver(d: Column) -> Column:
+    """The receiver as the saved sheets read it.
+
+    The text after the first ' TO ' (from the fourth character when there is
+    none) is cut at its second space or its last period, whichever comes
+    first; when either is missing the cut falls on the last character, which
+    is dropped. Names come out short (``MON JR.,``) or as a field spot on
+    interceptions; that is what the saved sheets hold.
+    """
+    to_at = F.locate(" TO ", d)
+    tail = d.substr(F.when(to_at > 0, to_at + F.lit(4)).otherwise(F.lit(4)), F.lit(1 << 30))
+    first_space = F.locate(" ", tail)
+    second_space = F.when(first_space > 0, F.position(F.lit(" "), tail, first_space + F.lit(1)))
+    space_cut = F.coalesce(F.when(second_space > 0, second_space - F.lit(1)), F.lit(-1))
+    period_cut = F.when(F.locate(".", tail) > 0,
+                        F.length(tail) - F.locate(".", F.reverse(tail))).otherwise(F.lit(-1))
+    cut = F.least(space_cut, period_cut)
+    return F.when(cut < 0, tail.substr(F.lit(1), F.length(tail) - F.lit(1))).otherwise(
+        tail.substr(F.lit(1), cut))
+
+
 def add_participants(plays: DataFrame, rules: str = "saved") -> DataFrame:
     """Runner, receiver or sacked passer, and passer, named in the narrative.
 
     A run names the runner before RUSH; a sack names the passer before
-    SACKED; another pass names the passer before PASS and the receiver after
-    the first ' TO ', cut at its second space or its last period, whichever
-    comes first, as the saved sheets do (long surnames lose their initial).
-    With ``rules="corrected"`` the receiver is the whole ``SURNAME, I.`` name,
-    or null when none follows. Penalties and other plays name no one.
+    SACKED; another pass names the passer before PASS and the receiver as
+    ``saved_receiver`` reads it. With ``rules="corrected"`` the receiver is
+    the whole ``SURNAME, I.`` name after ' TO ', or null when none follows.
+    Penalties and other plays name no one; an empty name is null.
     """
     d = F.col("D")
     kind = F.col("play_type")
-    receiver_text = after_first(d, " TO ")
-    first_space = F.locate(" ", receiver_text)
-    second_space = F.when(first_space > 0, F.position(F.lit(" "), receiver_text, first_space + F.lit(1)))
-    last_period = F.length(receiver_text) - F.locate(".", F.reverse(receiver_text)) + F.lit(1)
-    last_period = F.when(F.locate(".", receiver_text) > 0, last_period)
-    cut = F.least(F.when(second_space > 0, second_space), last_period)
-    receiver = F.when(cut.isNotNull(), receiver_text.substr(F.lit(1), cut - F.lit(1))).otherwise(receiver_text)
     if rules == "corrected":
-        whole = F.regexp_extract(receiver_text, RECEIVER_NAME, 1)
+        whole = F.regexp_extract(F.coalesce(after_first(d, " TO "), F.lit("")), RECEIVER_NAME, 1)
         receiver = F.when(F.length(whole) > 0, whole)
+    else:
+        receiver = saved_receiver(d)
     is_sack = d.contains("SACKED")
     player = (F.when(kind == "RUN", _before(d, "RUSH"))
               .when((kind == "PASS") & is_sack, _before(d, "SACKED"))
-              .when(kind == "PASS", strip_ws(receiver)))
+              .when(kind == "PASS", receiver))
     passer = F.when((kind == "PASS") & ~is_sack, _before(d, "PASS"))
-    return plays.withColumn("player", player).withColumn("passer", passer)
+    return (plays.withColumn("player", F.when(F.length(player) > 0, player))
+            .withColumn("passer", F.when(F.length(passer) > 0, passer)))
 
 
 def number_plays(plays: DataFrame) -> DataFrame:
