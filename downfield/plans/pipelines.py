@@ -106,13 +106,17 @@ def to_export_text(rows: DataFrame) -> DataFrame:
 
 
 
-def write_graded_plays_csv(export_rows: DataFrame, path: str) -> None:
-    """One CSV per team and season, header first, rows in season play order."""
+def write_graded_plays_csv(export_rows: DataFrame, path: str, single_file: bool = True) -> None:
+    """One CSV per team and season, header first, rows in season play order.
+
+    ``single_file=False`` splits very large team seasons over several files
+    (runs of 10,000 consecutive plays) instead of one writer task.
+    """
     ordered = ["play_num", "season", "side", "game_date", "opponent", "quarter", "clock",
                "series_start", "down", "to_gain", "pos", "play_type", "gain", "player", "passer",
                "detail", "grade", "team"]
     rows = export_rows.select(*ordered, F.col("play_num").cast("bigint").alias("_seq"))
-    write_csv_by_team_season(rows, path, "_seq")
+    write_csv_by_team_season(rows, path, "_seq", single_file=single_file)
 
 
 # ---------------------------------------------------------------- pages to drives

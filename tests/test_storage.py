@@ -121,3 +121,13 @@ def test_drive_table_written_by_team_and_season(spark, small_dir, tmp_path):
     back = spark.read.parquet(table)
     assert back.count() == drives.count()
     assert glob.glob(os.path.join(table, "team=*", "season=*"))
+
+
+def test_csv_export_can_split_large_seasons(spark, small_dir, tmp_path):
+    out = str(tmp_path / "csv_split")
+    rows = pipelines.export_graded_plays_csv(spark, small_dir)
+    pipelines.write_graded_plays_csv(rows, out, single_file=False)
+    back = spark.read.option("header", True).csv(out)
+    assert back.count() == rows.count()
+    assert canonical(back.select("play_num", "grade").collect()) == \
+        canonical(rows.select("play_num", "grade").collect())
