@@ -1,0 +1,19 @@
+"""Tables that cut lineage, kept where every executor can read them."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from downfield.session import ensure_checkpoint_dir
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write a table under the shared checkpoint folder and read it back.
+
+    A lost executor then costs a read of its files, not a second run of the work before.
+    """
+    path = f"{ensure_checkpoint_dir(table.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
