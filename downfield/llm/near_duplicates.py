@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downfield.llm.components import components
-from downfield.llm.staging import stored
+from downfield.session import stored
 from downfield.llm.words import column_words, mix, text_slices
 
 BANDS, ROWS = 32, 6  # at similarity 0.8, one pair in 17,000 shares no band

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from downfield.llm.byte_pairs import coder, read_spec
-from downfield.llm.staging import stored
+from downfield.session import stored
 from downfield.llm.words import text_slices
 
 Filling = tuple[int, ...]

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from downfield.llm.staging import stored
+from downfield.session import stored
 from downfield.llm.words import STEP, Words, column_bytes, column_words, find_words, mix, text_slices
 
 PHRASE = 5

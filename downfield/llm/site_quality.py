@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downfield.llm.staging import stored
+from downfield.session import stored
 from downfield.llm.words import column_words, text_slices
 
 BINS = 12

@@ -24,8 +24,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from downfield.llm.staging import stored
-from downfield.session import ensure_checkpoint_dir
+from downfield.session import fresh_folder, stored
 
 SMALLEST_REPEAT = 100  # bytes; shorter payloads are stored again rather than referred to
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -149,6 +148,6 @@ def read_records(index: DataFrame) -> DataFrame:
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every row of ``pages`` and report on each record as read back."""
-    target = f"{ensure_checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
+    target = fresh_folder(spark, "archives")
     index = write_archives(spark.read.parquet(f"{folder}/pages.parquet"), target)
     return read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
