@@ -76,6 +76,9 @@ JOBS: dict[str, Job] = {
     "extract_block_drives": pipelines.extract_block_drives,
     "extract_flat_drives": pipelines.extract_flat_drives,
     "schedule_to_drive_report": pipelines.schedule_to_drive_report,
+    "drive_table_by_season": pipelines.drive_table_by_season,
+    "export_drives_csv": pipelines.export_drives_csv,
+    "drive_play_grades": pipelines.drive_play_grades,
     "extract_graded_plays": pipelines.extract_graded_plays,
     "page_situational_outcome_counts": pipelines.page_situational_outcome_counts,
     "append_game_plays": pipelines.append_game_plays,

@@ -128,16 +128,18 @@ def row_points() -> Column:
             .when(d.contains("TOUCHDOWN") & ~d.contains("NO PLAY"), 6))
 
 
-def with_row_outcomes(state_rows: DataFrame) -> DataFrame:
+def with_row_outcomes(state_rows: DataFrame, first_row: Column | int = 1) -> DataFrame:
     """Per-row drive facts: points worth, first down, fourth-down attempt and conversion.
 
+    Rows before first_row of a block say nothing about the drive.
+
     A row converts when it (or an earlier row of the block) is an attempt and
     it reads 1ST DOWN or TOUCHDOWN; the running window is per block, inside
     the page exchange.
     """
     d = drive_detail(F.col("detail"))
     s = F.upper(F.col("situation"))
-    play_row = F.col("row_idx") > 0
+    play_row = F.col("row_idx") >= first_row
     attempt = F.coalesce(play_row & s.contains("4TH")
                          & ~contains_any(d, ("PUNT", "TIMEOUT", "FIELD GOAL")), F.lit(False))
     seen = F.max(attempt).over(running(block_window()))
@@ -178,26 +180,31 @@ def block_drive_downs(state_rows: DataFrame) -> DataFrame:
 def block_drives(state_rows: DataFrame, page_columns: tuple[str, ...] = ()) -> DataFrame:
     """One row per focal offensive block with a second row: the drive table.
 
-    Drives whose footer reports 0 plays are dropped; a block without a footer
-    takes the previous block's play count and is flagged as inherited.
+    A block without a footer takes the play count of the focal team's nearest
+    earlier drive that has one and is flagged as inherited; its second row then
+    tells only where the drive started. Drives of 0 plays are dropped last.
     """
     head = F.col("row_idx") == 0
-    rows = (with_row_outcomes(state_rows.filter(F.col("is_focal_block")))
+    first_row = F.when(F.col("footer").isNull(), 2).otherwise(1)
+    rows = (with_row_outcomes(state_rows.filter(F.col("is_focal_block")), first_row)
             .withColumn("_start", F.when(F.col("row_idx") == 1,
                                          start_position(F.col("situation"), F.col("team_code")))))
-    plays = F.when(F.col("footer").isNull(), F.col("carried_plays")).otherwise(F.col("footer_plays"))
     drives = rows.groupBy("page_id", "block_idx").agg(
         *[F.first(c).alias(c) for c in page_columns],
         F.max(F.when(head, F.col("quarter"))).alias("quarter"),
         F.max(F.when(head, F.col("focal_clock"))).alias("clock"),
         F.max("_start").alias("pos"),
         F.max(F.col("row_idx") == 1).alias("_has_start"),
-        F.max(F.when(head, plays)).alias("n_plays"),
+        F.max("footer_plays").alias("_own_plays"),
         F.max(F.when(head, footer_yards(F.col("footer")))).alias("yards"),
         F.max(F.when(head, F.col("footer").isNull())).alias("n_plays_inherited"),
         *block_outcome_aggs())
-    return (drives.filter(F.col("_has_start") & ~F.col("n_plays").eqNullSafe(0))
-            .drop("_has_start")
+    earlier = Window.partitionBy("page_id").orderBy("block_idx").rowsBetween(Window.unboundedPreceding, -1)
+    return (drives.filter("_has_start")
+            .withColumn("n_plays", F.when(F.col("n_plays_inherited"), F.last("_own_plays", True).over(earlier))
+                        .otherwise(F.col("_own_plays")))
+            .filter(~F.col("n_plays").eqNullSafe(0))
+            .drop("_has_start", "_own_plays")
             .withColumn("drive_num", F.row_number().over(
                 Window.partitionBy("page_id").orderBy("block_idx")).cast("int")))
 

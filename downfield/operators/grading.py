@@ -37,7 +37,7 @@ def grade_plays(plays: DataFrame, game_key: list[str], order: str | list[str] =
     """Add ``last_gain`` and ``grade`` to typed plays.
 
     Needs columns side, down, gain, to_gain_n, goal_literal, play_type,
-    team_code and detail. ``order`` is the play order within a game (any
+    team_code and no_play (or detail, which tells it). ``order`` is the play order within a game (any
     columns that sort like the play number, so an existing sort is reused).
     ``rules="corrected"`` also counts any play that gains the distance to go
     as a success, so a short first-down touchdown or a second-down
@@ -48,7 +48,8 @@ def grade_plays(plays: DataFrame, game_key: list[str], order: str | list[str] =
     gain = F.coalesce(F.col("gain"), F.lit(0))
     own_pen = F.coalesce(is_own_penalty(play_type, F.col("team_code")), F.lit(False))
     opp_pen = F.coalesce(is_opp_penalty(play_type), F.lit(False))
-    no_play = F.coalesce(F.upper(F.col("detail")).contains("NO PLAY"), F.lit(False))
+    no_play = (F.col("no_play") if "no_play" in plays.columns
+               else F.coalesce(F.upper(F.col("detail")).contains("NO PLAY"), F.lit(False)))
     is_other = F.coalesce(play_type == "OTHER", F.lit(False))
 
     feeds_last_gain = ((down == 1) & ~own_pen & ~opp_pen & ~is_other & ~no_play

@@ -25,9 +25,15 @@ def season_of(url: Column, game_date: Column) -> Column:
     return F.coalesce(F.when(F.length(from_url) == 4, from_url.try_cast("int")), F.year(game_date))
 
 
-def state_rows(spark: SparkSession, base: str, pages: DataFrame | None = None) -> DataFrame:
-    """Block rows of usable pages with quarter, side and clock carried onto each row."""
-    parsed = with_header_columns(usable_current_pages(spark, base, "block", pages))
+def state_rows(spark: SparkSession, base: str, pages: DataFrame | None = None,
+               parsed: DataFrame | None = None) -> DataFrame:
+    """Block rows of usable pages with quarter, side and clock carried onto each row.
+
+    ``parsed`` may hold pages read before, of any layout.
+    """
+    if parsed is None:
+        parsed = usable_current_pages(spark, base, "block", pages)
+    parsed = with_header_columns(parsed.filter("site_layout = 'block'"))
     return bp.with_block_state(block_rows_of(parsed, keep=PAGE_KEEP))
 
 
@@ -101,13 +107,14 @@ def grade_extracted_plays(spark: SparkSession, base: str) -> DataFrame:
         "page_id", "play_num", "team", "season", "side", "down", "gain", "last_gain", "grade")
 
 
-def block_drive_table(spark: SparkSession, base: str, pages: DataFrame | None = None) -> DataFrame:
+def block_drive_table(spark: SparkSession, base: str, pages: DataFrame | None = None,
+                      parsed: DataFrame | None = None) -> DataFrame:
     """Focal offensive drives of block pages, in the shared drives schema."""
-    rows = state_rows(spark, base, pages)
+    rows = state_rows(spark, base, pages, parsed)
     drives = bp.block_drives(rows, ("team_name", "team_code", "game_date", "opponent", "url"))
     return drives.select(
         "page_id", "drive_num", F.upper(F.col("team_name")).alias("team"), "team_code",
         season_of(F.col("url"), F.col("game_date")).alias("season"), "game_date", "opponent",
         "quarter", "clock", F.lit("OFFENSE").alias("side"), "pos", "points", "n_plays",
         "first_downs", "fourth_attempted", "fourth_converted", "yards", "n_plays_inherited",
-        F.lit("block").alias("layout"), "url")
+        F.lit("block").alias("layout"), "url", F.col("block_idx").alias("drive_idx"))

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from downfield.operators import drive_stats
+from downfield.session import fresh_folder, stored
 from downfield.sources.exports import typed_drive_exports
 from downfield.sources.tables import read_table
 
 
 def drive_report_by_opponent(spark: SparkSession, base: str) -> DataFrame:
-    return drive_stats.drive_report_by_opponent(typed_drive_exports(spark, base, "OFFENSE"))
+    """Write each team's report, one section per opponent in order of first meeting; return the sections."""
+    report = stored(drive_stats.drive_report_by_opponent(typed_drive_exports(spark, base, "OFFENSE")), "drive-report")
+    drive_stats.write_report(report, fresh_folder(spark, "drive-report-text"))
+    return report
 
 
 def drive_report_defense(spark: SparkSession, base: str) -> DataFrame:

@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from downfield.functions.text import is_blank
 from downfield.operators import drive_stats, play_stats, situational
 from downfield.operators.grading import grade_plays
 from downfield.plans import block_games, flat_games, schedules
-from downfield.sources.exports import GAME_KEY, dedupe_plays, type_play_rows
+from downfield.session import fresh_folder, stored
+from downfield.sources.exports import GAME_KEY, dedupe_plays, type_play_rows, typed_drive_exports
+from downfield.sources.pages import usable_current_pages
 from downfield.sources.tables import read_table
-from downfield.sources.writers import (replace_games, upsert_partitions, write_csv_by_team_season,
-                                       write_season_table)
+from downfield.sources.text_files import (CSV_OPTIONS, PLAY_COLUMNS, date_text, drive_line, read_drives_csv,
+                                          write_drive_lines)
+from downfield.sources.writers import (read_games, replace_games, upsert_partitions, write_csv_by_team_season,
+                                       written)
 
 # ---------------------------------------------------------------- exported plays
 
 MERGED_COLUMNS = ["team", "season", "game_date", "opponent", "play_num", "file_name", "side", "down",
                   "to_gain_n", "pos", "play_type", "gain", "detail"]
 MERGE_GAME_KEY = ["team", "game_date", "opponent"]
+EXPORT_FILE_COLUMNS = [*PLAY_COLUMNS, "team"]
 
 
 def merge_rule(rows: DataFrame) -> DataFrame:
@@ -30,10 +36,8 @@ def merge_rule(rows: DataFrame) -> DataFrame:
     returns the result.
     """
     key = [*MERGE_GAME_KEY, "file_name", "play_num"]
-    others = [c for c in rows.columns if c not in key]
-    latest = F.max_by(F.struct(*others), F.struct("line_no", "row_id")).alias("_latest")
-    collapsed = (rows.groupBy(*key).agg(latest)
-                 .select(*key, *[F.col(f"_latest.{c}").alias(c) for c in others]))
+    latest = F.struct("line_no", "row_id")
+    collapsed = rows.groupBy(*key).agg(*[F.max_by(c, latest).alias(c) for c in rows.columns if c not in key])
     game = Window.partitionBy(*MERGE_GAME_KEY)
     return (collapsed.withColumn("_best_file", F.max("file_name").over(game))
             .filter(F.col("file_name") == F.col("_best_file"))
@@ -45,8 +49,10 @@ def typed_export_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_exported_games(spark: SparkSession, base: str) -> DataFrame:
-    """The upserted season plays table as the merge rule defines it, over all exported rows."""
-    return merge_rule(typed_export_rows(spark, base)).select(*MERGED_COLUMNS)
+    """Upsert all exported rows into a season plays table and return the table."""
+    path = fresh_folder(spark, "merged-plays")
+    upsert_exported_games(spark, typed_export_rows(spark, base), path)
+    return spark.read.parquet(path).select(*MERGED_COLUMNS)
 
 
 def upsert_exported_games(spark: SparkSession, typed_rows: DataFrame, path: str) -> None:
@@ -59,15 +65,27 @@ def upsert_exported_games(spark: SparkSession, typed_rows: DataFrame, path: str)
     upsert_partitions(spark, typed_rows, path, merge_rule)
 
 
-def export_graded_plays_csv(spark: SparkSession, base: str) -> DataFrame:
-    """Merged plays with their grade, numbered per team season, as seventeen text columns."""
-    typed = typed_export_rows(spark, base)
+def graded_merged_plays(spark: SparkSession, base: str) -> DataFrame:
+    """Merged plays, all typed columns, with the grade of grade_exported_plays."""
+    typed = stored(typed_export_rows(spark, base), "typed-plays")
+    graded = grade_plays(dedupe_plays(typed), GAME_KEY).select(*[F.col(c).alias(f"_{c}") for c in (*GAME_KEY, "play_num")], "grade")
     merged = merge_rule(typed)
-    graded = grade_plays(dedupe_plays(typed), GAME_KEY).select(
-        *GAME_KEY, "play_num", F.col("grade"))
-    rows = merged.join(graded, [*GAME_KEY, "play_num"], "left")
-    numbered = season_numbering(rows)
-    return to_export_text(numbered)
+    return merged.join(graded, [merged[c].eqNullSafe(F.col(f"_{c}")) for c in (*GAME_KEY, "play_num")], "left").select(
+        *merged.columns, "grade")
+
+
+def export_graded_plays_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Write merged, graded plays as one CSV per team and season; return what the files hold."""
+    rows = graded_export_text(spark, base)
+    path = fresh_folder(spark, "graded-plays-csv")
+    write_graded_plays_csv(rows, path)
+    fields = ", ".join(f"{c} STRING" for c in EXPORT_FILE_COLUMNS)
+    return spark.read.schema(fields).options(header=True, multiLine=True, **CSV_OPTIONS).csv(path).select(*rows.columns)
+
+
+def graded_export_text(spark: SparkSession, base: str) -> DataFrame:
+    """Merged plays with their grade, numbered per team season, as seventeen text columns and the team."""
+    return to_export_text(season_numbering(graded_merged_plays(spark, base)))
 
 
 def season_numbering(rows: DataFrame) -> DataFrame:
@@ -80,8 +98,6 @@ def _text(c) -> F.Column:
 
 
 def to_export_text(rows: DataFrame) -> DataFrame:
-    game_date = F.format_string("%d/%d/%d", F.month("game_date"), F.dayofmonth("game_date"),
-                                F.year("game_date"))
     series = F.when(F.col("series_start"), "YES").when(~F.col("series_start"), "NO")
     to_gain = F.when(F.col("goal_literal"), F.lit("GOAL")).otherwise(F.col("to_gain_n").cast("string"))
     return rows.select(
@@ -89,7 +105,7 @@ def to_export_text(rows: DataFrame) -> DataFrame:
         _text(F.col("season_seq")).alias("play_num"),
         _text(F.col("season")).alias("season"),
         _text(F.col("side")).alias("side"),
-        _text(F.when(F.col("game_date").isNotNull(), game_date)).alias("game_date"),
+        _text(date_text(F.col("game_date"))).alias("game_date"),
         _text(F.col("opponent")).alias("opponent"),
         _text(F.col("quarter")).alias("quarter"),
         _text(F.col("clock")).alias("clock"),
@@ -112,10 +128,7 @@ def write_graded_plays_csv(export_rows: DataFrame, path: str, single_file: bool
     ``single_file=False`` splits very large team seasons over several files
     (runs of 10,000 consecutive plays) instead of one writer task.
     """
-    ordered = ["play_num", "season", "side", "game_date", "opponent", "quarter", "clock",
-               "series_start", "down", "to_gain", "pos", "play_type", "gain", "player", "passer",
-               "detail", "grade", "team"]
-    rows = export_rows.select(*ordered, F.col("play_num").cast("bigint").alias("_seq"))
+    rows = export_rows.select(*EXPORT_FILE_COLUMNS, F.col("play_num").cast("bigint").alias("_seq"))
     write_csv_by_team_season(rows, path, "_seq", single_file=single_file)
 
 
@@ -134,20 +147,27 @@ def with_schedule(drives_or_plays: DataFrame, positions: DataFrame) -> DataFrame
             .drop("sched_season"))
 
 
+DRIVE_ORDER = ("game_seq", "page_id", "drive_idx")
+
+
 def extract_block_drives(spark: SparkSession, base: str) -> DataFrame:
-    drives = block_games.block_drive_table(spark, base)
-    return with_schedule(drives, schedule_positions(spark, base))
+    """Write the drives of block pages by team and season and return the table."""
+    drives = with_schedule(block_games.block_drive_table(spark, base), schedule_positions(spark, base))
+    return written(drives, "block-drives", DRIVE_ORDER)
 
 
 def extract_flat_drives(spark: SparkSession, base: str) -> DataFrame:
-    drives = flat_games.flat_drive_table(spark, base)
-    return with_schedule(drives, schedule_positions(spark, base))
+    """Write the drives of flat pages by team and season and return the table."""
+    drives = with_schedule(flat_games.flat_drive_table(spark, base), schedule_positions(spark, base))
+    return written(drives, "flat-drives", DRIVE_ORDER)
 
 
 def all_page_drives(spark: SparkSession, base: str, pages: DataFrame | None = None) -> DataFrame:
-    block = block_games.block_drive_table(spark, base, pages)
-    flat = flat_games.flat_drive_table(spark, base, pages)
-    return with_schedule(block.unionByName(flat), schedule_positions(spark, base))
+    """Drives of both layouts; every page is read once."""
+    parsed = stored(usable_current_pages(spark, base, pages=pages), "parsed-pages")
+    drives = block_games.block_drive_table(spark, base, parsed=parsed).unionByName(
+        flat_games.flat_drive_table(spark, base, parsed=parsed))
+    return with_schedule(drives, schedule_positions(spark, base))
 
 
 def schedule_to_drive_report(spark: SparkSession, base: str) -> DataFrame:
@@ -157,8 +177,44 @@ def schedule_to_drive_report(spark: SparkSession, base: str) -> DataFrame:
         drives, order=("season", "game_seq", "page_id", "drive_num"))
 
 
-def write_drives(drives: DataFrame, path: str) -> None:
-    write_season_table(drives, path)
+DRIVE_TABLE_COLUMNS = ["team", "season", "game_seq", "page_id", "drive_idx", "layout", "game_date", "opponent", "quarter", "clock",
+                       "side", "pos", "points", "n_plays", "first_downs", "fourth_attempted", "fourth_converted"]
+
+
+def drive_table_by_season(spark: SparkSession, base: str) -> DataFrame:
+    """Write the drives of every scheduled game, both layouts, by team and season; return the table."""
+    drives = all_page_drives(spark, base).filter(F.col("game_seq").isNotNull()).select(*DRIVE_TABLE_COLUMNS)
+    return written(drives, "season-drives", DRIVE_ORDER)
+
+
+def export_drives_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Write each season of drives as the ten-column text file that the drive report reads; return its lines."""
+    drives = drive_table_by_season(spark, base)
+    line = F.when(F.col("layout") == "block", drive_line("block")).otherwise(drive_line("flat"))
+    path = fresh_folder(spark, "drive-files")
+    write_drive_lines(drives.select("team", "season", "layout", line.alias("line"), F.struct(*DRIVE_ORDER).alias("place")), path)
+    parts = []
+    for layout in ("block", "flat"):
+        back = read_drives_csv(spark, path, layout, by_season=True)
+        parts.append(back.select("team", "season", "layout", drive_line(layout).alias("line")))
+    return parts[0].union(parts[1])
+
+
+def drive_play_grades(spark: SparkSession, base: str) -> DataFrame:
+    """Per dated offensive drive, its points and how its plays were graded, to see whether won plays lead to points.
+
+    Plays belong to the drive of their team, game and quarter that started at their clock.
+    """
+    key = ["team", "game_date", "opponent", "quarter", "clock"]
+    copy = F.struct("file_name", "line_no", "row_id")
+    drives = (typed_drive_exports(spark, base, side="OFFENSE").filter(F.col("game_date").isNotNull())
+              .groupBy(*key).agg(*[F.max_by(c, copy).alias(c) for c in ("row_id", "points", "n_plays")]))
+    plays = graded_merged_plays(spark, base).filter(F.col("side") == "OFFENSE").groupBy(*key).agg(
+        F.count("*").alias("n_matched"), F.count_if(F.col("grade") == "W").alias("n_won"),
+        F.count_if(F.col("grade") == "L").alias("n_lost"), F.sum("gain").alias("total_gain"))
+    return drives.join(plays, key, "left").select(
+        "row_id", *key, "points", "n_plays",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_matched", "n_won", "n_lost", "total_gain")])
 
 
 # ---------------------------------------------------------------- pages to plays
@@ -168,11 +224,15 @@ def graded_scheduled_plays(spark: SparkSession, base: str, pages: DataFrame | No
     return with_schedule(plays, schedule_positions(spark, base))
 
 
+PAGE_PLAY_COLUMNS = ["page_id", "play_num", "team", "season", "side", "game_date", "opponent", "quarter", "clock", "series_start",
+                     "down", "to_gain", "pos", "play_type", "gain", "player", "passer", "detail", "last_gain", "grade",
+                     "game_seq", "url"]
+PLAY_ORDER = ("game_seq", "page_id", "play_num")
+
+
 def extract_graded_plays(spark: SparkSession, base: str) -> DataFrame:
-    return graded_scheduled_plays(spark, base).select(
-        "page_id", "play_num", "team", "season", "side", "game_date", "opponent", "quarter",
-        "clock", "series_start", "down", "to_gain", "pos", "play_type", "gain", "player", "passer",
-        "detail", "last_gain", "grade", "game_seq")
+    """Write the graded plays of all saved pages by team and season and return the table."""
+    return written(graded_scheduled_plays(spark, base).select(*PAGE_PLAY_COLUMNS), "page-plays", PLAY_ORDER)
 
 
 def page_situational_outcome_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -189,22 +249,23 @@ def page_player_play_counts(spark: SparkSession, base: str) -> DataFrame:
     return play_stats.player_play_counts(graded_scheduled_plays(spark, base))
 
 
-PAGE_GAME_KEY = ["team", "game_date", "opponent"]
-
-
 def append_game_plays(spark: SparkSession, base: str) -> DataFrame:
-    """The graded plays that appending the saved pages would add (one game per page)."""
-    return extract_graded_plays(spark, base)
+    """Add the games of the saved pages to a season plays table, replacing earlier copies; return the table.
+
+    Pages arrive in two lots, first fetches before later ones, so that refetched games are replaced.
+    """
+    pages = read_table(spark, base, "game_pages", ["page_id", "team_id", "url", "fetched_at", "html"])
+    first = pages.filter(~is_blank(F.col("html"))).groupBy("url").agg(F.min_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+    path = fresh_folder(spark, "season-plays")
+    append_pages_to_season_table(spark, base, pages.join(first, ["url", "page_id"], "left_semi"), path)
+    append_pages_to_season_table(spark, base, pages.join(first, ["url", "page_id"], "left_anti"), path)
+    return read_games(spark, path).select(*PAGE_PLAY_COLUMNS)
 
 
 def append_pages_to_season_table(spark: SparkSession, base: str, pages: DataFrame, path: str) -> None:
-    """Extract and grade ``pages`` and replace those games in the season plays table."""
-    plays = extract_graded_plays_of(spark, base, pages)
-    replace_games(spark, plays, path, PAGE_GAME_KEY)
+    """Extract and grade ``pages`` and replace those games, known by their URL, in the season plays table."""
+    replace_games(spark, extract_graded_plays_of(spark, base, pages), path, order=PLAY_ORDER)
 
 
 def extract_graded_plays_of(spark: SparkSession, base: str, pages: DataFrame) -> DataFrame:
-    return graded_scheduled_plays(spark, base, pages).select(
-        "page_id", "play_num", "team", "season", "side", "game_date", "opponent", "quarter",
-        "clock", "series_start", "down", "to_gain", "pos", "play_type", "gain", "player", "passer",
-        "detail", "last_gain", "grade", "game_seq")
+    return graded_scheduled_plays(spark, base, pages).select(*PAGE_PLAY_COLUMNS)

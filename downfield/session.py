@@ -8,8 +8,9 @@ A local session (tests, command line) sets one only when it is unset.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI-safe parsing, UTC clocks, AQE for runtime
 # re-planning (partition coalescing, skew-join splitting) and dynamic partition
@@ -48,10 +49,16 @@ def local_session(app_name: str = "downfield", cores: int | str = "*",
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the shared checkpoint folder, setting a local one only when none is configured."""
+    """Return the shared checkpoint folder.
+
+    Only a local session gets a private one when none is configured; a cluster's
+    machines can't see each other's folders, so there it is an error.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and not (fallback or spark.sparkContext.master.split("[")[0] == "local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not configured:
         configured = fallback or tempfile.mkdtemp(prefix="downfield-ckpt-")
         try:
@@ -60,3 +67,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
             pass
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new path under the shared checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write a table under the shared checkpoint folder and read it back.
+
+    The work before runs once, however often the result is used, and a lost
+    executor costs a read of the files rather than a second run.
+    """
+    path = fresh_folder(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

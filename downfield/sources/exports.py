@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downfield.functions.text import missing_to_null, rstrip_ws, strip_ws
+from downfield.session import fresh_folder, stored
 from downfield.sources.tables import read_table
 
 DATE_PATTERN = "M/d/yyyy"
@@ -76,10 +77,16 @@ def type_play_rows(raw: DataFrame) -> DataFrame:
         text["player"].alias("player"),
         text["passer"].alias("passer"),
         missing_to_null(rstrip_ws(F.col("detail"))).alias("detail"),
+        F.coalesce(F.upper("detail").contains("NO PLAY"), F.lit(False)).alias("no_play"),
         parse_error.alias("parse_error"),
     )
 
 
+def _of_first_copy(typed: DataFrame) -> list[Column]:
+    """Each column's value in the copy with the lowest line; a column of its own, so unused ones are never read."""
+    return [F.min_by(c, F.struct("line_no", "row_id")).alias(c) for c in typed.columns if c not in PLAY_KEY]
+
+
 def dedupe_plays(typed: DataFrame) -> DataFrame:
     """Keep the copy of each export play with the lowest line number.
 
@@ -88,30 +95,25 @@ def dedupe_plays(typed: DataFrame) -> DataFrame:
     any group of copies, however large) never gathers in one task. The
     grading window then sees one row per play.
     """
-    others = [c for c in typed.columns if c not in PLAY_KEY]
-    first = F.min_by(F.struct(*others), F.struct("line_no", "row_id")).alias("_first")
-    return (typed.groupBy(*PLAY_KEY).agg(first)
-            .select(*PLAY_KEY, *[F.col(f"_first.{c}").alias(c) for c in others])
-            .select(*typed.columns))
+    return typed.groupBy(*PLAY_KEY).agg(*_of_first_copy(typed)).select(*typed.columns)
 
 
 def play_copies(typed: DataFrame) -> DataFrame:
     """One row per export play with the number of rows that carry it (partial-aggregated)."""
-    others = [c for c in typed.columns if c not in PLAY_KEY]
-    first = F.min_by(F.struct(*others), F.struct("line_no", "row_id")).alias("_first")
-    return (typed.groupBy(*PLAY_KEY).agg(first, F.count(F.lit(1)).alias("n_rows"))
-            .select(*PLAY_KEY, *[F.col(f"_first.{c}").alias(c) for c in others], "n_rows"))
+    return typed.groupBy(*PLAY_KEY).agg(*_of_first_copy(typed), F.count(F.lit(1)).alias("n_rows"))
 
 
-def read_typed_plays(spark: SparkSession, base: str, keep_lineage: bool = False) -> DataFrame:
-    """One typed row per export play (``keep_lineage`` keeps row_id and line_no)."""
-    raw = read_table(spark, base, "play_exports")
-    plays = dedupe_plays(type_play_rows(raw))
-    return plays if keep_lineage else plays.select(*PLAY_COLUMNS)
+def read_typed_plays(spark: SparkSession, base: str) -> DataFrame:
+    """One typed row per export play, with ``no_play`` set if its narrative says so."""
+    return dedupe_plays(type_play_rows(read_table(spark, base, "play_exports"))).select(*PLAY_COLUMNS, "no_play")
 
 
 def typed_play_exports(spark: SparkSession, base: str) -> DataFrame:
-    return read_typed_plays(spark, base)
+    """Write the typed plays table and the quarantine of rows that don't parse; return the table."""
+    plays = stored(read_typed_plays(spark, base).select(*PLAY_COLUMNS), "typed-plays")
+    table = fresh_folder(spark, "typed-plays-by-season")
+    write_typed_plays(plays, table, fresh_folder(spark, "typed-plays-quarantine"))
+    return spark.read.schema(plays.schema).parquet(table).select(*PLAY_COLUMNS)
 
 
 def write_typed_plays(plays: DataFrame, table_path: str, quarantine_path: str) -> None:

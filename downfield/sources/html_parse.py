@@ -234,9 +234,12 @@ PAGE_FIELDS_DDL = (
     "title STRING, "
     "blocks ARRAY<STRUCT<header: STRING, footer: STRING, "
     "rows: ARRAY<STRUCT<n_cells: INT, situation: STRING, detail: STRING>>>>, "
-    "lines ARRAY<STRING>"
+    "lines ARRAY<STRING>, read_error STRING"
 )
 
+# What html.parser raises on malformed declarations.
+PARSER_ERRORS = (AssertionError, ValueError)
+
 LINK_FIELDS_DDL = "hrefs ARRAY<STRING>"
 
 
@@ -248,24 +251,25 @@ def _page_fields():
         ("has_pbp", pa.bool_()), ("n_fullbox", pa.int32()), ("date_text", pa.string()),
         ("team1", pa.string()), ("team2", pa.string()), ("title", pa.string()),
         ("blocks", pa.list_(block)), ("lines", pa.list_(pa.string())),
+        ("read_error", pa.string()),
     ]
 
 
 def read_page(layout: str | None, html: str | None) -> dict:
-    """Everything the jobs need from one game page; a page that breaks the parser yields nothing."""
+    """Everything the jobs need from one game page; one that breaks the parser yields only its ``read_error``."""
     out = {"has_pbp": False, "n_fullbox": 0, "date_text": None, "team1": None, "team2": None,
-           "title": None, "blocks": [], "lines": []}
+           "title": None, "blocks": [], "lines": [], "read_error": None}
     if html is None:
         return out
     try:
         root = parse_tree(html)
-        out["has_pbp"], out["n_fullbox"] = structure_flags(root)
-        if layout == "block":
-            out.update(block_page(root))
-        elif layout == "flat":
-            out.update(flat_page(root))
-    except Exception:  # a malformed page must not fail its task
-        out.update({"has_pbp": False, "n_fullbox": 0, "blocks": [], "lines": []})
+    except PARSER_ERRORS as error:
+        return out | {"read_error": str(error) or type(error).__name__}
+    out["has_pbp"], out["n_fullbox"] = structure_flags(root)
+    if layout == "block":
+        out.update(block_page(root))
+    elif layout == "flat":
+        out.update(flat_page(root))
     return out
 
 
@@ -298,8 +302,10 @@ def schedule_href_batches(batches):
         hrefs = []
         for html in batch.column("html").to_pylist():
             try:
-                hrefs.append(schedule_hrefs(parse_tree(html)) if html is not None else [])
-            except Exception:  # a malformed page yields no links rather than a failed task
+                root = parse_tree(html or "")
+            except PARSER_ERRORS:
                 hrefs.append([])
+            else:
+                hrefs.append(schedule_hrefs(root))
         yield _without_html(batch).append_column(
             pa.field("hrefs", pa.list_(pa.string())), pa.array(hrefs, type=pa.list_(pa.string())))

@@ -81,7 +81,7 @@ def passthrough_ddl(df: DataFrame, extra_ddl: str) -> str:
 def links_of_schedules(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Links of each schedule page; ``keep`` names extra page columns to carry along."""
     cols = ["page_id", "team_id", "season", *keep]
-    todo = spread_for_reading(pages).select(*cols, _origin(F.col("url")).alias("origin"), "html")
+    todo = spread_for_reading(pages.select(*cols, _origin(F.col("url")).alias("origin"), "html"))
     linked = todo.mapInArrow(html_parse.schedule_href_batches,
                              passthrough_ddl(todo, html_parse.LINK_FIELDS_DDL))
     urls = F.array_distinct(F.transform("hrefs", lambda h: resolve_href(h, F.col("origin"))))
@@ -106,17 +106,6 @@ def pick_current(pages: DataFrame) -> DataFrame:
                     F.col("_best.fetched_at").alias("fetched_at"), "n_fetches"))
 
 
-def current_pages(pages: DataFrame) -> DataFrame:
-    """The chosen fetch of every URL, with its page.
-
-    The chosen ids join back to the page scan; adaptive execution broadcasts
-    them when they are measured small, else both sides shuffle by page id,
-    which no URL can skew.
-    """
-    chosen = pick_current(pages).select("page_id", "n_fetches")
-    return spread_for_reading(pages).join(chosen, "page_id")
-
-
 def current_game_pages(spark: SparkSession, base: str) -> DataFrame:
     pages = read_table(spark, base, "game_pages", ["page_id", "team_id", "url", "fetched_at", "html"])
     return pick_current(pages).select("url", "page_id", "team_id",
@@ -138,25 +127,27 @@ def _structure_reason(layout: Column) -> Column:
                   | ((layout == "flat") & (F.col("n_fullbox") < 2)), "no_play_by_play")
 
 
-def parse_pages(screened: DataFrame, with_content: bool = True) -> DataFrame:
-    """Read pages that passed the early tests, once each; adds ``reason`` when a page has no
-    play-by-play. Without content only the structure flags are read."""
-    layout = F.col("site_layout") if with_content else F.lit(None).cast("string")
-    team_cols = [c for c in TEAM_COLUMNS if c in screened.columns and c not in ("team_id", "site_layout")]
-    todo = screened.filter(F.col("early_reason").isNull()).select(
-        "page_id", "team_id", "url", "site_layout", *team_cols, layout.alias("layout"), "html")
-    parsed = todo.mapInArrow(html_parse.parse_page_batches,
-                             passthrough_ddl(todo, html_parse.PAGE_FIELDS_DDL))
-    return parsed.withColumn("reason", _structure_reason(F.col("site_layout")))
+def parse_pages(screened: DataFrame, layout: str | None = None, with_content: bool = True) -> DataFrame:
+    """Read each page once, where it is scanned, and drop its HTML.
+
+    Adds ``reason``: the early reason, or that the page has no play-by-play. Pages
+    that failed an early test, or have another layout than the wanted one, are
+    passed on unread. Without content only the structure flags are read.
+    """
+    read = F.col("early_reason").isNull()
+    if layout is not None:
+        read = read & (F.col("site_layout") == layout)
+    columns = [c for c in screened.columns if c != "html"]
+    todo = screened.select(*columns, F.when(F.lit(with_content), F.col("site_layout")).alias("layout"),
+                           F.when(read, F.col("html")).alias("html"))
+    parsed = spread_for_reading(todo).mapInArrow(html_parse.parse_page_batches,
+                                                 passthrough_ddl(todo, html_parse.PAGE_FIELDS_DDL))
+    return parsed.withColumn("reason", F.coalesce("early_reason", _structure_reason(F.col("site_layout"))))
 
 
 def unparsable_pages(pages: DataFrame, teams: DataFrame) -> DataFrame:
-    screened = _screen(spread_for_reading(pages), teams)
-    early = screened.filter(F.col("early_reason").isNotNull()).select(
-        "page_id", "url", F.col("early_reason").alias("reason"))
-    late = (parse_pages(screened, with_content=False)
+    return (parse_pages(_screen(pages, teams), with_content=False)
             .filter(F.col("reason").isNotNull()).select("page_id", "url", "reason"))
-    return early.unionByName(late)
 
 
 def unparsable_game_pages(spark: SparkSession, base: str) -> DataFrame:
@@ -174,12 +165,14 @@ def usable_current_pages(spark: SparkSession, base: str, layout: str | None = No
     """
     if pages is None:
         pages = read_table(spark, base, "game_pages", ["page_id", "team_id", "url", "fetched_at", "html"])
-    teams = teams_table(spark, base)
-    current = current_pages(pages).select("page_id", "team_id", "url", "html")
-    screened = _screen(current, teams)
-    if layout is not None:
-        screened = screened.filter(F.col("site_layout") == layout)
-    return parse_pages(screened, with_content=with_content).filter(F.col("reason").isNull())
+    fetches = pages.select("page_id", "team_id", "url", "fetched_at", "html").filter(~is_blank(F.col("html")))
+    parsed = parse_pages(_screen(fetches, teams_table(spark, base)), layout, with_content)
+    # The latest fetch of a URL counts even if it can't be used. One aggregate per
+    # column lets Spark drop those that a job doesn't need before anything is shuffled.
+    latest = F.struct("fetched_at", "page_id")
+    current = parsed.groupBy("url").agg(*[F.max_by(c, latest).alias(c) for c in parsed.columns if c != "url"])
+    usable = current.filter(F.col("reason").isNull())
+    return usable if layout is None else usable.filter(F.col("site_layout") == layout)
 
 
 # ---------------------------------------------------------------- page contents

@@ -2,7 +2,7 @@
 
 Play files may lack a header, or hold one per appended game; header lines are
 recognized by their first cell and dropped, so every line is read by
-position. ``n/a`` stands for a missing value. Drive files carry a header and
+position. ``n/a`` stands for a missing value. Drive files are read the same way and
 come in two layouts: block (offense only, with a date) and flat (both sides,
 with ``offdef``).
 """
@@ -32,6 +32,30 @@ FLAT_DRIVE_FILE = {"opponent": "opponent", "qtr": "quarter", "time": "clock", "o
                    "fourth_converted": "fourth_converted"}
 
 
+# Quotes are doubled inside quoted cells, and white space belongs to its cell.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def date_text(date: Column) -> Column:
+    """A date as M/d/yyyy without padding; null stays null."""
+    return F.when(date.isNotNull(), F.format_string("%d/%d/%d", F.month(date), F.dayofmonth(date), F.year(date)))
+
+
+def drive_line(layout: str) -> Column:
+    """The text of a drive in a file of the given layout."""
+    cells = []
+    for name in (BLOCK_DRIVE_FILE if layout == "block" else FLAT_DRIVE_FILE).values():
+        cell = F.col(name)
+        if name in ("fourth_attempted", "fourth_converted"):
+            cell = F.when(cell, "True").when(~cell, "False")
+        elif name == "game_date":
+            cell = date_text(cell)
+        cell = F.coalesce(cell.cast("string"), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        cells.append(F.when(cell.rlike('[,"\r\n]'), quoted).otherwise(cell))
+    return F.concat_ws(",", *cells)
+
+
 def _missing(c: Column) -> Column:
     return F.when(c.isin("n/a", "N/A", ""), F.lit(None).cast("string")).otherwise(c)
 
@@ -39,10 +63,9 @@ def _missing(c: Column) -> Column:
 def read_plays_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed plays from seventeen-column CSV files (header optional, repeated headers dropped)."""
     schema = ", ".join(f"c{i} STRING" for i in range(17))
-    raw = (spark.read.schema(schema).option("header", False).option("quote", '"').option("escape", '"')
-           .option("multiLine", False).csv(path)
+    raw = (spark.read.schema(schema).options(header=False, **CSV_OPTIONS).csv(path)
            .withColumn("file_name", F.col("_metadata.file_name")))
-    raw = raw.filter(~F.col("c0").isin(PLAY_FILE_COLUMNS[0], PLAY_COLUMNS[0]))
+    raw = raw.filter(~F.coalesce(F.col("c0").isin(PLAY_FILE_COLUMNS[0], PLAY_COLUMNS[0]), F.lit(False)))
     c = {name: _missing(F.col(f"c{i}")) for i, name in enumerate(PLAY_COLUMNS)}
     to_gain = F.trim(c["to_gain"])
     goal = F.upper(to_gain) == "GOAL"
@@ -70,10 +93,19 @@ def read_plays_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_drives_csv(spark: SparkSession, path: str, layout: str) -> DataFrame:
-    """Typed drives from a drive CSV of the given layout, in the shared drives schema."""
+def read_drives_csv(spark: SparkSession, path: str, layout: str, by_season: bool = False) -> DataFrame:
+    """Typed drives from drive CSVs of the given layout, in the shared drives schema.
+
+    Cells are read by position; header lines are dropped wherever they stand. With
+    by_season, path is a folder from ``write_drive_lines``, and team and season are added.
+    """
     columns = BLOCK_DRIVE_FILE if layout == "block" else FLAT_DRIVE_FILE
-    raw = spark.read.option("header", True).csv(path).withColumn("file_name", F.col("_metadata.file_name"))
+    fields = [f"`{c}` STRING" for c in columns] + ["team STRING", "season INT", "layout STRING"] * by_season
+    raw = (spark.read.schema(", ".join(fields)).options(header=False, multiLine=by_season, **CSV_OPTIONS).csv(path)
+           .withColumn("file_name", F.col("_metadata.file_name")))
+    if by_season:
+        raw = raw.filter(F.col("layout") == layout)
+    raw = raw.filter(~(F.col(list(columns)[0]).eqNullSafe(list(columns)[0]) & F.col("qtr").eqNullSafe("qtr")))
 
     def flag(name: str) -> Column:
         v = F.lower(F.col(name))
@@ -92,7 +124,7 @@ def read_drives_csv(spark: SparkSession, path: str, layout: str) -> DataFrame:
         "fourth_attempted": flag("fourth_attempted"),
         "fourth_converted": flag("fourth_converted"),
     }
-    return raw.select("file_name", F.lit(layout).alias("layout"),
+    return raw.select(*["team", "season"] * by_season, "file_name", F.lit(layout).alias("layout"),
                       *[expr.alias(name) for name, expr in typed.items()])
 
 
@@ -108,6 +140,19 @@ def write_drives_csv(drives: DataFrame, path: str, layout: str) -> None:
         if name in ("fourth_attempted", "fourth_converted"):
             c = F.when(c, "True").when(~c, "False")
         elif name == "game_date":
-            c = F.format_string("%d/%d/%d", F.month(c), F.dayofmonth(c), F.year(c))
+            c = date_text(c)
         out.append(c.cast("string").alias(file_col))
-    drives.select(*out).write.mode("errorifexists").option("header", True).csv(path)
+    drives.select(*out).write.mode("errorifexists").options(header=True, **CSV_OPTIONS).csv(path)
+
+
+def write_drive_lines(lines: DataFrame, path: str) -> None:
+    """One text file per team, season and layout: a header line, then ``line`` in the order of ``place``.
+
+    Files of other teams and seasons stay.
+    """
+    keys = ["team", "season", "layout"]
+    header = F.when(F.col("layout") == "block", ",".join(BLOCK_DRIVE_FILE)).otherwise(",".join(FLAT_DRIVE_FILE))
+    heads = lines.select(*keys).distinct().select(*keys, header.alias("line"), F.lit(None).cast(lines.schema["place"].dataType).alias("place"))
+    (lines.select(*keys, "line", "place").union(heads).repartition(*keys).sortWithinPartitions(*keys, F.asc_nulls_first("place"))
+     .select(*keys, F.col("line").alias("value"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).text(path))

@@ -210,8 +210,8 @@ def test_block_play_rows(spark, folder):
 def test_block_drives_table(spark, folder):
     drives = rows(block_games.block_drive_table(spark, folder), "drive_num", "quarter", "clock", "pos",
                   "points", "n_plays", "n_plays_inherited")
-    # The 0-play drive of block 4 is dropped; block 2 inherits block 1's count.
-    assert drives == [(1, 1, "10:00", -20, 6, 3, True)]
+    # The 0-play drive of block 4 is dropped; block 2 has no earlier drive of its own team to inherit from.
+    assert drives == [(1, 1, "10:00", -20, 6, None, True)]
 
 
 def test_flat_drives(spark, folder):
@@ -222,7 +222,7 @@ def test_flat_drives(spark, folder):
     assert sessions[10] == (10, None, None)
     counters = rows(flat_games.flat_drive_counters(spark, folder), "drive_num", "points", "first_downs",
                     "fourth_attempted", "fourth_converted", "n_plays")
-    assert counters == [(1, 6, 2, True, True, 5), (2, 0, 0, False, False, None)]
+    assert counters == [(1, 6, 2, True, True, 5), (2, 0, 0, False, False, 5)]
     quarters = rows(flat_games.flat_drive_quarters(spark, folder), "drive_num", "quarter")
     assert quarters == [(1, 1), (2, 2)]
     table = rows(flat_games.flat_drive_table(spark, folder), "drive_num", "side", "pos", "clock", "opponent")
@@ -255,3 +255,46 @@ def test_corrected_options(spark, folder):
     lines = fp.drive_lines(fp.sessionize(flat_games.flat_lines(spark, folder)))
     floored = dict((r.drive_num, r.first_downs) for r in fp.drive_rows(lines, floor_first_downs=True).collect())
     assert floored == {1: 2, 2: 0}
+
+
+def test_names_in_narratives(spark):
+    from downfield.operators.block_pages import add_participants
+
+    # Made-up narratives with the names a reader of the saved sheets finds in them.
+    cases = [
+        ("RUN", "DOE, J. RUSH FOR 5 YARDS TO THE RIV30.", "DOE, J.", None),
+        ("PASS", "ROE, K. SACKED FOR LOSS OF 4 YARDS TO THE RIV20.", "ROE, K.", None),
+        ("PASS", "ROE, K. PASS COMPLETE TO POE, L. FOR 7 YARDS TO THE RIV35.", "POE, L.", "ROE, K."),
+        ("PASS", "ROE, K. PASS INCOMPLETE TO POE, L..", "POE, L.", "ROE, K."),
+        ("PENALTY OPP", "PENALTY RIV OFFSIDE 5 YARDS.", None, None),
+        ("OTHER", "ANN, B. KNEEL.", None, None),
+    ]
+    frame = spark.createDataFrame([(i, kind, text) for i, (kind, text, _, _) in enumerate(cases)], "i int, play_type string, D string")
+    got = [(r.player, r.passer) for r in add_participants(frame).orderBy("i").collect()]
+    assert got == [(player, passer) for _, _, player, passer in cases]
+
+
+def test_footerless_drive_inherits_from_its_own_team_only(spark, folder):
+    from downfield.operators import block_pages as bp
+
+    # Made-up blocks: own drive of 7 plays, the rival's of 3, then own drives without a footer and of 0 plays.
+    fields = ("page_id long, block_idx int, row_idx int, header string, footer string, n_cells int, situation string, "
+              "detail string, team_name string, team_code string")
+    blocks = [("US AT 15:00", "7 plays , 10 yards , 01:00"), ("THEM AT 12:00", "3 plays , 1 yards , 01:00"), ("US AT 09:00", None),
+              ("US AT 05:00", "0 plays , 0 yards , 00:01"), ("US AT 04:00", None)]
+    lines = [(1, b, r, header, footer, 2, "1ST AND 10 AT US20" if r else "DRIVE", "RUSH, 1ST DOWN US." if r else None, "Us", "US")
+             for b, (header, footer) in enumerate(blocks) for r in range(3)]
+    drives = bp.block_drives(bp.with_block_state(spark.createDataFrame(lines, fields))).orderBy("block_idx").collect()
+    assert [(d.block_idx, d.n_plays, d.n_plays_inherited, d.first_downs) for d in drives] == [(0, 7, False, 2), (2, 7, True, 1)]
+
+
+def test_season_drives_of_both_layouts(spark, folder):
+    from downfield.plans import pipelines
+
+    table = rows(pipelines.drive_table_by_season(spark, folder), "page_id", "drive_idx", "layout", "season", "game_seq", "side", "pos")
+    assert table == [(10, 2, "block", 2020, 0, "OFFENSE", -20)]  # the flat page is on no schedule
+    assert rows(pipelines.export_drives_csv(spark, folder), "team", "season", "layout", "line") == [
+        ("TÉST & CO", 2020, "block", "9/5/2020,RIVAL U,1,10:00,-20,6,,1,True,True")]
+    report = pipelines.schedule_to_drive_report(spark, folder).collect()
+    assert {(r.team, r.opponent, r.n_drives, r.n_scoring) for r in report} == {
+        ("TÉST & CO", "RIVAL U", 1, 1), ("FLAT U", "RIVAL STATE", 1, 1)}

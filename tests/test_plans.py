@@ -47,6 +47,21 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert set(re.findall(r"(\w+):", schema)) == {"team", "opponent", "file_name", "line_no"}
 
 
+def test_counts_shuffle_no_narrative_and_read_only_their_columns(spark, small_dir):
+    for name in ("penalty_summary", "outcome_counts_by_down"):
+        plan = physical_plan(JOBS[name](spark, small_dir))
+        columns = set(re.findall(r"(\w+)#", re.search(r"FileScan parquet \[([^\]]*)", plan).group(1)))
+        assert not columns & {"player", "passer", "clock"}, name
+        for node in re.findall(r"Aggregate\(keys?=[^\n]*partial_[^\n]*", plan):
+            assert "partial_min_by(detail" not in node and "partial_min_by(CASE WHEN detail" not in node, name
+
+
+def test_pages_are_scanned_once_and_lose_their_html_there(spark, small_dir):
+    plan = physical_plan(JOBS["block_rows"](spark, small_dir))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*html", plan)) == 1
+    assert plan.count("MapInArrow") == 1
+
+
 def test_results_ignore_partition_count(spark, small_dir):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:

@@ -10,6 +10,7 @@ from downfield.plans import pipelines
 from downfield.sources import pages
 from downfield.sources.exports import type_play_rows
 from downfield.sources.tables import read_table
+from downfield.sources.writers import read_games, replace_games, write_season_table
 from downfield.streaming import ingest
 from tests.frames import canonical
 
@@ -114,10 +115,21 @@ def test_appending_pages_replaces_their_games(spark, small_dir, tmp_path):
     assert len(first) == pipelines.extract_graded_plays(spark, small_dir).count()
 
 
+def test_refetched_game_with_new_facts_leaves_one_copy(spark, tmp_path):
+    # Made-up games: a refetch moves game "a" to another date, opponent and season.
+    fields = "url string, play int, game_date string, opponent string, team string, season int"
+    table = str(tmp_path / "games")
+    replace_games(spark, spark.createDataFrame([("a", 1, "x", "o", "us", 2019), ("a", 2, "x", "o", "us", 2019),
+                                                ("b", 1, None, "o", "us", 2020), ("c", 1, None, "o", "us", 2020)], fields), table)
+    replace_games(spark, spark.createDataFrame([("a", 1, "y", "p", "us", 2020)], fields), table)
+    assert sorted((r.url, r.play, r.opponent, r.season) for r in read_games(spark, table).collect()) == [
+        ("a", 1, "p", 2020), ("b", 1, "o", 2020), ("c", 1, "o", 2020)]
+
+
 def test_drive_table_written_by_team_and_season(spark, small_dir, tmp_path):
     table = str(tmp_path / "drives")
     drives = pipelines.extract_block_drives(spark, small_dir)
-    pipelines.write_drives(drives, table)
+    write_season_table(drives, table)
     back = spark.read.parquet(table)
     assert back.count() == drives.count()
     assert glob.glob(os.path.join(table, "team=*", "season=*"))

@@ -15,7 +15,7 @@ def test_plays_csv_round_trip(spark, small_dir, tmp_path):
     pipelines.write_graded_plays_csv(rows, out)
     back = read_plays_csv(spark, out)
     assert back.count() == rows.count()
-    cols = ["season", "side", "opponent", "down", "pos", "play_type", "gain", "grade"]
+    cols = ["season", "side", "opponent", "quarter", "clock", "down", "pos", "play_type", "gain", "player", "passer", "detail", "grade"]
     expect = rows.select(F.col("season").cast("int"), *[F.when(F.col(c) != "n/a", F.col(c)).alias(c)
                                                         for c in cols[1:]])
     expect = expect.select(*[F.col(c).cast(back.schema[c].dataType) for c in cols])
@@ -33,6 +33,29 @@ def test_header_lines_inside_a_file_are_dropped(spark, tmp_path):
     assert (back[0].to_gain_n, back[0].goal_literal, back[0].player, back[0].passer) == (7, True, "Doe, J.", None)
 
 
+def test_quotes_nulls_and_empty_play_numbers_survive(spark, tmp_path):
+    # Made-up plays with everything that a text file has to protect.
+    names = ["play_num", "season", "side", "game_date", "opponent", "quarter", "clock", "series_start", "down", "to_gain", "pos",
+             "play_type", "gain", "player", "passer", "detail", "grade", "team"]
+    plain = ["0", "2020", "OFFENSE", "9/5/2020", "RIVAL", "1", "15:00", "YES", "1", "10", "-7", "RUN", "3", "DOE, J.", "n/a"]
+    details = ['DOE "THE \\ BULL", J. RUSH', "BACK\\SLASH", " SPACED ", 'ENDS IN QUOTE"']
+    frame = spark.createDataFrame([[str(i), *plain[1:], text, "W", "US"] for i, text in enumerate(details)], names)
+    pipelines.write_graded_plays_csv(frame, str(tmp_path / "plays"))
+    back = read_plays_csv(spark, str(tmp_path / "plays") + "/*/*").orderBy("play_num").collect()
+    assert [(r.detail, r.grade, r.player) for r in back] == [(text, "W", "DOE, J.") for text in details]
+    (tmp_path / "gap.csv").write_text(",".join(["", *plain[1:13], "n/a", "n/a", "RUSH", "W"]) + "\n")
+    assert [(r.play_num, r.detail) for r in read_plays_csv(spark, str(tmp_path / "gap.csv")).collect()] == [(None, "RUSH")]
+
+
+def test_drive_files_without_header_or_date(spark, tmp_path):
+    (tmp_path / "drives.csv").write_text("9/5/2020,RIVAL,1,15:00,-20,6,5,2,True,False\n,RIVAL,2,10:00,5,0,3,0,False,False\n")
+    got = read_drives_csv(spark, str(tmp_path / "drives.csv"), "block")
+    assert [(str(r.game_date), r.quarter, r.points) for r in got.orderBy("quarter").collect()] == [("2020-09-05", 1, 6), ("None", 2, 0)]
+    write_drives_csv(got, str(tmp_path / "again"), "block")
+    back = read_drives_csv(spark, str(tmp_path / "again"), "block")
+    assert canonical(back.drop("file_name").collect()) == canonical(got.drop("file_name").collect())
+
+
 def test_drive_csv_round_trip_both_layouts(spark, small_dir, tmp_path):
     drives = typed_drive_exports(spark, small_dir)
     for layout in ("block", "flat"):
@@ -51,6 +74,7 @@ def test_report_sections_written_in_first_seen_order(spark, small_dir, tmp_path)
     report = drive_stats.drive_report_by_opponent(typed_drive_exports(spark, small_dir))
     out = str(tmp_path / "report")
     drive_stats.write_report(report, out)
-    text = spark.read.text(out, wholetext=True).collect()
-    sections = "".join(r.value for r in text).count("OPPONENT: ")
-    assert sections == report.count()
+    for row in spark.read.text(out, wholetext=True).collect():
+        met = [line.removeprefix("OPPONENT: ") for line in row.value.splitlines() if line.startswith("OPPONENT: ")]
+        expected = report.filter(report.team == row.team).orderBy("first_seen").collect()
+        assert met == [r.opponent for r in expected]
