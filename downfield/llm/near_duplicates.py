@@ -8,8 +8,10 @@ agree by chance. Candidates that come near the wanted similarity are compared on
 their full sets, and links that hold are joined into groups.
 
 Documents with equal sets count as one from the start. In each band bucket every
-document meets only the one with the smallest id, so a bucket of any size gives as many
-pairs as members. What that can miss is a link between members that are in
+document meets only two others: the one with the smallest id, and the one most like
+that. In a group of edited copies the latter tends to be their original, which is
+nearer to all of them than they are to each other. So a bucket of any size gives at
+most twice as many pairs as members. What that can miss is a link between members that are in
 different groups afterwards; only buckets that hold several groups are gone through
 again for it, and only for members outside the bucket's largest group.
 """
@@ -28,16 +30,16 @@ from downfield.session import stored
 from downfield.llm.words import column_words, mix, text_slices
 
 BANDS, ROWS = 32, 6  # at similarity 0.8, one pair in 17,000 shares no band
-MINIMA = BANDS * ROWS
+MINIMA = 512  # hash functions; all serve the estimate, the first BANDS * ROWS also the bands
 PLANES = 2  # low bits kept of each minimum
 WORDS = MINIMA // 64
-DOUBT = 5  # standard deviations by which an estimate may miss the wanted similarity
+DOUBT = 4  # standard deviations by which an estimate may miss the wanted similarity
 
 _random = np.random.default_rng(5)
 _flip = _random.integers(0, 1 << 32, (MINIMA, 1), np.uint32)
 _factor = _random.integers(0, 1 << 31, (MINIMA, 1), np.uint32) * np.uint32(2) + np.uint32(1)
 _weights = _random.integers(0, 1 << 63, 8, np.uint64) * np.uint64(2) + np.uint64(1)
-_spread = _random.integers(0, 1 << 63, MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
+_spread = _random.integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -80,7 +82,7 @@ def signatures(docs: DataFrame, size: int, key: str = "doc_id", text: str = "tex
                     sizes.append(len(shingles))
                     names.append(np.array([shingles.sum(), mix(shingles ^ _weights[0]).sum()], np.uint64).tobytes())
                     bits.append(np.packbits(np.stack([least >> p & 1 for p in range(PLANES)]).astype(np.uint8)).view(np.int64))
-                    bands.append(mix((least * _spread).reshape(BANDS, ROWS).sum(1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
+                    bands.append(mix((least[: BANDS * ROWS] * _spread).reshape(BANDS, ROWS).sum(1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
                 lists = lambda x, n: pa.ListArray.from_arrays(
                     pa.array(np.arange(len(x) + 1, dtype=np.int32) * n), pa.array(np.concatenate(x)))
                 yield pa.RecordBatch.from_arrays(
@@ -107,18 +109,23 @@ def full_sets(docs: DataFrame, size: int, key: str = "doc_id", text: str = "text
     return docs.select(key, text).mapInArrow(run, f"id {docs.schema[key].dataType.simpleString()}, shingles array<long>")
 
 
-def maybe_similar(a: Column, b: Column, percent: int) -> Column:
-    """Whether two packed signatures leave it possible that the sets are similar enough.
-
-    A minimum agrees with the chance s that the sets' similarity gives, or else by
-    accident on all of its kept bits; the count of equal minima is corrected for that.
-    """
+def unequal(a: Column, b: Column) -> Column:
+    """How many minima of two packed signatures differ in a kept bit."""
     differ = [F.bit_count(F.get(a, F.lit(w)).bitwiseXOR(F.get(b, F.lit(w))).bitwiseOR(
         F.get(a, F.lit(w + WORDS)).bitwiseXOR(F.get(b, F.lit(w + WORDS))))) for w in range(WORDS)]
+    return sum(differ[1:], differ[0])
+
+
+def possible(differing: Column, percent: int) -> Column:
+    """Whether so many unequal minima leave it possible that the sets are similar enough.
+
+    A minimum agrees with the chance that the sets' similarity gives, or else by
+    accident on all of its kept bits; the count expected is corrected for that.
+    """
     accident = 0.5**PLANES
     wanted = percent / 100 * (1 - accident) + accident
     least = MINIMA * wanted - DOUBT * (MINIMA * wanted * (1 - wanted)) ** 0.5
-    return sum(differ[1:], differ[0]) <= MINIMA - least
+    return differing <= MINIMA - least
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, size: int, key: str, text: str) -> DataFrame:
@@ -142,7 +149,7 @@ def stray_pairs(members: DataFrame, groups: DataFrame, percent: int) -> DataFram
     strays = members.where("group <> main").select("band", *[F.col(c).alias(f"{c}_s") for c in ("id", "group", "bits")])
     return members.join(strays, (members["band"] == strays["band"]) & (F.col("group") != F.col("group_s"))
                         & ((F.col("group") == F.col("main")) | (F.col("id") < F.col("id_s")))
-                        & maybe_similar(F.col("bits"), F.col("bits_s"), percent)).select(
+                        & possible(unequal(F.col("bits"), F.col("bits_s")), percent)).select(
         F.greatest("id", "id_s").alias("a"), F.least("id", "id_s").alias("b")).distinct()
 
 
@@ -157,12 +164,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, key: str
     signed = stored(signatures(docs, size, key, text), "signatures")
     sets = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("id"))
     classes = stored(signed.join(sets, ["set_id", "id"]).select("id", "set_id", "bits", "bands").dropDuplicates(["set_id"]), "classes")
-    members = classes.select("id", "bits", F.explode("bands").alias("band"))
-    pivots = members.groupBy("band").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = stored(members.join(pivots, "band"), "buckets")
-    pairs = members.where("id > pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b"), "bits").dropDuplicates(["a", "b"])
-    pairs = stored(pairs.join(classes.select(F.col("id").alias("b"), F.col("bits").alias("other")), "b").where(
-        maybe_similar(F.col("bits"), F.col("other"), percent)).select("a", "b"), "pairs")
+    bits = classes.select("id", "bits")
+    members = classes.select("id", F.explode("bands").alias("band"))
+    first = members.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = stored(members.join(first, "band").join(bits, "id").join(bits.toDF("first", "other"), "first").select(
+        "band", "id", "bits", "first", unequal(F.col("bits"), F.col("other")).alias("differing")), "buckets")
+    nearest = F.struct("differing", "id")
+    second = members.where("id <> first").groupBy("band").agg(F.min_by("id", nearest).alias("second"), F.min_by("bits", nearest).alias("other"))
+    pairs = members.where(possible(F.col("differing"), percent)).select("id", F.col("first").alias("to")).union(
+        members.join(second, "band").where(possible(unequal(F.col("bits"), F.col("other")), percent)).select("id", "second"))
+    pairs = stored(pairs.where("id <> to").select(F.greatest("id", "to").alias("a"), F.least("id", "to").alias("b")).distinct(), "pairs")
     links = stored(confirmed(pairs, docs, percent, size, key, text), "links")
     groups = stored(components(links), "groups")
     more = stored(stray_pairs(members, groups, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
