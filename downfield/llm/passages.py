@@ -28,7 +28,8 @@ from downfield.session import stored
 from downfield.llm.words import STEP, Words, column_bytes, column_words, find_words, mix, text_slices
 
 PHRASE = 5
-GROUP_WINDOWS = 1_500_000  # windows dealt to one group; about 100 MB while it is worked on
+GROUP_WINDOWS = 3_000_000  # most windows dealt to one group; about 200 MB while it is worked on
+PARCEL = 1 << 26  # bytes of text that a task gathers before it sends each group its part
 
 
 def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -78,10 +79,18 @@ def count_anchors(docs: DataFrame, window: int, text: str) -> DataFrame:
 def stretches(docs: DataFrame, window: int, groups: int, common: np.ndarray, key: str, text: str) -> DataFrame:
     """Texts cut into stretches of windows with one anchor, packed by group: group, size, data.
 
-    data holds, compressed, the number of stretches, then for all of them the key, first word and byte length, then their texts.
+    data holds, compressed, parts of: size of the part, number of stretches, then for all of them the key, first word and
+    byte length, then their texts.
     """
 
+    def send(parts: dict[int, list[bytes]]) -> pa.RecordBatch:
+        data = [b"".join(x) for x in parts.values()]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(parts), pa.int32()), pa.array([len(x) for x in data], pa.int64()),
+             pa.array([pa.compress(x, "zstd", asbytes=True) for x in data], pa.binary())], ["group", "size", "data"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = {}, 0
         for batch in batches:
             for part in text_slices(batch, text, 1 << 22):
                 words = column_words(part.column(text))
@@ -104,9 +113,14 @@ def stretches(docs: DataFrame, window: int, groups: int, common: np.ndarray, key
                 data = [b"".join([np.int64(b - a).tobytes(), keys[a:b].tobytes(), place[a:b].tobytes(),
                                   (end[a:b] - begin[a:b]).astype(np.int32).tobytes(),
                                   *[raw[x:y] for x, y in zip(begin[a:b].tolist(), end[a:b].tolist())]]) for a, b in zip(cuts, cuts[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(group[cuts[:-1]].astype(np.int32)), pa.array([len(x) for x in data], pa.int64()),
-                     pa.array([pa.compress(x, "zstd", asbytes=True) for x in data], pa.binary())], ["group", "size", "data"])
+                for number, x in zip(group[cuts[:-1]].tolist(), data):
+                    parts.setdefault(number, []).extend((np.int64(len(x)).tobytes(), x))
+                    held += len(x)
+                if held > PARCEL:
+                    yield send(parts)
+                    parts, held = {}, 0
+        if parts:
+            yield send(parts)
 
     return docs.select(key, text).mapInArrow(run, "group int, size long, data binary")
 
@@ -115,17 +129,21 @@ def deep_repeats(group: pa.Table, window: int) -> pa.Table:
     """Word ranges (id, first, last) of the windows of a group that share a node at least window deep."""
     keys, places, leaves = [], [], []
     for size, data in zip(group["size"].to_pylist(), group["data"]):
-        raw = pa.decompress(data.as_buffer(), size, "zstd")
-        count = int(np.frombuffer(raw, np.int64, 1)[0])
-        key = np.frombuffer(raw, np.int64, count, 8)
-        place, length = np.frombuffer(raw, np.int32, 2 * count, 8 + 8 * count).reshape(2, count)
-        words = find_words(np.frombuffer(raw, np.uint8, offset=8 + 16 * count), np.concatenate([[0], np.cumsum(length, dtype=np.int64)]))
-        windows = np.diff(words.first) - window + 1
-        stretch = np.repeat(np.arange(count), windows)
-        turn = np.arange(len(stretch)) - np.repeat(np.cumsum(windows) - windows, windows)
-        keys.append(key[stretch])
-        places.append(place[stretch] + turn)
-        leaves.append(run_hashes(words.hashes, window)[words.first[stretch] + turn])
+        raw, at = pa.decompress(data.as_buffer(), size, "zstd"), 0
+        while at < size:
+            end, count = (int(x) for x in np.frombuffer(raw, np.int64, 2, at))
+            end, at = at + 8 + end, at + 16
+            key = np.frombuffer(raw, np.int64, count, at)
+            place, length = np.frombuffer(raw, np.int32, 2 * count, at + 8 * count).reshape(2, count)
+            texts = np.frombuffer(raw, np.uint8, end - at - 16 * count, at + 16 * count)
+            words = find_words(texts, np.concatenate([[0], np.cumsum(length, dtype=np.int64)]))
+            windows = np.diff(words.first) - window + 1
+            stretch = np.repeat(np.arange(count), windows)
+            turn = np.arange(len(stretch)) - np.repeat(np.cumsum(windows) - windows, windows)
+            keys.append(key[stretch])
+            places.append(place[stretch] + turn)
+            leaves.append(run_hashes(words.hashes, window)[words.first[stretch] + turn])
+            at = end
     keys, places, leaves = map(np.concatenate, (keys, places, leaves))
     order = np.argsort(leaves)
     equal = leaves[order][1:] == leaves[order][:-1]
