@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from downfield.llm.words import column_bytes, column_words, hash_runs, text_slices
 
@@ -236,7 +236,7 @@ def encode_texts(docs: DataFrame, spec: str, text: str = "text") -> DataFrame:
                     [*part.columns, pa.ListArray.from_arrays(pa.array(first), pa.array(ids)), work.decode(ids, first)],
                     [*part.schema.names, "ids", "decoded"])
 
-    schema = StructType([*docs.schema]).add("ids", "array<int>").add("decoded", "string")
+    schema = StructType([*docs.schema]).add("ids", ArrayType(IntegerType())).add("decoded", "string")
     return docs.mapInArrow(run, schema)
 
 

@@ -125,6 +125,12 @@ def test_coding_equals_the_tokenizers_library(texts, name):
         assert work.decode(ids.view(np.int32), first).to_pylist() == [known.decode(x, skip_special_tokens=False) for x in want]
 
 
+def test_coded_column_round_trip(docs, texts):
+    coded = {r.doc_id: r for r in byte_pairs.encode_texts(docs, byte_pairs.read_spec("byte_bpe_50k.json")).collect()}
+    assert {i: r.decoded for i, r in coded.items()} == {i: t or "" for i, t in enumerate(texts)}
+    assert coded[0].ids == coded[1].ids == []
+
+
 def test_packing_places_every_token_once(docs, texts):
     spec, room = byte_pairs.read_spec("byte_bpe_50k.json"), 256
     placed = packing.pack_texts(docs, spec, room).collect()
