@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from downfield.llm.components import components
+from downfield.llm.marks import possibly_listed
 from downfield.session import stored
 from downfield.llm.words import column_words, mix, text_slices
 
@@ -33,6 +34,7 @@ BANDS, ROWS = 32, 6  # at similarity 0.8, one pair in 17,000 shares no band
 MINIMA = 512  # hash functions; all serve the estimate, the first BANDS * ROWS also the bands
 PLANES = 2  # low bits kept of each minimum
 WORDS = MINIMA // 64
+PARITIES = 2048  # bits of a parity sketch
 DOUBT = 4  # standard deviations by which an estimate may miss the wanted similarity
 
 _random = np.random.default_rng(5)
@@ -95,18 +97,21 @@ def signatures(docs: DataFrame, size: int, key: str = "doc_id", text: str = "tex
 
 
 def full_sets(docs: DataFrame, size: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: id and its whole shingle set."""
+    """Per row: id, its whole shingle set, and the set's parity sketch: whether an odd number of shingles falls on each bit."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, text):
                 sets = list(shingle_sets(part.column(text), size))
                 first = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+                odd = np.stack([np.bincount((x % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1 for x in sets])
+                parity = np.packbits(odd.astype(np.uint8), axis=1).view(np.int64).ravel()
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(key), pa.ListArray.from_arrays(pa.array(first), pa.array(np.concatenate(sets).view(np.int64)))],
-                    ["id", "shingles"])
+                    [part.column(key), pa.ListArray.from_arrays(pa.array(first), pa.array(np.concatenate(sets).view(np.int64))),
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * (PARITIES // 64)), pa.array(parity))],
+                    ["id", "shingles", "parity"])
 
-    return docs.select(key, text).mapInArrow(run, f"id {docs.schema[key].dataType.simpleString()}, shingles array<long>")
+    return docs.select(key, text).mapInArrow(run, f"id {docs.schema[key].dataType.simpleString()}, shingles array<long>, parity array<long>")
 
 
 def unequal(a: Column, b: Column) -> Column:
@@ -128,10 +133,15 @@ def possible(differing: Column, percent: int) -> Column:
     return differing <= MINIMA - least
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, size: int, key: str, text: str) -> DataFrame:
-    """Those pairs (a, b) whose full sets are similar enough. Only texts of documents in pairs are read again."""
-    named = pairs.select(F.col("a").alias(key)).union(pairs.select("b")).distinct()
-    sets = stored(full_sets(docs.join(named, key, "left_semi"), size, key, text), "shingle-sets")
+def sets_of(named: DataFrame, docs: DataFrame, size: int, key: str, text: str) -> DataFrame:
+    """The shingle sets of the documents whose id is in named, stored. Only their texts are moved."""
+    named = named.withColumnRenamed("id", key)
+    few = possibly_listed(docs.select(key, text), named, key).where("_listed").drop("_listed")
+    return stored(full_sets(few.join(named, key, "left_semi"), size, key, text), "shingle-sets")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) whose full sets are similar enough."""
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
     common = F.size(F.array_intersect("x", "y"))
@@ -139,16 +149,28 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, size: int, key: s
         F.col("c") * 100 >= (F.col("n") - F.col("c")) * percent).select("a", "b")
 
 
-def stray_pairs(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Candidates within a bucket that are still in different groups, one of them outside the bucket's largest group."""
+def strays(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several groups, with their group and the bucket's largest one."""
     members = members.join(groups.withColumnRenamed("component", "group"), "id", "left").withColumn(
         "group", F.coalesce("group", "id"))
     sizes = members.groupBy("band", "group").count()
     split = sizes.groupBy("band").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("n")).where("n > 1")
-    members = members.join(split.select("band", "main"), "band")
-    strays = members.where("group <> main").select("band", *[F.col(c).alias(f"{c}_s") for c in ("id", "group", "bits")])
-    return members.join(strays, (members["band"] == strays["band"]) & (F.col("group") != F.col("group_s"))
+    return members.join(split.select("band", "main"), "band").select("band", "id", "bits", "group", "main")
+
+
+def stray_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Candidates within a bucket that are still in different groups, one of them outside the bucket's largest group.
+
+    Two parity sketches differ in no more bits than their sets do in shingles. Edited copies that
+    are a little too far apart are thus told from links, before any pair of them is written.
+    """
+    members = members.join(sets.select("id", F.size("shingles").alias("size"), "parity"), "id")
+    others = members.where(F.col("group") != F.col("main")).select("band", *[
+        F.col(c).alias(f"{c}_s") for c in ("id", "group", "bits", "size", "parity")])
+    apart = [F.bit_count(F.get("parity", F.lit(w)).bitwiseXOR(F.get("parity_s", F.lit(w)))) for w in range(PARITIES // 64)]
+    return members.join(others, (members["band"] == others["band"]) & (F.col("group") != F.col("group_s"))
                         & ((F.col("group") == F.col("main")) | (F.col("id") < F.col("id_s")))
+                        & (sum(apart[1:], apart[0]) * (100 + percent) <= (F.col("size") + F.col("size_s")) * (100 - percent))
                         & possible(unequal(F.col("bits"), F.col("bits_s")), percent)).select(
         F.greatest("id", "id_s").alias("a"), F.least("id", "id_s").alias("b")).distinct()
 
@@ -174,11 +196,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, key: str
     pairs = members.where(possible(F.col("differing"), percent)).select("id", F.col("first").alias("to")).union(
         members.join(second, "band").where(possible(unequal(F.col("bits"), F.col("other")), percent)).select("id", "second"))
     pairs = stored(pairs.where("id <> to").select(F.greatest("id", "to").alias("a"), F.least("id", "to").alias("b")).distinct(), "pairs")
-    links = stored(confirmed(pairs, docs, percent, size, key, text), "links")
+    named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    links = stored(confirmed(pairs, sets_of(named, docs, size, key, text), percent), "links")
     groups = stored(components(links), "groups")
-    more = stored(stray_pairs(members, groups, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    apart = stored(strays(members, groups), "strays")
+    full = sets_of(apart.select("id").distinct(), docs, size, key, text)
+    more = stored(stray_pairs(apart, full, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
     if not more.isEmpty():
-        links = links.union(confirmed(more, docs, percent, size, key, text))
+        links = links.union(confirmed(more, full, percent))
         groups = stored(components(links), "groups")
     named = sets.join(groups, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
