@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from downfield.llm import near_duplicates, packing, passages, pseudonyms, quality_rules
 from downfield.llm.byte_pairs import read_spec
+from downfield.llm.marks import possibly_listed
 from downfield.session import stored
 
 
@@ -33,7 +34,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     groups = near_duplicates.near_duplicates(docs, percent=80, size=5)
-    return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = stored(groups.where(~F.col("kept")).select("doc_id"), "copies")
+    marked = possibly_listed(docs, copies, "doc_id")
+    return marked.where("NOT _listed").select(docs.columns).union(
+        marked.where("_listed").join(copies, "doc_id", "left_anti").select(docs.columns))
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -20,4 +20,4 @@ def possibly_listed(table: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     marks = listed.select(slot.alias("_slot")).groupBy(F.expr("_slot div 64").alias("_word")).agg(
         F.expr("bit_or(shiftleft(1L, int(_slot % 64)))").alias("_marks"))
     joined = table.withColumn("_slot", slot).withColumn("_word", F.expr("_slot div 64")).join(F.broadcast(marks), "_word", "left")
-    return joined.withColumn("_listed", F.expr("coalesce(getbit(_marks, int(_slot % 64)) = 1, false)")).select(*table.columns, "_listed")
+    return joined.withColumn("_listed", F.expr("coalesce(getbit(_marks, int(_slot % 64)) = 1, false)")).drop("_slot", "_word", "_marks")

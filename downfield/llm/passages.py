@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from downfield.llm.marks import possibly_listed
 from downfield.session import stored
 from downfield.llm.words import STEP, Words, column_bytes, column_words, find_words, mix, text_slices
 
@@ -179,8 +180,12 @@ def common_repeats(docs: DataFrame, window: int, common: np.ndarray, key: str, t
 def without_ranges(docs: DataFrame, ranges: DataFrame, key: str, text: str) -> DataFrame:
     """Add n_words, n_removed and kept_text: the words outside the ranges, joined by single spaces."""
     docs = docs.drop("n_words", "n_removed", "kept_text")
-    listed = ranges.groupBy(F.col("id").alias(key)).agg(F.collect_list("first").alias("_first"), F.collect_list("last").alias("_last"))
-    joined = docs.join(listed, key, "left")
+    ranges = ranges.withColumnRenamed("id", key)
+    listed = ranges.groupBy(key).agg(F.collect_list("first").alias("_first"), F.collect_list("last").alias("_last"))
+    marked = possibly_listed(docs, ranges, key)
+    none = F.lit(None).cast("array<int>")
+    joined = marked.where("_listed").drop("_listed").join(listed, key, "left").unionByName(
+        marked.where("NOT _listed").drop("_listed").withColumns({"_first": none, "_last": none}))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,7 +225,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, key: str = "doc_id", text:
     Adds n_words, n_removed and kept_text (kept words joined by single spaces; empty for
     null texts). Windows are judged on the texts as given, in one text or several. key is a
     whole number that names a row; repeated rows are repeats of each other. group_windows
-    bounds what one task holds. docs is read three times.
+    bounds what one task holds. docs is read four times.
     """
     counts = stored(count_anchors(docs, window, text), "anchors")
     total = counts.agg(F.sum("n")).first()[0] or 0
@@ -230,7 +235,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, key: str = "doc_id", text:
     ranges = dealt.groupBy("group").applyInArrow(lambda group: deep_repeats(group, window), "id long, first int, last int")
     if len(common):
         ranges = ranges.union(common_repeats(docs, window, common, key, text))
-    return without_ranges(docs, ranges, key, text)
+    return without_ranges(docs, stored(ranges, "ranges"), key, text)
 
 
 def strip_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from downfield.llm import (byte_pairs, languages, near_duplicates, neighbours, packing, passages, pseudonyms, quality_rules,
+from downfield.llm import (byte_pairs, languages, marks, near_duplicates, neighbours, packing, passages, pseudonyms, quality_rules,
                            site_quality, web_archives)
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -209,3 +209,11 @@ def test_site_quality_on_held_out_rows(spark):
     result = {r.doc_id: r for r in scored.collect()}
     assert len(result) == 301 and sum(result[i].kept == good for i, *_, good in rows[150:]) >= 145
     assert result[0].host_rate < result[1].host_rate
+
+
+def test_marks_never_miss_a_listed_key(spark):
+    table = spark.range(2000).selectExpr("cast(id AS int) AS id", "'x' AS `a.b`")
+    marked = marks.possibly_listed(table, spark.range(0, 2000, 7), "id")
+    assert marked.columns == ["id", "a.b", "_listed"] and marked.where("id % 7 = 0 AND NOT _listed").isEmpty()
+    assert marked.where("id % 7 > 0 AND _listed").count() < 20
+    assert marks.possibly_listed(table, spark.range(0), "id").where("_listed").isEmpty()
