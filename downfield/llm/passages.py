@@ -30,7 +30,7 @@ from downfield.llm.words import STEP, Words, column_bytes, column_words, find_wo
 
 PHRASE = 5
 GROUP_WINDOWS = 3_000_000  # most windows dealt to one group; about 200 MB while it is worked on
-PARCEL = 1 << 26  # bytes of text that a task gathers before it sends each group its part
+PARCEL = 1 << 24  # bytes of text that a task gathers before it sends each group its part
 
 
 def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -85,15 +85,18 @@ def stretches(docs: DataFrame, window: int, groups: int, common: np.ndarray, key
     """
 
     def send(parts: dict[int, list[bytes]]) -> pa.RecordBatch:
-        data = [b"".join(x) for x in parts.values()]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(list(parts), pa.int32()), pa.array([len(x) for x in data], pa.int64()),
-             pa.array([pa.compress(x, "zstd", asbytes=True) for x in data], pa.binary())], ["group", "size", "data"])
+        numbers, sizes, data = list(parts), [], []
+        for number in numbers:  # one at a time, so that no second copy of the parcel is held
+            whole = b"".join(parts.pop(number))
+            sizes.append(len(whole))
+            data.append(pa.compress(whole, "zstd", asbytes=True))
+        return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(sizes, pa.int64()), pa.array(data, pa.binary())],
+                                          ["group", "size", "data"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = {}, 0
         for batch in batches:
-            for part in text_slices(batch, text, 1 << 22):
+            for part in text_slices(batch, text, 1 << 20):
                 words = column_words(part.column(text))
                 starts, anchors = anchored(words, window)
                 rare = ~np.isin(anchors, common) if len(common) else slice(None)
@@ -126,25 +129,36 @@ def stretches(docs: DataFrame, window: int, groups: int, common: np.ndarray, key
     return docs.select(key, text).mapInArrow(run, "group int, size long, data binary")
 
 
-def deep_repeats(group: pa.Table, window: int) -> pa.Table:
-    """Word ranges (id, first, last) of the windows of a group that share a node at least window deep."""
-    keys, places, leaves = [], [], []
+def unpacked(group: pa.Table, limit: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys, first words, byte lengths and texts of a group's stretches, in runs of about limit bytes."""
+    run, held = [], 0
     for size, data in zip(group["size"].to_pylist(), group["data"]):
         raw, at = pa.decompress(data.as_buffer(), size, "zstd"), 0
         while at < size:
             end, count = (int(x) for x in np.frombuffer(raw, np.int64, 2, at))
             end, at = at + 8 + end, at + 16
-            key = np.frombuffer(raw, np.int64, count, at)
             place, length = np.frombuffer(raw, np.int32, 2 * count, at + 8 * count).reshape(2, count)
-            texts = np.frombuffer(raw, np.uint8, end - at - 16 * count, at + 16 * count)
-            words = find_words(texts, np.concatenate([[0], np.cumsum(length, dtype=np.int64)]))
-            windows = np.diff(words.first) - window + 1
-            stretch = np.repeat(np.arange(count), windows)
-            turn = np.arange(len(stretch)) - np.repeat(np.cumsum(windows) - windows, windows)
-            keys.append(key[stretch])
-            places.append(place[stretch] + turn)
-            leaves.append(run_hashes(words.hashes, window)[words.first[stretch] + turn])
-            at = end
+            run.append((np.frombuffer(raw, np.int64, count, at), place, length,
+                        np.frombuffer(raw, np.uint8, end - at - 16 * count, at + 16 * count)))
+            held, at = held + end - at, end
+            if held > limit:
+                yield tuple(map(np.concatenate, zip(*run)))
+                run, held = [], 0
+    if run:
+        yield tuple(map(np.concatenate, zip(*run)))
+
+
+def deep_repeats(group: pa.Table, window: int) -> pa.Table:
+    """Word ranges (id, first, last) of the windows of a group that share a node at least window deep."""
+    keys, places, leaves = [], [], []
+    for key, place, length, texts in unpacked(group):
+        words = find_words(texts, np.concatenate([[0], np.cumsum(length, dtype=np.int64)]))
+        windows = np.diff(words.first) - window + 1
+        stretch = np.repeat(np.arange(len(key)), windows)
+        turn = np.arange(len(stretch)) - np.repeat(np.cumsum(windows) - windows, windows)
+        keys.append(key[stretch])
+        places.append(place[stretch] + turn)
+        leaves.append(run_hashes(words.hashes, window)[words.first[stretch] + turn])
     keys, places, leaves = map(np.concatenate, (keys, places, leaves))
     order = np.argsort(leaves)
     equal = leaves[order][1:] == leaves[order][:-1]
