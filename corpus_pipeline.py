@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before kept and returns them in the same
-columns, changed or fewer; the last returns the place of every token piece. Stage
-results are written under the shared checkpoint folder and read again, so a lost
-executor never sets a later stage back to the start.
+columns, changed or fewer; the last returns the ids of every token piece and their place
+in a sequence. Stage results are written under the shared checkpoint folder and read
+again, so a lost executor never sets a later stage back to the start.
 """
 
 from __future__ import annotations

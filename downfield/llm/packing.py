@@ -140,16 +140,17 @@ def cut_documents(docs: DataFrame, spec: str, room: int, text: str = "text", key
         run, f"`{key}` {docs.schema[key].dataType.simpleString()}, piece int, start long, length long, ids binary")
 
 
-def pack(pieces: DataFrame, room: int, per_group: int = 20_000) -> DataFrame:
+def pack(pieces: DataFrame, room: int, per_group: int = 4_000_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every row of pieces, which has a ``length`` of 1 to room.
 
-    Pieces of one length are numbered in groups of about per_group rows, so a very
-    common length doesn't meet in one task. pieces is read three times: pass a stored table.
+    Pieces of one length are numbered in groups, so a very common length doesn't meet in one
+    task; per_group is about how much length a group holds. Only lengths and numbers go through
+    Python, whatever else a row carries. pieces is read three times: pass a stored table.
     """
     spark = pieces.sparkSession
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most room rows
     where = spark.sparkContext.broadcast(places(fewest_sequences(counts, room), room))
-    groups = 1 + sum(counts.values()) // per_group
+    groups = 1 + sum(size * n for size, n in counts.items()) // per_group
     columns = pieces.columns
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*columns), F.lit(groups)))
     before = dealt.groupBy("length", "_group").count().select(
@@ -157,27 +158,28 @@ def pack(pieces: DataFrame, room: int, per_group: int = 20_000) -> DataFrame:
     numbered = dealt.withColumn("_at", F.row_number().over(Window.partitionBy("length", "_group").orderBy(*columns))).join(
         before, ["length", "_group"]).select(*columns, (F.col("_before") + F.col("_at") - 1).alias("_number"))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(length: pa.Array, number: pa.Array) -> pa.Array:
         plan = where.value
-        for batch in batches:
-            size, number = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("length", "_number"))
-            scale = int(max(plan["first"].max(initial=0), number.max(initial=0))) + 1
-            row = np.searchsorted(plan["size"] * scale + plan["first"], size * scale + number, "right") - 1
-            turn, slot = np.divmod(number - plan["first"][row], plan["copies"][row])
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(plan["sequence"][row] + turn), pa.array(plan["offset"][row] + slot * size)],
-                [*batch.schema.names[:-1], "sequence_id", "offset"])
+        size, number = (x.to_numpy(zero_copy_only=False) for x in (length, number))
+        scale = int(max(plan["first"].max(initial=0), number.max(initial=0))) + 1
+        row = np.searchsorted(plan["size"] * scale + plan["first"], size * scale + number, "right") - 1
+        turn, slot = np.divmod(number - plan["first"][row], plan["copies"][row])
+        return pa.StructArray.from_arrays(
+            [pa.array(plan["sequence"][row] + turn), pa.array(plan["offset"][row] + slot * size)], ["sequence_id", "offset"])
 
-    schema = numbered.drop("_number").schema.add("sequence_id", "long").add("offset", "long")
-    return numbered.mapInArrow(place, schema)
+    return numbered.withColumn("_place", place("length", "_number")).select(*columns, "_place.sequence_id", "_place.offset")
 
 
 def pack_texts(docs: DataFrame, spec: str, room: int = 2048) -> DataFrame:
-    """Where each token piece of docs goes, with a CRC-32 of its ids."""
-    pieces = cut_documents(docs, spec, room).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(stored(pieces, "pieces"), room)
+    """The token pieces of docs with their ids, and where each goes.
+
+    The ids of a sequence's pieces, joined in the order of their offsets, are the sequence.
+    """
+    return pack(stored(cut_documents(docs, spec, room), "pieces"), room)
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack every row of ``documents`` into sequences of at most 2048 byte-level tokens."""
-    return pack_texts(spark.read.parquet(f"{folder}/documents.parquet"), read_spec("byte_bpe_50k.json"))
+    """Pack every row of ``documents`` into sequences of at most 2048 byte-level tokens; a CRC-32 stands for a piece's ids."""
+    packed = pack_texts(spark.read.parquet(f"{folder}/documents.parquet"), read_spec("byte_bpe_50k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -140,7 +140,7 @@ def test_packing_places_every_token_once(docs, texts):
         pieces = sorted((r for r in placed if r.doc_id == i), key=lambda r: r.piece)
         assert [r.start for r in pieces] == [0, *np.cumsum([r.length for r in pieces])[:-1]]
         assert sum(r.length for r in pieces) == len(ids) and all(r.length == room for r in pieces[1:])
-        assert all(r.ids_crc32 == zlib.crc32(ids[r.start:r.start + r.length].tobytes()) for r in pieces)
+        assert all(r.ids == ids[r.start:r.start + r.length].tobytes() for r in pieces)
     ends = collections.defaultdict(int)
     for r in sorted(placed, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == ends[r.sequence_id]
@@ -149,6 +149,14 @@ def test_packing_places_every_token_once(docs, texts):
     assert packing.pack_texts(empty(docs), spec).count() == 0
 
 
+def test_packed_documents_show_checksums_of_their_ids(docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    shown = packing.pack_documents(docs.sparkSession, str(tmp_path))
+    assert shown.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    ids = {(r.doc_id, r.piece): r.ids for r in packing.pack_texts(docs, byte_pairs.read_spec("byte_bpe_50k.json")).collect()}
+    assert {(r.doc_id, r.piece): r.ids_crc32 for r in shown.collect()} == {k: zlib.crc32(x) for k, x in ids.items()}
+
+
 def test_bin_completion_beats_best_fit():
     counts = collections.Counter([6, 5, 5, 4, 4, 3, 3])  # best fit needs four bins of ten
     used = lambda plan: sum(times for _, times in plan)
