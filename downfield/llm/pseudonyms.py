@@ -15,18 +15,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from downfield.llm.quality_rules import bind
+
 ROUNDS = 8
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
-#: What each kind looks like. None holds a capturing group, and no two can match the same whole text.
+#: What each kind looks like. None holds a capturing group. "digits" is a run of numbers that may hold cards, and
+#: beside them phone numbers and dates; it ends before a short number that begins an address, a slashed date or the like.
 FORMATS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "access_key": r"(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}|[0-9a-f]{40})(?![A-Za-z0-9])",
     "ip": rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\w)",
     "date": r"(?<![\w/-])(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4})(?![\w/-])",
     "phone": r"(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    "digits": r"(?<![\w-])(?=\d(?:[ -]*\d){12})\d[\d -]*\d(?![\w-])(?!(?<= \d{1,3})[./]\d)",
 }
+CARD = r"^[ -]*\d(?:[ -]?\d){12,18}$"
+ISSUED = r"^(?:4\d{12}(?:\d{3})?|(?:5[1-5]|2[2-7]|35)\d{14}|3[47]\d{13}|3[0689]\d{12}|6\d{15,18})$"  # how issuers number cards
 ANY = "|".join(FORMATS.values())
 HINT = "[0-9@]|AKIA|[a-f]{40}"  # every match of ANY has one; most texts don't, and this is quick to see
 FIRST_DAY, DAYS = "1900-01-01", 73_049  # to 2099-12-31
@@ -92,6 +97,49 @@ def card(found: Column, key: str) -> Column:
     return F.when(check_sum(digits) == 0, refill(found, F.concat(moved, last.cast("string")))).otherwise(found)
 
 
+def card_places(numbers: Column) -> Column:
+    """Where cards stand in a list of numbers: structs of first number (from 1) and how many, in order.
+
+    A card is a stretch of whole numbers that passes the check. Of stretches that overlap, one
+    numbered as issuers do wins, then the first, then the longest. Other valid stretches count only if
+    they are the whole list or have no number under three digits, or most tables would hold some.
+    """
+    def stretch(at: Column, n: Column) -> Column:
+        taken = F.slice(numbers, at, n)
+        return bind(F.array_join(taken, ""), lambda shape: bind(F.regexp_replace(shape, r"\D", ""), lambda digits: F.when(
+            shape.rlike(CARD) & (digits.rlike(ISSUED) | (n == F.size(numbers)) | ~F.exists(taken, lambda x: x.rlike(r"^\D*\d{1,2}$"))),
+            F.when(check_sum(digits) == 0, F.struct((~digits.rlike(ISSUED)).alias("odd"), at.alias("at"), (-n).alias("less"))))))
+
+    valid = F.filter(F.flatten(F.transform(F.sequence(F.lit(1), F.size(numbers)), lambda at: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(19), F.size(numbers) - at + 1)), lambda n: stretch(at, n)))), lambda x: x.isNotNull())
+    none = F.array().cast("array<struct<at:int,n:int>>")
+    return F.array_sort(F.aggregate(F.array_sort(valid), none, lambda chosen, x: F.when(
+        F.exists(chosen, lambda c: (c["at"] < x["at"] - x["less"]) & (x["at"] < c["at"] + c["n"])), chosen).otherwise(
+        F.concat(chosen, F.array(F.struct(x["at"].alias("at"), (-x["less"]).alias("n")))))))
+
+
+def parts(text: Column, pattern: str) -> Column:
+    """Text cut into structs of text and whether it matches the pattern."""
+    return F.flatten(F.zip_with(F.split(text, pattern), F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1)), lambda gap, hit: F.array(
+        F.struct(gap.alias("text"), F.lit(False).alias("hit")), F.struct(F.coalesce(hit, F.lit("")).alias("text"), hit.isNotNull().alias("hit")))))
+
+
+def digit_parts(run: Column) -> Column:
+    """A run of numbers cut like parts: its cards, and the phone numbers and dates between them."""
+    between = f"{FORMATS['date']}|{FORMATS['phone']}"
+
+    def cut(numbers: Column, places: Column) -> Column:
+        joined = lambda at, n: F.array_join(F.slice(numbers, at, n), "")
+        after = lambda place: F.coalesce(place["at"] + place["n"], F.lit(1))  # the first number after a card
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(places)), lambda k: bind(
+            F.struct(after(F.get(places, k - 1)).alias("at"), F.get(places, k).alias("card")), lambda x: F.concat(
+                parts(joined(x["at"], F.coalesce(x["card"]["at"], F.size(numbers) + 1) - x["at"]), between),
+                F.when(x["card"].isNotNull(), F.array(F.struct(joined(x["card"]["at"], x["card"]["n"]).alias("text"), F.lit(True).alias("hit"))))
+                .otherwise(F.array().cast("array<struct<text:string,hit:boolean>>"))))))
+
+    return bind(F.split(run, r"(?<=\d)(?=[ -])"), lambda numbers: bind(card_places(numbers), lambda places: cut(numbers, places)))
+
+
 def phone(found: Column, key: str) -> Column:
     """Permute the ten national digits; a country code stays."""
     digits = F.regexp_replace(found, r"\D", "")
@@ -132,7 +180,7 @@ def letters(found: Column, key: str, kind: str) -> Column:
 
 
 def pseudonym(found: Column, key: str) -> Column:
-    """The pseudonym of one match of ANY. Of an e-mail address, the domain's last part stays."""
+    """The pseudonym of one value. Of an e-mail address, the domain's last part stays."""
     is_a = lambda kind: found.rlike(f"^(?:{FORMATS[kind]})$")
     name, ending = F.regexp_extract(found, r"^(.*)(\.[^.]*)$", 1), F.regexp_extract(found, r"^(.*)(\.[^.]*)$", 2)
     hexadecimal = F.substring(F.sha2(F.concat(F.lit(key), found), 256), 1, 40)
@@ -151,17 +199,14 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", count: str | Non
     dates are no personal data and stay.
     """
     body = F.col(text)
-    found = F.when(body.rlike(HINT), F.regexp_extract_all(body, F.lit(f"({ANY})"), F.lit(1))).otherwise(
-        F.array().cast("array<string>"))
-    work = docs.withColumn("_found", found)
-    swapped = F.transform("_found", lambda x: pseudonym(x, key))
-    work = work.withColumn("_new", F.when(F.size("_found") > 0, swapped))
-    rebuilt = F.array_join(F.zip_with(F.split(body, ANY), F.col("_new"),
-                                      lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
+    single = rf"[^\d -]|^(?:{FORMATS['access_key']}|{FORMATS['date']}|{FORMATS['phone']})$"
+    work = docs.withColumn("_parts", F.when(body.rlike(HINT) & body.rlike(ANY), F.flatten(F.transform(parts(body, ANY), lambda x: F.when(
+        x["hit"] & ~x["text"].rlike(single), digit_parts(x["text"])).otherwise(F.array(x))))))
+    work = work.withColumn("_new", F.transform("_parts", lambda x: F.when(x["hit"], pseudonym(x["text"], key)).otherwise(x["text"])))
     if count:
-        work = work.withColumn(count, F.when(F.size("_found") > 0, F.size(F.filter(
-            F.arrays_zip(F.col("_found").alias("a"), F.col("_new").alias("b")), lambda x: x["a"] != x["b"]))).otherwise(0))
-    return work.withColumn(text, F.when(F.size("_found") > 0, rebuilt).otherwise(body)).drop("_found", "_new")
+        work = work.withColumn(count, F.when(F.col("_parts").isNotNull(), F.size(F.filter(
+            F.arrays_zip(F.col("_parts.text").alias("a"), F.col("_new").alias("b")), lambda x: x["a"] != x["b"]))).otherwise(0))
+    return work.withColumn(text, F.coalesce(F.array_join("_new", ""), body)).drop("_parts", "_new")
 
 
 def secret_key(spark: SparkSession) -> str:

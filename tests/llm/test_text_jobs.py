@@ -105,6 +105,23 @@ def test_pseudonyms_keep_format_links_and_other_text(spark):
     assert re.fullmatch(r"\d{4}-\d\d-\d\d 2/30/1981", new[4]) and new[5:] == rows[5:]
 
 
+def test_cards_beside_other_numbers(spark):
+    # Made-up personal data around well-known test card numbers.
+    card, spaced = "4111111111111111", "4111 1111 1111 1111"
+    rows = [card, f"{card} 12/27", f"{spaced} 123", f"12 {card}", f"1234 {spaced} 123 2027", f"{spaced} 5500 0000 0000 0004 99",
+            f"{card} 312-555-0199 1980-02-29", f"{card} 12/05/2025", f"{card} 10.1.2.3", "123 312-555-0199", "12 43 55 66 77 88 98 10",
+            "7 " * 30_000 + card]
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")
+    new = pseudonyms.pseudonymize(frame, "key", count="n").orderBy("doc_id").collect()
+    moved = new[0].text
+    groups = " ".join(moved[i:i + 4] for i in range(0, 16, 4))
+    assert moved != card and [r.text for r in new[1:5]] == [f"{moved} 12/27", f"{groups} 123", f"12 {moved}", f"1234 {groups} 123 2027"]
+    assert new[5].text.startswith(groups) and new[5].text.endswith(" 99") and "5500 0000" not in new[5].text
+    assert all(r.text.startswith(moved) for r in new[6:9]) and not any(x in r.text for r in new for x in ("0199", "02-29", "12/05", "10.1.2.3"))
+    assert [r.n for r in new] == [1, 1, 1, 1, 1, 2, 3, 2, 2, 1, 0, 1] and new[10].text == rows[10]
+    assert new[11].text == "7 " * 30_000 + moved
+
+
 def test_feistel_is_a_permutation(spark):
     numbers = spark.range(0, 35).select(pseudonyms.permute(F.col("id"), 7, 5, "key", "test").alias("n")).collect()
     assert sorted(r.n for r in numbers) == list(range(35))
