@@ -4,8 +4,8 @@ Each document is a set of word shingles. A pass over the texts keeps, per
 document, the low bits of its set's minima under many hash functions, packed into
 a few numbers, and one key per band of minima. Documents with a common band key are candidates;
 counting equal bits estimates their similarity, after taking off the bits that
-agree by chance. Candidates that come near the wanted similarity are compared on
-their full sets, and links that hold are joined into groups.
+agree by chance. Small sets are too coarse for that. Their candidates, and those that
+come near the wanted similarity, are compared on their full sets, and links that hold are joined into groups.
 
 Documents with equal sets count as one from the start. In each band bucket every
 document meets only two others: the one with the smallest id, and the one most like
@@ -35,12 +35,14 @@ MINIMA = 512  # hash functions; all serve the estimate, the first BANDS * ROWS a
 PLANES = 2  # low bits kept of each minimum
 WORDS = MINIMA // 64
 PARITIES = 2048  # bits of a parity sketch
+SMALL = 50  # shingles; up to here estimates rule nothing out
 DOUBT = 4  # standard deviations by which an estimate may miss the wanted similarity
 
 _random = np.random.default_rng(5)
 _flip = _random.integers(0, 1 << 32, (MINIMA, 1), np.uint32)
 _factor = _random.integers(0, 1 << 31, (MINIMA, 1), np.uint32) * np.uint32(2) + np.uint32(1)
 _weights = _random.integers(0, 1 << 63, 8, np.uint64) * np.uint64(2) + np.uint64(1)
+_salt = np.arange(MINIMA, dtype=np.uint64) << np.uint64(32)
 _spread = _random.integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -83,7 +85,8 @@ def signatures(docs: DataFrame, size: int, key: str = "doc_id", text: str = "tex
                     least = minima(shingles)
                     sizes.append(len(shingles))
                     names.append(np.array([shingles.sum(), mix(shingles ^ _weights[0]).sum()], np.uint64).tobytes())
-                    bits.append(np.packbits(np.stack([least >> p & 1 for p in range(PLANES)]).astype(np.uint8)).view(np.int64))
+                    mixed = mix(least + _salt)  # else the same two shingles would agree by chance under all functions or none
+                    bits.append(np.packbits(np.stack([mixed >> np.uint64(p) & np.uint64(1) for p in range(PLANES)]).astype(np.uint8)).view(np.int64))
                     bands.append(mix((least[: BANDS * ROWS] * _spread).reshape(BANDS, ROWS).sum(1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
                 lists = lambda x, n: pa.ListArray.from_arrays(
                     pa.array(np.arange(len(x) + 1, dtype=np.int32) * n), pa.array(np.concatenate(x)))
@@ -121,16 +124,18 @@ def unequal(a: Column, b: Column) -> Column:
     return sum(differ[1:], differ[0])
 
 
-def possible(differing: Column, percent: int) -> Column:
-    """Whether so many unequal minima leave it possible that the sets are similar enough.
+def possible(differing: Column, size: Column, other: Column, percent: int) -> Column:
+    """Whether so many unequal minima leave it possible that sets of these sizes are similar enough.
 
     A minimum agrees with the chance that the sets' similarity gives, or else by
     accident on all of its kept bits; the count expected is corrected for that.
+    With a small set, only the sizes decide.
     """
     accident = 0.5**PLANES
     wanted = percent / 100 * (1 - accident) + accident
     least = MINIMA * wanted - DOUBT * (MINIMA * wanted * (1 - wanted)) ** 0.5
-    return differing <= MINIMA - least
+    return (F.least(size, other) * 100 >= F.greatest(size, other) * percent) & (
+        (F.least(size, other) <= SMALL) | (differing <= MINIMA - least))
 
 
 def sets_of(named: DataFrame, docs: DataFrame, size: int, key: str, text: str) -> DataFrame:
@@ -171,7 +176,7 @@ def stray_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return members.join(others, (members["band"] == others["band"]) & (F.col("group") != F.col("group_s"))
                         & ((F.col("group") == F.col("main")) | (F.col("id") < F.col("id_s")))
                         & (sum(apart[1:], apart[0]) * (100 + percent) <= (F.col("size") + F.col("size_s")) * (100 - percent))
-                        & possible(unequal(F.col("bits"), F.col("bits_s")), percent)).select(
+                        & possible(unequal(F.col("bits"), F.col("bits_s")), F.col("size"), F.col("size_s"), percent)).select(
         F.greatest("id", "id_s").alias("a"), F.least("id", "id_s").alias("b")).distinct()
 
 
@@ -185,16 +190,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, key: str
     """
     signed = stored(signatures(docs, size, key, text), "signatures")
     sets = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("id"))
-    classes = stored(signed.join(sets, ["set_id", "id"]).select("id", "set_id", "bits", "bands").dropDuplicates(["set_id"]), "classes")
-    bits = classes.select("id", "bits")
+    classes = stored(signed.join(sets, ["set_id", "id"]).select("id", "set_id", "n_shingles", "bits", "bands").dropDuplicates(["set_id"]), "classes")
+    bits = classes.select("id", "bits", "n_shingles")
     members = classes.select("id", F.explode("bands").alias("band"))
     first = members.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = stored(members.join(first, "band").join(bits, "id").join(bits.toDF("first", "other"), "first").select(
-        "band", "id", "bits", "first", unequal(F.col("bits"), F.col("other")).alias("differing")), "buckets")
+    members = stored(members.join(first, "band").join(bits, "id").join(bits.toDF("first", "other", "n_other"), "first").select(
+        "band", "id", "bits", "n_shingles", "first", "n_other", unequal(F.col("bits"), F.col("other")).alias("differing")), "buckets")
     nearest = F.struct("differing", "id")
-    second = members.where("id <> first").groupBy("band").agg(F.min_by("id", nearest).alias("second"), F.min_by("bits", nearest).alias("other"))
-    pairs = members.where(possible(F.col("differing"), percent)).select("id", F.col("first").alias("to")).union(
-        members.join(second, "band").where(possible(unequal(F.col("bits"), F.col("other")), percent)).select("id", "second"))
+    second = members.where("id <> first").groupBy("band").agg(*[
+        F.min_by(c, nearest).alias(name) for c, name in (("id", "second"), ("bits", "other"), ("n_shingles", "n_second"))])
+    own = F.col("n_shingles")
+    pairs = members.where(possible(F.col("differing"), own, F.col("n_other"), percent)).select("id", F.col("first").alias("to")).union(
+        members.join(second, "band").where(possible(unequal(F.col("bits"), F.col("other")), own, F.col("n_second"), percent)).select("id", "second"))
     pairs = stored(pairs.where("id <> to").select(F.greatest("id", "to").alias("a"), F.least("id", "to").alias("b")).distinct(), "pairs")
     named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     links = stored(confirmed(pairs, sets_of(named, docs, size, key, text), percent), "links")

@@ -92,6 +92,14 @@ def test_near_duplicate_groups(docs, texts):
     assert near_duplicates.near_duplicates(empty(docs)).count() == 0
 
 
+def test_short_texts_with_one_word_more_are_near_duplicates(spark):
+    # Made-up texts of 7 words: 4 shingles, of which the longer copy has all and one more.
+    short = [" ".join(f"w{i}x{k}" for k in range(7)) for i in range(300)]
+    frame = spark.createDataFrame(list(enumerate([*short, *[f"{t} more" for t in short]])), "doc_id long, text string")
+    got = near_duplicates.near_duplicates(frame, 80, 4).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 300 for i in range(600)}
+
+
 def test_pseudonyms_keep_format_links_and_other_text(spark):
     # Made-up personal data; the second card number fails its check.
     rows = ["a ann.7@mail.example.com, +1 (312) 555-0199", "4111111111111111 4111111111111112", "4111 1111 1111 1111",
