@@ -33,6 +33,10 @@ JOBS: dict[str, Job] = {
     "team_season_summary": exported_plays.team_season_summary,
     "third_down_success": exported_plays.third_down_success,
     "game_play_counts": exported_plays.game_play_counts,
+    "relevant_filter_values": exported_plays.relevant_filter_values,
+    "saved_view_outcome_counts": exported_plays.saved_view_outcome_counts,
+    "player_season_lines": exported_plays.player_season_lines,
+    "pregame_opponent_scouting": pipelines.pregame_opponent_scouting,
     "season_play_numbers": exported_plays.season_play_numbers,
     "merge_exported_games": pipelines.merge_exported_games,
     "export_graded_plays_csv": pipelines.export_graded_plays_csv,

@@ -22,26 +22,31 @@ MEMBER_FILTER_COLUMNS = ("down", "side", "opponent", "play_type", "series_start"
 RANGE_FILTER_COLUMNS = ("gain", "pos", "to_gain_n")
 
 
+def member_test(column: str, values: Iterable) -> Column:
+    """Whether the column holds one of the values; ``None`` among them lets nulls pass."""
+    values = list(values)
+    present = [v for v in values if v is not None]
+    test = F.col(column).isin(*present) if present else F.lit(False)
+    return test | F.col(column).isNull() if len(present) < len(values) else test
+
+
+def range_test(column: str, lo, hi, keep_null: bool = False) -> Column:
+    """Whether the column lies within inclusive bounds."""
+    test = F.col(column).between(lo, hi)
+    return test | F.col(column).isNull() if keep_null else test
+
+
 def filter_members(plays: DataFrame, members: Mapping[str, Iterable] | None) -> DataFrame:
     """AND of membership filters; ``None`` inside a value list keeps nulls."""
     for column, values in (members or {}).items():
-        values = list(values)
-        keep_null = any(v is None for v in values)
-        present = [v for v in values if v is not None]
-        cond = F.col(column).isin(*present) if present else F.lit(False)
-        if keep_null:
-            cond = cond | F.col(column).isNull()
-        plays = plays.filter(cond)
+        plays = plays.filter(member_test(column, values))
     return plays
 
 
 def filter_ranges(plays: DataFrame, ranges: Mapping[str, tuple], keep_null: Iterable[str] = ()) -> DataFrame:
     keep_null = set(keep_null)
     for column, (lo, hi) in (ranges or {}).items():
-        cond = F.col(column).between(lo, hi)
-        if column in keep_null:
-            cond = cond | F.col(column).isNull()
-        plays = plays.filter(cond)
+        plays = plays.filter(range_test(column, lo, hi, column in keep_null))
     return plays
 
 
@@ -59,10 +64,10 @@ def single_value_attr(c: str) -> Column:
             .otherwise(F.lit("*")))
 
 
-def grade_rank(total: Column) -> Column:
-    """Dense rank of grades within a team by total plays, largest first, then grade."""
+def grade_rank(total: Column, view: Sequence[str] = ("team",)) -> Column:
+    """Dense rank of grades within a view by total plays, largest first, then grade."""
     return F.dense_rank().over(
-        Window.partitionBy("team").orderBy(total.desc(), F.asc_nulls_last("grade"))).cast("int")
+        Window.partitionBy(*view).orderBy(total.desc(), F.asc_nulls_last("grade"))).cast("int")
 
 
 def situational_view(graded: DataFrame, dims: Sequence[str] = ("grade", "side", "down"),
@@ -123,3 +128,31 @@ def filter_domains(graded: DataFrame) -> DataFrame:
     return (graded.select("team", F.inline(F.array(*cells)))
             .groupBy("team", "column_name", "value")
             .agg(F.min("num").alias("lo"), F.max("num").alias("hi")))
+
+
+def relevant_values(graded: DataFrame, tests: Mapping[str, Column],
+                    only_relevant: Iterable[str] = ("opponent",)) -> DataFrame:
+    """What each member filter still offers while others are set: team, column_name, value, n_plays.
+
+    ``tests`` holds the condition of each set filter by the column it filters. A filter never
+    narrows its own list, so a play counts for a value if it fails no filter but the one
+    on that column. Each play notes once which filters it fails; one pass serves all lists.
+    Values without such plays stay with 0, except those of ``only_relevant`` columns.
+    """
+    fails = {c: ~F.coalesce(test, F.lit(False)) for c, test in tests.items()}
+    failed = F.array_compact(F.array(*[F.when(f, F.lit(c)) for c, f in fails.items()])) if fails else F.array().cast("array<string>")
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                      for c in MEMBER_FILTER_COLUMNS])
+    passes = F.forall("_failed", lambda c: c == F.col("column_name"))
+    counts = (graded.withColumn("_failed", failed).select("team", "_failed", F.inline(cells))
+              .groupBy("team", "column_name", "value").agg(F.count_if(passes).alias("n_plays")))
+    return counts.filter((F.col("n_plays") > 0) | ~F.col("column_name").isin(*only_relevant))
+
+
+def latest_season_defense_values(graded: DataFrame) -> DataFrame:
+    """Values still offered when looking at third downs of each team's defense in its latest season."""
+    latest = graded.groupBy("team").agg(F.max("season").alias("_latest"))
+    with_latest = graded.join(latest.withColumnRenamed("team", "_team"), F.col("team").eqNullSafe(F.col("_team")))
+    return relevant_values(with_latest, {
+        "season": F.col("season") == F.col("_latest"), "side": member_test("side", ["DEFENSE"]),
+        "down": member_test("down", [3]), "gain": range_test("gain", *DEFAULT_GAIN_RANGE, keep_null=True)})

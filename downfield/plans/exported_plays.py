@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from downfield.operators import play_stats, situational
+from downfield.operators import play_stats, player_lines, saved_views, situational
 from downfield.operators.grading import grade_plays
 from downfield.sources.exports import GAME_KEY, play_copies, read_typed_plays, type_play_rows
 from downfield.sources.tables import read_table
@@ -99,3 +99,15 @@ def situational_detail_drilldown(spark: SparkSession, base: str) -> DataFrame:
 
 def filter_domains(spark: SparkSession, base: str) -> DataFrame:
     return situational.filter_domains(graded_export_plays(spark, base))
+
+
+def relevant_filter_values(spark: SparkSession, base: str) -> DataFrame:
+    return situational.latest_season_defense_values(graded_export_plays(spark, base))
+
+
+def saved_view_outcome_counts(spark: SparkSession, base: str) -> DataFrame:
+    return saved_views.count_views(graded_export_plays(spark, base), saved_views.saved_views(spark))
+
+
+def player_season_lines(spark: SparkSession, base: str) -> DataFrame:
+    return player_lines.player_season_lines(graded_export_plays(spark, base))

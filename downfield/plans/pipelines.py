@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from downfield.functions.text import is_blank
-from downfield.operators import drive_stats, play_stats, situational
+from downfield.operators import drive_stats, play_stats, scouting, situational
 from downfield.operators.grading import grade_plays
 from downfield.plans import block_games, flat_games, schedules
 from downfield.session import fresh_folder, stored
@@ -74,6 +74,11 @@ def graded_merged_plays(spark: SparkSession, base: str) -> DataFrame:
         *merged.columns, "grade")
 
 
+def pregame_opponent_scouting(spark: SparkSession, base: str) -> DataFrame:
+    """Before each game, how the coming opponent's offense and defense fared so far, from its own play file."""
+    return scouting.pregame_scouting(graded_merged_plays(spark, base))
+
+
 def export_graded_plays_csv(spark: SparkSession, base: str) -> DataFrame:
     """Write merged, graded plays as one CSV per team and season; return what the files hold."""
     rows = graded_export_text(spark, base)

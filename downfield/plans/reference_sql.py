@@ -286,6 +286,103 @@ UNION ALL
 SELECT team, 'to_gain_n', NULL, min(to_gain_n), max(to_gain_n) FROM graded GROUP BY team
 """
 
+RELEVANT_FILTER_VALUES_SQL = "WITH " + GRADED_PLAYS_CTE + """
+, looked_at AS (
+  SELECT *, COALESCE(season = max(season) OVER (PARTITION BY team), FALSE) AS in_season,
+         COALESCE(side = 'DEFENSE', FALSE) AS on_side, COALESCE(down = 3, FALSE) AS on_down
+  FROM graded
+),
+cells AS (
+  SELECT team, 'down' AS column_name, CAST(down AS VARCHAR) AS value, in_season AND on_side AS shown, gain FROM looked_at
+  UNION ALL SELECT team, 'side', side, in_season AND on_down, gain FROM looked_at
+  UNION ALL SELECT team, 'opponent', opponent, in_season AND on_side AND on_down, gain FROM looked_at
+  UNION ALL SELECT team, 'play_type', play_type, in_season AND on_side AND on_down, gain FROM looked_at
+  UNION ALL SELECT team, 'series_start', CASE WHEN series_start THEN 'true' WHEN NOT series_start THEN 'false' END,
+                   in_season AND on_side AND on_down, gain FROM looked_at
+  UNION ALL SELECT team, 'quarter', CAST(quarter AS VARCHAR), in_season AND on_side AND on_down, gain FROM looked_at
+  UNION ALL SELECT team, 'grade', grade, in_season AND on_side AND on_down, gain FROM looked_at
+  UNION ALL SELECT team, 'season', CAST(season AS VARCHAR), on_side AND on_down, gain FROM looked_at
+)
+SELECT team, column_name, value,
+       CAST(count(*) FILTER (WHERE shown AND (gain BETWEEN -22 AND 89 OR gain IS NULL)) AS BIGINT) AS n_plays
+FROM cells GROUP BY team, column_name, value
+HAVING n_plays > 0 OR column_name <> 'opponent'
+"""
+
+SAVED_VIEW_OUTCOME_COUNTS_SQL = "WITH " + GRADED_PLAYS_CTE + """
+, views(view_id, by_opponent, lo, hi) AS (VALUES
+  (1, TRUE, -22, 89), (2, TRUE, -6, 11), (3, TRUE, -22, 51), (4, TRUE, -22, 89), (5, FALSE, -22, 51), (6, FALSE, -22, 85),
+  (7, FALSE, -22, 87), (8, FALSE, -22, 72), (9, FALSE, -22, 76), (10, FALSE, -22, 89), (11, FALSE, -22, 89), (12, FALSE, -22, 76)),
+kept AS (
+  SELECT view_id, team, CASE WHEN by_opponent THEN opponent END AS opponent, grade, side, down, play_num, season, to_gain_n
+  FROM graded JOIN views ON gain BETWEEN lo AND hi OR gain IS NULL
+),
+groups AS (
+  SELECT view_id, team, opponent, grade, side, down, CAST(count(play_num) AS BIGINT) AS n_plays,
+    CASE WHEN count(season) = 0 THEN NULL
+         WHEN count(DISTINCT season) = 1 AND count(season) = count(*) THEN CAST(min(season) AS VARCHAR)
+         ELSE '*' END AS season_attr,
+    CASE WHEN count(to_gain_n) = 0 THEN NULL
+         WHEN count(DISTINCT to_gain_n) = 1 AND count(to_gain_n) = count(*) THEN CAST(min(to_gain_n) AS VARCHAR)
+         ELSE '*' END AS to_gain_attr
+  FROM kept GROUP BY ALL
+),
+totals AS (SELECT *, sum(n_plays) OVER (PARTITION BY view_id, team, opponent, grade) AS total FROM groups)
+SELECT view_id, team, opponent, grade, side, down, n_plays, season_attr, to_gain_attr,
+       CAST(dense_rank() OVER (PARTITION BY view_id, team, opponent ORDER BY total DESC, grade ASC NULLS LAST) AS INTEGER) AS grade_rank
+FROM totals
+"""
+
+PLAYER_SEASON_LINES_SQL = "WITH " + GRADED_PLAYS_CTE + r"""
+, plays AS (
+  SELECT row_id, team, season, play_type, gain0, grade, upper(detail) AS d FROM graded
+  WHERE side = 'OFFENSE' AND play_type IN ('RUN', 'PASS') AND detail IS NOT NULL AND NOT starts_with(upper(detail), 'PENALTY')
+),
+roles AS (
+  SELECT *, 'run' AS role, split_part(d, ' RUSH ', 1) AS named FROM plays WHERE play_type = 'RUN' AND contains(d, ' RUSH ')
+  UNION ALL SELECT *, 'sacked', split_part(d, ' SACKED ', 1) FROM plays WHERE play_type = 'PASS' AND contains(d, ' SACKED ')
+  UNION ALL SELECT *, 'pass', split_part(d, ' PASS ', 1) FROM plays
+  WHERE play_type = 'PASS' AND NOT contains(d, ' SACKED ') AND contains(d, ' PASS ')
+  UNION ALL SELECT *, 'target', split_part(substr(d, instr(d, ' TO ') + 4), ' FOR ', 1) FROM plays
+  WHERE play_type = 'PASS' AND NOT contains(d, ' SACKED ') AND contains(d, ' TO ') AND NOT contains(d, 'INTERCEPTED')
+),
+players AS (
+  SELECT *, regexp_replace(trim(regexp_replace(CASE WHEN contains(named, ',')
+      THEN split_part(named, ',', 1) || ', ' || regexp_extract(substr(named, instr(named, ',') + 1), '^\s*(\S*)', 1)
+      ELSE named END, '\s+', ' ', 'g')), '[., ]+$', '') AS player
+  FROM roles
+)
+SELECT team, season, player,
+       count(*) FILTER (WHERE role = 'run') AS n_runs, CAST(COALESCE(sum(gain0) FILTER (WHERE role = 'run'), 0) AS BIGINT) AS run_yards,
+       count(*) FILTER (WHERE role = 'sacked') AS n_sacked, CAST(COALESCE(sum(gain0) FILTER (WHERE role = 'sacked'), 0) AS BIGINT) AS sack_yards,
+       count(*) FILTER (WHERE role = 'pass') AS n_passes, CAST(COALESCE(sum(gain0) FILTER (WHERE role = 'pass'), 0) AS BIGINT) AS pass_yards,
+       count(*) FILTER (WHERE role = 'target') AS n_targets, CAST(COALESCE(sum(gain0) FILTER (WHERE role = 'target'), 0) AS BIGINT) AS target_yards,
+       count(DISTINCT row_id) FILTER (WHERE grade = 'W') AS n_won
+FROM players WHERE player <> '' GROUP BY team, season, player
+"""
+
+PREGAME_OPPONENT_SCOUTING_SQL = "WITH " + GRADED_PLAYS_CTE + """
+, best AS (
+  SELECT *, max(file_name) OVER (PARTITION BY team, game_date, opponent) AS best_file FROM typed_all
+),
+merged AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY team, game_date, opponent, play_num ORDER BY line_no DESC, row_id DESC) AS rk
+    FROM best WHERE file_name = best_file) WHERE rk = 1
+),
+plays AS (
+  SELECT m.team, m.season, m.game_date, m.opponent, m.side, m.down, m.play_type, g.grade
+  FROM merged m LEFT JOIN graded g
+    ON m.file_name IS NOT DISTINCT FROM g.file_name AND m.game_date IS NOT DISTINCT FROM g.game_date
+   AND m.opponent IS NOT DISTINCT FROM g.opponent AND m.play_num = g.play_num
+),
+games AS (SELECT DISTINCT team, season, game_date, opponent FROM plays)
+SELECT g.team, g.season, g.game_date, g.opponent, p.side, p.down, p.grade, count(p.team) AS n_plays,
+       count(*) FILTER (WHERE p.play_type = 'RUN') AS n_runs, count(*) FILTER (WHERE p.play_type = 'PASS') AS n_passes
+FROM games g LEFT JOIN plays p ON p.team = g.opponent AND p.season = g.season AND p.game_date < g.game_date
+GROUP BY ALL
+"""
+
 # Typed drives: block files hold offense only, so a missing side means OFFENSE.
 TYPED_DRIVES_CTE = r"""
 drives AS (
@@ -459,6 +556,10 @@ def reference_sql() -> dict[str, str]:
         "situational_outcome_counts": SITUATIONAL_OUTCOME_COUNTS_SQL,
         "situational_detail_drilldown": SITUATIONAL_DETAIL_DRILLDOWN_SQL,
         "filter_domains": FILTER_DOMAINS_SQL,
+        "relevant_filter_values": RELEVANT_FILTER_VALUES_SQL,
+        "saved_view_outcome_counts": SAVED_VIEW_OUTCOME_COUNTS_SQL,
+        "player_season_lines": PLAYER_SEASON_LINES_SQL,
+        "pregame_opponent_scouting": PREGAME_OPPONENT_SCOUTING_SQL,
         "typed_drive_exports": TYPED_DRIVE_EXPORTS_SQL,
         "drive_report_by_opponent": DRIVE_REPORT_BY_OPPONENT_SQL,
         "drive_report_defense": DRIVE_REPORT_DEFENSE_SQL,
