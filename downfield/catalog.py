@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from downfield.plans import block_games, exported_drives, exported_plays, flat_games, pipelines, schedules
+from downfield.plans import block_games, corrections, exported_drives, exported_plays, flat_games, pipelines, schedules
 from downfield.sources import exports, pages
 from downfield.streaming import jobs
 
@@ -85,6 +85,8 @@ JOBS: dict[str, Job] = {
     "drive_play_grades": pipelines.drive_play_grades,
     "extract_graded_plays": pipelines.extract_graded_plays,
     "page_situational_outcome_counts": pipelines.page_situational_outcome_counts,
+    "season_play_files": pipelines.season_play_files,
+    "game_page_corrections": corrections.game_page_corrections,
     "append_game_plays": pipelines.append_game_plays,
     "page_player_play_counts": pipelines.page_player_play_counts,
     # incremental

@@ -57,8 +57,9 @@ def block_drive_downs(spark: SparkSession, base: str) -> DataFrame:
     return bp.block_drive_downs(state_rows(spark, base))
 
 
-def play_rows(spark: SparkSession, base: str, pages: DataFrame | None = None) -> DataFrame:
-    return bp.with_play_fields(state_rows(spark, base, pages))
+def play_rows(spark: SparkSession, base: str, pages: DataFrame | None = None,
+              parsed: DataFrame | None = None) -> DataFrame:
+    return bp.with_play_fields(state_rows(spark, base, pages, parsed))
 
 
 def block_series_starts(spark: SparkSession, base: str) -> DataFrame:
@@ -78,9 +79,10 @@ def play_participants(spark: SparkSession, base: str) -> DataFrame:
                                          "player", "passer", F.col("D").alias("detail"))
 
 
-def extracted_plays(spark: SparkSession, base: str, pages: DataFrame | None = None) -> DataFrame:
+def extracted_plays(spark: SparkSession, base: str, pages: DataFrame | None = None,
+                    parsed: DataFrame | None = None) -> DataFrame:
     """The fifteen play columns per play, keyed by page and play number, before grading."""
-    plays = bp.number_plays(play_rows(spark, base, pages))
+    plays = bp.number_plays(play_rows(spark, base, pages, parsed))
     return plays.select(
         "page_id", "play_num", F.upper(F.col("team_name")).alias("team"), "team_code",
         season_of(F.col("url"), F.col("game_date")).alias("season"), "side", "game_date",
@@ -93,9 +95,10 @@ def extract_plays(spark: SparkSession, base: str) -> DataFrame:
     return extracted_plays(spark, base)
 
 
-def graded_page_plays(spark: SparkSession, base: str, pages: DataFrame | None = None) -> DataFrame:
+def graded_page_plays(spark: SparkSession, base: str, pages: DataFrame | None = None,
+                      parsed: DataFrame | None = None) -> DataFrame:
     """Extracted plays graded under the same rules as exported plays (game = page)."""
-    plays = (extracted_plays(spark, base, pages)
+    plays = (extracted_plays(spark, base, pages, parsed)
              .withColumn("to_gain_n", F.col("to_gain"))
              .withColumn("goal_literal", F.lit(False)))
     # Block and row order is play order, so grading reuses the extraction sort.

@@ -13,9 +13,9 @@ from downfield.session import fresh_folder, stored
 from downfield.sources.exports import GAME_KEY, dedupe_plays, type_play_rows, typed_drive_exports
 from downfield.sources.pages import usable_current_pages
 from downfield.sources.tables import read_table
-from downfield.sources.text_files import (CSV_OPTIONS, PLAY_COLUMNS, date_text, drive_line, read_drives_csv,
+from downfield.sources.text_files import (CSV_OPTIONS, PLAY_COLUMNS, PLAY_FILE_COLUMNS, date_text, drive_line, read_drives_csv,
                                           write_drive_lines)
-from downfield.sources.writers import (read_games, replace_games, upsert_partitions, write_csv_by_team_season,
+from downfield.sources.writers import (read_games, replace_games, rewrite_touched, write_csv_by_team_season,
                                        written)
 
 # ---------------------------------------------------------------- exported plays
@@ -52,7 +52,7 @@ def merge_exported_games(spark: SparkSession, base: str) -> DataFrame:
     """Upsert all exported rows into a season plays table and return the table."""
     path = fresh_folder(spark, "merged-plays")
     upsert_exported_games(spark, typed_export_rows(spark, base), path)
-    return spark.read.parquet(path).select(*MERGED_COLUMNS)
+    return read_games(spark, path, "row_id").select(*MERGED_COLUMNS)
 
 
 def upsert_exported_games(spark: SparkSession, typed_rows: DataFrame, path: str) -> None:
@@ -60,9 +60,12 @@ def upsert_exported_games(spark: SparkSession, typed_rows: DataFrame, path: str)
 
     The stored table keeps every typed column plus ``line_no`` and ``row_id``
     so that a later merge can apply the same rule; rerunning with the same
-    rows, in any order of files, leaves the table unchanged.
+    rows, in any order of files, leaves the table unchanged. A file that gives
+    a game another season moves the game. Read the table with
+    ``read_games(spark, path, "row_id")``.
     """
-    upsert_partitions(spark, typed_rows, path, merge_rule)
+    rewrite_touched(spark, typed_rows, path, MERGE_GAME_KEY, "row_id",
+                    lambda held, new, _: merge_rule(held.unionByName(new)))
 
 
 def graded_merged_plays(spark: SparkSession, base: str) -> DataFrame:
@@ -141,8 +144,12 @@ def write_graded_plays_csv(export_rows: DataFrame, path: str, single_file: bool
 
 def schedule_positions(spark: SparkSession, base: str) -> DataFrame:
     """Season and position of each scheduled game URL, from the latest schedule listing it."""
-    return schedules.link_schedules(schedules.schedule_links(spark, base)).select(
-        "url", F.col("season").alias("sched_season"), "game_seq")
+    return positions_of(schedules.schedule_links(spark, base))
+
+
+def positions_of(links: DataFrame) -> DataFrame:
+    """The same from links read before."""
+    return schedules.link_schedules(links).select("url", F.col("season").alias("sched_season"), "game_seq")
 
 
 def with_schedule(drives_or_plays: DataFrame, positions: DataFrame) -> DataFrame:
@@ -167,11 +174,15 @@ def extract_flat_drives(spark: SparkSession, base: str) -> DataFrame:
     return written(drives, "flat-drives", DRIVE_ORDER)
 
 
-def all_page_drives(spark: SparkSession, base: str, pages: DataFrame | None = None) -> DataFrame:
-    """Drives of both layouts; every page is read once."""
-    parsed = stored(usable_current_pages(spark, base, pages=pages), "parsed-pages")
-    drives = block_games.block_drive_table(spark, base, parsed=parsed).unionByName(
+def drives_of(spark: SparkSession, base: str, parsed: DataFrame) -> DataFrame:
+    """Drives of read pages of both layouts."""
+    return block_games.block_drive_table(spark, base, parsed=parsed).unionByName(
         flat_games.flat_drive_table(spark, base, parsed=parsed))
+
+
+def all_page_drives(spark: SparkSession, base: str) -> DataFrame:
+    """Drives of both layouts; every page is read once."""
+    drives = drives_of(spark, base, stored(usable_current_pages(spark, base), "parsed-pages"))
     return with_schedule(drives, schedule_positions(spark, base))
 
 
@@ -254,6 +265,31 @@ def page_player_play_counts(spark: SparkSession, base: str) -> DataFrame:
     return play_stats.player_play_counts(graded_scheduled_plays(spark, base))
 
 
+def season_play_files(spark: SparkSession, base: str) -> DataFrame:
+    """Write each season of scheduled page plays as one text file per team; return what the files hold.
+
+    The files have the columns and the header of the saved play sheets, so whatever reads those reads them.
+    """
+    plays = stored(graded_scheduled_plays(spark, base).filter("game_seq IS NOT NULL"), "scheduled-plays")
+    season = ["team", "season"]
+    games = plays.groupBy(*season, "game_seq", "page_id").count()  # a row for each game
+    earlier = Window.partitionBy(*season).orderBy("game_seq", "page_id")
+    offsets = games.select("page_id", (F.sum("count").over(earlier) - F.col("count")).alias("_offset"))
+    rows = to_export_text(plays.join(offsets, "page_id").withColumns({
+        "season_seq": F.col("_offset") + F.col("play_num"), "to_gain_n": F.col("to_gain"), "goal_literal": F.lit(False)}))
+    path = fresh_folder(spark, "season-play-files")
+    write_season_play_files(rows, path)
+    fields = ", ".join(f"`{c}` STRING" for c in (*PLAY_FILE_COLUMNS, "team_key", "season_key"))
+    back = spark.read.schema(fields).options(header=True, multiLine=True, **CSV_OPTIONS).csv(path)
+    return back.select(F.col("team_key").alias("team"), *[F.col(f"`{a}`").alias(b) for a, b in zip(PLAY_FILE_COLUMNS, PLAY_COLUMNS)])
+
+
+def write_season_play_files(rows: DataFrame, path: str) -> None:
+    """Write play rows in text form as one file per team and season; files of other seasons stay."""
+    write_csv_by_team_season(rows.withColumn("_seq", F.col("play_num").cast("bigint")), path, "_seq",
+                             columns=dict(zip(PLAY_COLUMNS, PLAY_FILE_COLUMNS)))
+
+
 def append_game_plays(spark: SparkSession, base: str) -> DataFrame:
     """Add the games of the saved pages to a season plays table, replacing earlier copies; return the table.
 

@@ -69,7 +69,7 @@ def spread_for_reading(df: DataFrame) -> DataFrame:
     Python worker.
     """
     want = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    return df.repartition(want) if df.isStreaming or df.rdd.getNumPartitions() < want else df
 
 
 def passthrough_ddl(df: DataFrame, extra_ddl: str) -> str:
@@ -155,6 +155,13 @@ def unparsable_game_pages(spark: SparkSession, base: str) -> DataFrame:
     return unparsable_pages(pages, teams_table(spark, base))
 
 
+def parsed_fetches(spark: SparkSession, base: str, pages: DataFrame, layout: str | None = None,
+                   with_content: bool = True) -> DataFrame:
+    """Every fetch of ``pages`` that isn't blank, read, with its team columns and the reason if it can't be used."""
+    fetches = pages.select("page_id", "team_id", "url", "fetched_at", "html").filter(~is_blank(F.col("html")))
+    return parse_pages(_screen(fetches, teams_table(spark, base)), layout, with_content)
+
+
 def usable_current_pages(spark: SparkSession, base: str, layout: str | None = None,
                          pages: DataFrame | None = None, with_content: bool = True) -> DataFrame:
     """Parsed current pages that pass every test, with their team columns (carried
@@ -165,8 +172,7 @@ def usable_current_pages(spark: SparkSession, base: str, layout: str | None = No
     """
     if pages is None:
         pages = read_table(spark, base, "game_pages", ["page_id", "team_id", "url", "fetched_at", "html"])
-    fetches = pages.select("page_id", "team_id", "url", "fetched_at", "html").filter(~is_blank(F.col("html")))
-    parsed = parse_pages(_screen(fetches, teams_table(spark, base)), layout, with_content)
+    parsed = parsed_fetches(spark, base, pages, layout, with_content)
     # The latest fetch of a URL counts even if it can't be used. One aggregate per
     # column lets Spark drop those that a job doesn't need before anything is shuffled.
     latest = F.struct("fetched_at", "page_id")

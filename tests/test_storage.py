@@ -1,9 +1,11 @@
 """Writes and incremental ingest: reruns, replays and restarts change nothing."""
 
+import csv
 import glob
 import os
 import shutil
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from downfield.plans import pipelines
@@ -37,6 +39,22 @@ def test_upsert_is_idempotent_and_order_free(spark, small_dir, tmp_path):
     assert table_rows(spark, forward, cols) == expected
 
 
+def test_merge_moves_games_and_matches_missing_teams(spark, tmp_path):
+    # Made-up rows: a later file gives game "x" another season, and one team is missing.
+    fields = ("row_id bigint, line_no bigint, file_name string, team string, season int, game_date string, opponent string, "
+              "play_num bigint, detail string")
+    first = [(1, 1, "a", "us", 2019, "1/2/2019", "x", 0, "old"), (2, 2, "a", "us", 2019, "1/2/2019", "x", 1, "old"),
+             (3, 3, "a", None, 2019, "1/3/2019", "y", 0, "stays"), (4, 4, "a", "us", 2020, "1/4/2020", "z", 0, "stays")]
+    second = [(5, 1, "b", "us", 2020, "1/2/2019", "x", 0, "new"), (6, 2, "b", None, 2019, "1/5/2019", "y", 0, "new")]
+    frames = [spark.createDataFrame(rows, fields) for rows in (first, second)]
+    for batches in (frames, frames[::-1], [frames[0].union(frames[1])], [*frames, frames[0]]):
+        path = str(tmp_path / f"table{len(list(tmp_path.iterdir()))}")
+        for batch in batches:
+            pipelines.upsert_exported_games(spark, batch, path)
+        got = read_games(spark, path, "row_id").select("row_id", "season", "detail").orderBy("row_id").collect()
+        assert [tuple(r) for r in got] == [(3, 2019, "stays"), (4, 2020, "stays"), (5, 2020, "new"), (6, 2019, "new")]
+
+
 def test_csv_export_one_file_per_team_season(spark, small_dir, tmp_path):
     out = str(tmp_path / "csv")
     rows = pipelines.export_graded_plays_csv(spark, small_dir)
@@ -104,6 +122,36 @@ def test_game_page_ingest_adds_each_game_once(spark, small_dir, tmp_path):
     assert first == pipelines.extract_graded_plays(spark, small_dir).count()
 
 
+def test_page_ingest_waits_for_a_usable_page(spark, small_dir, tmp_path):
+    # The first fetches of all games are cut short; later ones count, and still later ones don't.
+    source, table, ckpt = tmp_path / "src", str(tmp_path / "plays"), str(tmp_path / "ckpt")
+    source.mkdir()
+    pages_table = pq.read_table(os.path.join(small_dir, "game_pages.parquet"))
+    cut = pages_table.set_column(pages_table.schema.get_field_index("html"), "html", pc.utf8_slice_codeunits(pages_table["html"], 0, 500))
+    ids = lambda t, add: t.set_column(0, "page_id", pc.add(t["page_id"], add))
+    for number, part in enumerate([cut, ids(pages_table, 10**14), ids(pages_table, 2 * 10**14)]):
+        pq.write_table(part, str(source / f"p{number}.parquet"))
+        ingest.run_to_end(ingest.ingest_game_pages(spark, small_dir, str(source), table, ckpt))
+    plays = spark.read.parquet(table)
+    assert plays.count() == pipelines.extract_graded_plays(spark, small_dir).count()
+    assert plays.filter("page_id < 2 * 100000000000000").count() == plays.count()
+
+
+def test_season_play_files(spark, small_dir, tmp_path):
+    out = str(tmp_path / "files")
+    rows = pipelines.season_play_files(spark, small_dir)
+    for _ in range(2):  # a rerun replaces the files
+        pipelines.write_season_play_files(rows, out)
+    folders = glob.glob(os.path.join(out, "team_key=*", "season_key=*"))
+    assert len(folders) == rows.select("team", "season").distinct().count()
+    for folder in folders:
+        [file] = glob.glob(os.path.join(folder, "*.csv"))
+        with open(file, newline="") as handle:
+            header, *lines = csv.reader(handle)
+        assert ",".join(header) == "PLAY_NUM,YEAR,OFF/DEF,DATE,OPPONENT,QTR,TIME,Pand10,DOWN,TO_GAIN,POS,PLAY_TYPE,GAIN,P1,P2,PLAY_DETAIL,WIN/LOSS"
+        assert [line[0] for line in lines] == [str(i) for i in range(len(lines))]
+
+
 def test_appending_pages_replaces_their_games(spark, small_dir, tmp_path):
     table = str(tmp_path / "season_plays")
     pages_df = read_table(spark, small_dir, "game_pages")
