@@ -2,73 +2,81 @@
 
 Vectors get one more component that gives all of them the same length, after
 which the largest inner product is the smallest distance. Each block of vectors is
-then projected on random lines and sorted along each. A search opens a window
-around the query on every line and widens all windows together, which amounts to
-hashing again with wider buckets. A vector inside the windows of enough lines is
-likely to be near and is compared exactly. The search of a block ends when as
-many exact neighbours as wanted lie within the radius that the windows stand for.
+projected on random lines and sorted along each, once. A search opens a window
+around the query on every line. A vector inside the windows of enough lines is
+likely to be near and is compared exactly. If too few are near enough, all windows
+widen together, which amounts to hashing again with wider buckets.
+
+A window is a range of places in a line's order, so whether a vector lies in it is
+told by its place: one comparison of small whole numbers per line and vector.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-LINES = 32  # projections of each vector
-ENOUGH = 21  # collisions that make a candidate
-REACH = 1.5  # half a window, as a multiple of the radius; nine of ten windows hold a vector at that radius
-FIRST, WIDEN = 0.3, 1.25  # the first radius, as a share of the longest vector, and its growth
-SLACK = 1.25  # the search ends when enough neighbours lie within this multiple of the radius
+LINES = 96  # projections of each vector
+REACH, INSIDE = 1.6, 0.89  # half a window, as a multiple of the radius, and the share of windows that hold a vector at that radius
+ENOUGH = int(LINES * INSIDE - 1.3 * sqrt(LINES * INSIDE * (1 - INSIDE)))  # collisions that nine of ten such vectors have
+WIDEN, SLACK = 1.25, 1.1  # growth of the radius; the search ends when the last neighbour lies within so many radii
+TRIALS = 64  # vectors of a block whose own neighbours set the first radius
+BLOCK_NUMBERS = 1 << 20  # components of the vectors of one block, 8 MB
 
 
 class Block:
     """Vectors of one length, sorted along random lines."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, copies: int) -> None:
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> None:
         order = np.argsort(ids, kind="stable")
-        ids, vectors = ids[order], vectors[order]
+        ids, vectors = ids[order], np.ascontiguousarray(vectors[order])
         _, group, size = np.unique(vectors.view(f"V{vectors.dtype.itemsize * vectors.shape[1]}").ravel(),
                                    return_inverse=True, return_counts=True)
-        if size.max() > copies:  # of equal vectors, only those with the smallest ids can be among the nearest
+        if size.max() > k + 1:  # of equal vectors, only those with the smallest ids can be among the nearest
             order = np.argsort(group, kind="stable")
             place = np.arange(len(order)) - np.repeat(np.cumsum(size) - size, size)
-            kept = np.sort(order[place < copies])
+            kept = np.sort(order[place <= k])
             ids, vectors = ids[kept], vectors[kept]
-        self.ids, self.vectors = ids, vectors.astype(np.float64)
-        squares = (self.vectors**2).sum(1)
+        self.ids, self.vectors, self.k = ids, vectors, k
+        squares = (vectors**2).sum(1)
         self.longest = squares.max()
         random = np.random.default_rng(11)
         self.lines = random.standard_normal((LINES, vectors.shape[1] + 1))
-        at = self.lines[:, :-1] @ self.vectors.T + self.lines[:, -1:] * np.sqrt(np.maximum(self.longest - squares, 0))
-        self.order = np.argsort(at, 1).astype(np.int32)
-        self.sorted = np.take_along_axis(at, self.order, 1)
-
-    def search(self, own: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and inner products of the k nearest found, the query's own id left out."""
+        at = self.lines[:, :-1] @ vectors.T + self.lines[:, -1:] * np.sqrt(np.maximum(self.longest - squares, 0))
+        order = np.argsort(at, 1)
+        self.sorted = np.take_along_axis(at, order, 1)
+        self.places = np.empty(order.shape, np.min_scalar_type(len(ids)))
+        np.put_along_axis(self.places, order, np.arange(len(ids), dtype=self.places.dtype)[None], 1)
+        trials = random.permutation(len(ids))[:TRIALS]
+        score = np.sort(vectors[trials] @ vectors.T * np.sqrt(self.longest / squares[trials, None]), 1)
+        self.radius = sqrt(max(np.median(2 * self.longest - 2 * score[:, -min(k + 1, len(ids))]), 1e-6 * self.longest))
+
+    def search(self, own: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """Ids and inner products of the k nearest found, the query's own id left out, and how many vectors were compared."""
         scale = np.sqrt(self.longest / (query @ query))  # a query's length doesn't change its ranking
         centre = self.lines[:, :-1] @ query * scale
-        wanted, radius = min(k, len(self.ids) - int((self.ids == own).sum())), FIRST * np.sqrt(self.longest)
-        low = high = [int(x) for x in map(np.searchsorted, self.sorted, centre)]
-        hits = np.zeros(len(self.ids), np.int64)
+        wanted, radius = min(self.k, len(self.ids) - int((self.ids == own).sum())), self.radius
         while wanted:
-            wider = ([int(np.searchsorted(s, c - REACH * radius)) for s, c in zip(self.sorted, centre)],
-                     [int(np.searchsorted(s, c + REACH * radius, "right")) for s, c in zip(self.sorted, centre)])
-            hits += np.bincount(np.concatenate([x for o, a, b, c, d in zip(self.order, wider[0], low, high, wider[1])
-                                                for x in (o[a:b], o[c:d])]), minlength=len(hits))
-            low, high = wider
-            found = np.flatnonzero((hits >= ENOUGH) & (self.ids != own))
+            low = np.array([s.searchsorted(c - REACH * radius) for s, c in zip(self.sorted, centre)])
+            high = np.array([s.searchsorted(c + REACH * radius, "right") for s, c in zip(self.sorted, centre)])
+            low, width = (x.astype(self.places.dtype)[:, None] for x in (low, high - low))
+            hits = np.add.reduce((self.places - low < width).view(np.uint8), 0, np.uint8)  # places before low wrap round to large ones
+            found = np.flatnonzero(hits >= ENOUGH)
+            found = found[self.ids[found] != own]
             if len(found) >= wanted:
                 score = self.vectors[found] @ query
-                best = np.lexsort((self.ids[found], -score))[:k]
-                distance = 2 * self.longest - 2 * scale * score[best[wanted - 1]]
-                if distance <= (SLACK * radius) ** 2 or sum(high) - sum(low) == LINES * len(self.ids):
-                    return self.ids[found[best]], score[best]
+                best = np.flatnonzero(score >= np.partition(score, -wanted)[-wanted])
+                best = best[np.lexsort((self.ids[found[best]], -score[best]))][:wanted]
+                distance = 2 * self.longest - 2 * scale * score[best[-1]]
+                if distance <= (SLACK * radius) ** 2 or width.min() >= len(self.ids):
+                    return self.ids[found[best]], score[best], len(found)
             radius *= WIDEN
-        return self.ids[:0], np.zeros(0)
+        return self.ids[:0], np.zeros(0), 0
 
 
 def usable(vector: Column) -> Column:
@@ -77,48 +85,45 @@ def usable(vector: Column) -> Column:
     return F.coalesce(~F.exists(vector, odd) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def blocks(vectors: DataFrame, count: int, names: tuple[str, str]) -> DataFrame:
-    """Gather vectors into about count blocks for each vector length: one row of bytes per block."""
-    number, prefix = names
-
-    def gather(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        values = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        return pa.table({"size": pa.array([key[0].as_py()], pa.int32()), number: pa.array([key[1].as_py()], pa.int32()),
-                         f"{prefix}_ids": pa.array([table["id"].to_numpy().tobytes()], pa.binary()),
-                         f"{prefix}_vectors": pa.array([values.tobytes()], pa.binary())})
-
-    return vectors.withColumn("size", F.size("vector")).withColumn(number, F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")).groupBy(
-        "size", number).applyInArrow(gather, f"size int, {number} int, {prefix}_ids binary, {prefix}_vectors binary")
-
-
-def nearest(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int = 32_768, query_rows: int = 256) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int, block_numbers: int = BLOCK_NUMBERS) -> DataFrame:
     """The k vectors nearest to each query: query_id, rank, vec_id, score.
 
     Both tables have ``id`` (long) and ``vector`` (array of double). Rows that usable
     turns away take no part; vectors meet only those with as many components. A query
     isn't its own neighbour. Of equal scores the smaller id comes first; with fewer
-    than k candidates, all are returned. Every block of vectors meets every block of queries.
+    than k candidates, all are returned. Every query visits every block of vectors.
+    A block's vectors come first to its task and are indexed once; its queries pass by
+    after them, so a task holds one block, however many queries there are.
     """
-    vectors, queries = vectors.where(usable(F.col("vector"))), queries.where(usable(F.col("vector")))
-    n_blocks, n_queries = 1 + vectors.count() // block_rows, 1 + queries.count() // query_rows
-    rows = blocks(vectors, n_blocks, ("block", "row")).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_queries - 1))))
-    asked = blocks(queries, n_queries, ("part", "query")).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    pairs = rows.join(asked, ["size", "block", "part"]).repartition(n_blocks * n_queries, "block", "part")
+    of = lambda rows: rows.where(usable(F.col("vector"))).select(F.size("vector").alias("size"), "id", "vector")
+    vectors, queries = of(vectors), of(queries)
+    count = 1 + (vectors.agg(F.sum(F.greatest("size", F.lit(32)))).first()[0] or 0) // block_numbers
+    rows = vectors.withColumns({"block": F.pmod(F.xxhash64("id"), F.lit(count)), "asks": F.lit(False)})
+    asked = queries.withColumns({"block": F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1))), "asks": F.lit(True)})
+    order = ["block", "size", "asks"]
+    work = rows.unionByName(asked).repartitionById(int(count), F.col("block").cast("int")).sortWithinPartitions(*order).select(*order, "id", "vector")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, index, current = [], None, None
         for batch in batches:
-            for row in range(batch.num_rows):
-                size, ids, values, query_ids, query_values = (
-                    batch.column(c)[row].as_py() for c in ("size", "row_ids", "row_vectors", "query_ids", "query_vectors"))
-                block = Block(np.frombuffer(ids, np.int64), np.frombuffer(values, np.float64).reshape(-1, size), k + 1)
-                query_ids = np.frombuffer(query_ids, np.int64)
-                found = [block.search(i, q, k) for i, q in zip(query_ids, np.frombuffer(query_values, np.float64).reshape(-1, size))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(query_ids, [len(x) for x, _ in found])), pa.array(np.concatenate([x for x, _ in found])),
-                     pa.array(np.concatenate([s for _, s in found]))], ["query_id", "vec_id", "score"])
-
-    found = pairs.mapInArrow(search, "query_id long, vec_id long, score double")
+            block, size, asks, ids = (batch.column(c).to_numpy(zero_copy_only=False) for c in (*order, "id"))
+            cuts = np.flatnonzero((np.diff(block) != 0) | (np.diff(size) != 0) | (asks[1:] != asks[:-1])) + 1
+            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(ids)]):
+                values = batch.column("vector").slice(start, end - start).flatten().to_numpy(zero_copy_only=False).reshape(end - start, -1)
+                if (block[start], size[start]) != current:
+                    held, index, current = [], None, (block[start], size[start])
+                if not asks[start]:
+                    held.append((ids[start:end], values))
+                    continue
+                if held:
+                    index, held = Block(*map(np.concatenate, zip(*held)), k), []
+                if index is not None:
+                    found = [index.search(i, q) for i, q in zip(ids[start:end], values)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(ids[start:end], [len(x) for x, *_ in found])), pa.array(np.concatenate([x for x, *_ in found])),
+                         pa.array(np.concatenate([s for _, s, _ in found]))], ["query_id", "vec_id", "score"])
+
+    found = work.mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -205,7 +205,7 @@ def test_neighbours_and_odd_vectors(spark):
     odd = [None, [0.0] * 8, [float("nan")] * 8, [None, *[1.0] * 7], [1.0, 2.0]]
     frame = spark.createDataFrame(list(enumerate([*vectors, *odd])), "id long, vector array<double>")
     got = collections.defaultdict(list)
-    for r in neighbours.nearest(frame, frame.where("id % 20 = 0"), 5, block_rows=150, query_rows=10).orderBy("query_id", "rank").collect():
+    for r in neighbours.nearest(frame, frame.where("id % 20 = 0"), 5, block_numbers=150 * 32).orderBy("query_id", "rank").collect():
         got[r.query_id].append(r.vec_id)
     values, hits = np.array(vectors), 0
     for query in range(0, 460, 20):
