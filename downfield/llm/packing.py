@@ -2,16 +2,16 @@
 
 How full the sequences get depends only on how many pieces there are of each
 length, and lengths are bounded by the room. So the plan is made on those few
-counts, whatever the size of the corpus: bin completion takes the longest piece
-left, searches its fillings depth first from the longest pieces down, with the
-best-fit filling as first incumbent, and repeats the best filling as often as
-the counts allow. Spark then numbers the pieces of each length and looks up their
-places.
+counts, whatever the size of the corpus, by bin completion: the longest piece left
+opens a sequence, and a branch is tried for each way to fill it up. Branches end when
+they have wasted more room than a better plan may; the best-fit plan is the first to
+beat. Spark then numbers the pieces of each length and looks up their places.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -24,77 +24,141 @@ from downfield.session import stored
 from downfield.llm.words import text_slices
 
 Filling = tuple[int, ...]
+Plan = list[tuple[Filling, int]]
 
 
-def best_fit(room: int, counts: Mapping[int, int], lengths: list[int]) -> Filling:
-    """Fill room with the longest piece that fits, again and again. lengths: those left, ascending."""
-    taken: list[int] = []
-    at = bisect_right(lengths, room) - 1
-    while at >= 0:
-        if lengths[at] <= room and taken.count(lengths[at]) < counts[lengths[at]]:
-            taken.append(lengths[at])
-            room -= lengths[at]
-            at = min(at, bisect_right(lengths, room) - 1)
-        else:
-            at -= 1
-    return tuple(taken)
-
+def best_fit(counts: Mapping[int, int], room: int) -> Plan:
+    """Fill each sequence with the longest piece that fits, again and again."""
+    counts, plan = {size: n for size, n in counts.items() if n}, []
+    lengths = sorted(counts)
+    while lengths:
+        taken, left, at = [], room, len(lengths) - 1
+        while at >= 0:
+            copies = min(left // lengths[at], counts[lengths[at]])
+            taken += [lengths[at]] * copies
+            left -= copies * lengths[at]
+            at = min(at, bisect_right(lengths, left)) - 1
+        plan.append((tuple(taken), use_up(counts, tuple(taken))))
+        lengths = [size for size in lengths if size in counts]
+    return plan
 
-def complete(room: int, counts: Mapping[int, int], lengths: list[int], steps: int = 3000) -> Filling:
-    """The filling of room that wastes least; of equals, the one with the longest pieces.
 
-    Branches take pieces in descending order, so no filling is seen twice, and one
-    whose pieces could be joined into a longer piece comes after the one with that
-    piece. A branch ends when all pieces it may still take can't beat the incumbent.
-    steps bounds the search; the incumbent then stands, which wastes a little more room.
+def use_up(counts: dict[int, int], filling: Filling, most: int | None = None) -> int:
+    """Take a filling from the counts as often as they, or most, allow; return how often."""
+    sizes = Counter(filling)
+    times = min(counts[size] // n for size, n in sizes.items())
+    times = times if most is None else min(times, most)
+    for size, n in sizes.items():
+        counts[size] -= n * times
+        if not counts[size]:
+            del counts[size]
+    return times
+
+
+def sums(lengths: list[int], counts: Mapping[int, int], room: int) -> list[int]:
+    """For each i, the sums up to room that pieces of lengths[:i] can have, as bits of one number."""
+    reach, inside = [1], (1 << room + 1) - 1
+    for size in lengths:
+        bits, copies, step = reach[-1], min(counts[size], room // size), 1
+        while copies:
+            step = min(step, copies)
+            bits |= bits << size * step & inside
+            copies, step = copies - step, step * 2
+        reach.append(bits)
+    return reach
+
+
+def completions(counts: Mapping[int, int], room: int) -> Iterator[Filling]:
+    """Undominated ways to fill room, the fullest first, and of equals those with the longest pieces first.
+
+    A filling is dominated if some of its pieces can give way to one longer piece that is left:
+    whatever can be packed after it can be packed after the other too. Only sums that can
+    be reached are followed, so no branch ends without a filling.
     """
-    best = best_fit(room, counts, lengths)
-    least = room - sum(best)
-    stack: list[tuple[int, int, Filling]] = [(room, len(lengths), ())]
-    while stack and least and steps:
-        steps -= 1
-        left, top, taken = stack.pop()
-        at = min(top, bisect_right(lengths, left)) - 1
-        while at >= 0 and taken.count(lengths[at]) >= counts[lengths[at]]:
-            at -= 1
-        if at < 0:
+    lengths = sorted(size for size in counts if size <= room)
+    reach = sums(lengths, counts, room)
+    for total in range(room, -1, -1):
+        stack = [(len(lengths), total, ())] if reach[-1] >> total & 1 else []
+        while stack:
+            top, left, taken = stack.pop()
+            if not left:
+                if not dominated(taken, counts, room - total):
+                    yield taken
+                continue
+            at = bisect_right(lengths, left, 0, top) - 1
+            size = lengths[at]
+            if reach[at] >> left & 1:
+                stack.append((at, left, taken))  # without this length
+            stack += [(at, left - n * size, taken + (size,) * n) for n in range(1, min(counts[size], left // size) + 1)
+                      if reach[at] >> left - n * size & 1]
+
+
+def dominated(filling: Filling, counts: Mapping[int, int], waste: int) -> bool:
+    """Whether one more piece fits, or some can give way to a longer one or, if they are several, to one as long as they."""
+    one, more = 0, 0  # sums of one and of several pieces, as bits
+    for size in filling:
+        more |= (more | one) << size
+        one |= 1 << size
+    held = Counter(filling)
+    for size, n in counts.items():
+        if n > held[size]:
+            below = (1 << waste + 1) - 1 << max(size - waste, 0) & (1 << size + 1) - 1  # sums that leave room for size
+            if size <= waste or more & below or one & below & ~(1 << size):
+                return True
+    return False
+
+
+def fewest_sequences(counts: Mapping[int, int], room: int, returns: int = 2000) -> Plan:
+    """Fillings and how often each is used, so that every counted piece is placed in as few sequences as found.
+
+    Depth first: the fullest filling around the longest piece is repeated while pieces last, then
+    others follow one by one. A branch ends when its waste rules out a better plan, the search when
+    none can be better. Packing has no fast exact way, so after the given number of returns
+    from branches the best plan found stands; small tables are searched to the end.
+    """
+    total = sum(size * n for size, n in counts.items())
+    best = best_fit(counts, room)
+    used = sum(times for _, times in best)
+    least, limit = -(-total // room), used  # the search's own plan may equal the best-fit plan, and later ones must beat it
+    start = {size: n for size, n in counts.items() if n}
+    plan: Plan = []
+    levels = [(start, 0, branches(start, room))] if start else []
+    while levels and returns and limit >= least:
+        left, waste, options = levels[-1]
+        filling, most = next(options, (None, 0))
+        if filling is None or waste + room - sum(filling) > limit * room - total:  # later fillings waste no less
+            levels.pop()
+            returns -= 1
+            if levels:
+                plan.pop()
+            continue
+        left = dict(left)
+        times = use_up(left, filling, most)
+        wasted = waste + times * (room - sum(filling))
+        if wasted > limit * room - total:
             continue
-        size = lengths[at]
-        stack.append((left, at, taken))  # without this length
-        if left - size < least:
-            best, least = (*taken, size), left - size
-        if left - size >= lengths[0]:
-            stack.append((left - size, at + 1, (*taken, size)))
-    return best
-
-
-def plan_fillings(counts: Mapping[int, int], room: int, search: bool = True) -> list[tuple[Filling, int]]:
-    """Fillings and how often each is used, so that every counted piece is placed once."""
-    counts = {size: n for size, n in counts.items() if n}
-    lengths, plan = sorted(counts), []
-    while lengths:
-        longest = lengths[-1]
-        counts[longest] -= 1
-        filling = (longest, *(complete if search else best_fit)(room - longest, counts, lengths))
-        counts[longest] += 1
-        times = min(counts[size] // filling.count(size) for size in set(filling))
-        for size in filling:
-            counts[size] -= times
-        lengths = [size for size in lengths if counts[size]]
         plan.append((filling, times))
-    return plan
+        if left:
+            levels.append((left, wasted, branches(left, room)))
+            continue
+        best, limit = list(plan), sum(n for _, n in plan) - 1
+        plan.pop()
+    return best
 
 
-def fewest_sequences(counts: Mapping[int, int], room: int) -> list[tuple[Filling, int]]:
-    """Best-fit decreasing if it meets the bound of full sequences, else the better of it and bin completion."""
-    plain = plan_fillings(counts, room, search=False)
-    used = lambda plan: sum(times for _, times in plan)
-    if used(plain) * room < sum(size * n for size, n in counts.items()) + room:
-        return plain
-    return min(plan_fillings(counts, room), plain, key=used)
+def branches(counts: Mapping[int, int], room: int) -> Iterator[tuple[Filling, int | None]]:
+    """Fillings around the longest piece and how often to use each: the first as often as possible, then all once."""
+    longest = max(counts)
+    rest = {size: n - (size == longest) for size, n in counts.items() if n > (size == longest)}
+    ways = completions(rest, room - longest)
+    first = (longest, *next(ways))
+    yield first, None
+    yield first, 1
+    for way in ways:
+        yield (longest, *way), 1
 
 
-def places(plan: list[tuple[Filling, int]], room: int) -> dict[str, np.ndarray]:
+def places(plan: Plan, room: int) -> dict[str, np.ndarray]:
     """Per length and filling: the first piece number, copies per sequence, first sequence and offset."""
     rows, used, sequence = [], {}, 0
     for filling, times in plan:
