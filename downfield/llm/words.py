@@ -8,6 +8,7 @@ found on the raw bytes of an Arrow column, without making Python strings.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -64,6 +65,16 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
+LONG = 64  # bytes; sums of powers take some pairs of longer words for equal, whatever the base
+
+
+def rehash_long(hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Give long runs of bytes a cryptographic hash in place of the quick one."""
+    for i in np.flatnonzero(ends - starts >= LONG).tolist():
+        hashes[i] = int.from_bytes(blake2b(data[starts[i] : ends[i]], digest_size=8).digest(), "little")
+    return hashes
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
     """Locate and hash the words of texts that lie at data[offsets[i]:offsets[i + 1]]."""
     offsets = offsets.astype(np.int64) - int(offsets[0])
@@ -81,15 +92,18 @@ def find_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -
     if not len(starts):
         return Words(data, none, none, none.astype(np.uint64), first)
     up, down = _powers.upto(len(data))
-    value = _byte_value[_lower[data] if fold_case else data]
+    read = _lower[data] if fold_case else data
+    value = _byte_value[read]
     value *= up[: len(data)]
-    return Words(data, starts, ends, mix(np.add.reduceat(value, starts) * down[starts]), first)
+    hashes = mix(np.add.reduceat(value, starts) * down[starts])
+    return Words(data, starts, ends, rehash_long(hashes, read, starts, ends), first)
 
 
 def hash_runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Hash the bytes from each start to the next one, blanks included."""
     up, down = _powers.upto(len(data))
-    return mix(np.add.reduceat(_any_value[data] * up[: len(data)], starts) * down[starts])
+    hashes = mix(np.add.reduceat(_any_value[data] * up[: len(data)], starts) * down[starts])
+    return rehash_long(hashes, data, starts, np.append(starts[1:], len(data)))
 
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
