@@ -31,7 +31,7 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = ("page_id long, url string, payload_digest string, payload_bytes long, record_type string, refers_to long, "
          "archive string, offset long, length long")
-NEAR, MOST = 1 << 16, 1 << 23  # bytes skipped within one read, and most bytes of one read
+NEAR, MOST = 1 << 16, 1 << 22  # bytes skipped within one read, and most bytes of one read
 
 
 def record(page: int, url: str | None, payload: bytes, digest: str, first: int | None, date: str) -> bytes:
@@ -114,14 +114,21 @@ def joined_reads(places: list[tuple[str, int, int]]) -> Iterator[tuple[str, int,
         yield run
 
 
+def read_tasks(index: DataFrame) -> int:
+    """How many tasks share the reading of an index's records, two reads each on average."""
+    return 1 + (index.agg(F.sum("length")).first()[0] or 0) // (2 * MOST)
+
+
 def read_records(index: DataFrame) -> DataFrame:
     """Read the records that index rows point to: page_id, url, record_type, refers_to, payload_digest, payload_bytes, html.
 
     A response's digest and size are taken from the payload read; a revisit has no
-    payload and gives those of its header.
+    payload and gives those of its header. The index is small beside the records, so the
+    number of tasks follows from the bytes to read.
     """
-    places = index.select("archive", "offset", "length").repartition("archive", F.floor(F.col("offset") / MOST)).sortWithinPartitions(
-        "archive", "offset")
+    tasks = read_tasks(index)
+    places = index.select("archive", "offset", "length").repartition(
+        tasks, "archive", F.floor(F.col("offset") / MOST)).sortWithinPartitions("archive", "offset")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -150,6 +150,17 @@ def test_coding_equals_the_tokenizers_library(texts, name):
         assert work.decode(ids.view(np.int32), first).to_pylist() == [known.decode(x, skip_special_tokens=False) for x in want]
 
 
+def test_long_words_of_one_pattern_are_told_apart():
+    from tokenizers import Tokenizer
+
+    # The words differ in every letter, yet sums of powers modulo 2**64 are the same for both.
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    pair = ["".join("ab"[b ^ flip] for b in bits) for flip in (0, 1)]
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids, first = byte_pairs.PairCoder(byte_pairs.read_spec("word_bpe_49k.json")).encode([" ".join(pair), pair[1]])
+    assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == [x.ids for x in known.encode_batch([" ".join(pair), pair[1]], add_special_tokens=False)]
+
+
 def test_coded_column_round_trip(docs, texts):
     coded = {r.doc_id: r for r in byte_pairs.encode_texts(docs, byte_pairs.read_spec("byte_bpe_50k.json")).collect()}
     assert {i: r.decoded for i, r in coded.items()} == {i: t or "" for i, t in enumerate(texts)}
@@ -182,6 +193,37 @@ def test_packed_documents_show_checksums_of_their_ids(docs, tmp_path):
     assert {(r.doc_id, r.piece): r.ids_crc32 for r in shown.collect()} == {k: zlib.crc32(x) for k, x in ids.items()}
 
 
+def fewest_bins(sizes, room):
+    """The optimum by trying every bin for every piece."""
+    best = [len(sizes)]
+
+    def place(rest, bins):
+        if len(bins) < best[0] and not rest:
+            best[0] = len(bins)
+        elif len(bins) < best[0]:
+            for i, filled in enumerate(bins):
+                if filled + rest[0] <= room:
+                    place(rest[1:], [*bins[:i], filled + rest[0], *bins[i + 1:]])
+            place(rest[1:], [*bins, rest[0]])
+
+    place(sorted(sizes, reverse=True), [])
+    return best[0]
+
+
+def test_packing_plans_are_optimal_on_small_tables():
+    pick, beaten = random.Random(1), 0
+    for _ in range(300):
+        room = pick.choice([10, 20, 37])
+        sizes = [pick.randint(*pick.choice([(1, room), (room // 4, room // 2 + 1)])) for _ in range(pick.randint(0, 9))]
+        plan = packing.fewest_sequences(collections.Counter(sizes), room)
+        placed = collections.Counter(size for filling, times in plan for size in filling * times)
+        assert placed == collections.Counter(sizes) and all(sum(filling) <= room for filling, _ in plan)
+        used = sum(times for _, times in plan)
+        assert used == fewest_bins(sizes, room)
+        beaten += used < sum(times for _, times in packing.best_fit(collections.Counter(sizes), room))
+    assert beaten
+
+
 def test_bin_completion_beats_best_fit():
     counts = collections.Counter([6, 5, 5, 4, 4, 3, 3])  # best fit needs four bins of ten
     used = lambda plan: sum(times for _, times in plan)
@@ -229,6 +271,11 @@ def test_archives_round_trip(spark, tmp_path):
     assert [r.page_id for r in web_archives.read_records(index.where("page_id = 5")).collect()] == [5]
 
 
+def test_record_bytes_decide_how_many_tasks_read_them(spark):
+    index = spark.createDataFrame([("a", i * 10**6, 10**6) for i in range(90)], "archive string, offset long, length long")
+    assert web_archives.read_tasks(index) == 1 + 90 * 10**6 // (2 * web_archives.MOST) and web_archives.read_tasks(index.limit(0)) == 1
+
+
 def test_site_quality_on_held_out_rows(spark):
     # Made-up documents: good prose and shouted repeats, on sites that differ in their share of both.
     pick = random.Random(8)
