@@ -87,13 +87,28 @@ def standard_rules(text: str = "text") -> list[Rule]:
     ]
 
 
-def order_rules(sample: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
-    """Rules by rejections per second on the sample, the best first; ties keep their order."""
+def order_rules(sample: DataFrame, rules: Sequence[Rule], times: int = 20) -> list[Rule]:
+    """Rules by rejections per second on the sample, the best first; ties keep their order.
+
+    sample is read before any rule is timed. A rule runs on every row many times over, and
+    what the same job takes without a rule is no cost of the rule.
+    """
+    rows = sample.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.lit(times))))
+
+    def timed(rejects: Column) -> tuple[float, int]:
+        best = float("inf")
+        for _ in range(2):
+            began = time.perf_counter()
+            rejected = rows.agg(F.count_if(rejects)).first()[0]
+            best = min(best, time.perf_counter() - began)
+        return best, rejected // times
+
+    sample.count()
+    idle, _ = timed(F.col("_turn") < 0)
     rated = []
     for rule in rules:
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule.rejects)).first()[0]
-        rated.append((-rejected / max(time.perf_counter() - began, 1e-3), len(rated), rule))
+        seconds, rejected = timed(rule.rejects)
+        rated.append((-rejected / max(seconds - idle, 1e-3), len(rated), rule))
     return [rule for _, _, rule in sorted(rated, key=lambda x: x[:2])]
 
 
