@@ -12,6 +12,8 @@ All of it is DataFrame expressions. Texts without a match are returned as they a
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,13 +39,13 @@ HINT = "[0-9@]|AKIA|[a-f]{40}"  # every match of ANY has one; most texts don't,
 FIRST_DAY, DAYS = "1900-01-01", 73_049  # to 2099-12-31
 
 
-def keyed_number(key: str, *parts: Column) -> Column:
+def keyed_number(key: Column | str, *parts: Column) -> Column:
     """A number of 60 bits that depends on the key and all parts."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), *parts), 256)
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
 
-def permute(number: Column, left: int, right: int, key: str, kind: str) -> Column:
+def permute(number: Column, left: int, right: int, key: Column | str, kind: str) -> Column:
     """Move a number in [0, left * right) to another one there, reversibly under the key.
 
     A Feistel network over number = l * right + r: by turns l moves by a keyed
@@ -79,7 +81,7 @@ def refill(shape: Column, digits: Column) -> Column:
                        lambda s: s["out"])
 
 
-def permuted_digits(digits: Column, key: str, kind: str) -> Column:
+def permuted_digits(digits: Column, key: Column | str, kind: str) -> Column:
     """Permute a string of 12 to 18 digits among those of its length."""
     result = F.lit(None).cast("string")
     for n in range(12, 19):
@@ -89,7 +91,7 @@ def permuted_digits(digits: Column, key: str, kind: str) -> Column:
     return result
 
 
-def card(found: Column, key: str) -> Column:
+def card(found: Column, key: Column | str) -> Column:
     """Permute all digits but the last, which keeps the number valid; other numbers stay."""
     digits = F.regexp_replace(found, r"\D", "")
     moved = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
@@ -140,7 +142,7 @@ def digit_parts(run: Column) -> Column:
     return bind(F.split(run, r"(?<=\d)(?=[ -])"), lambda numbers: bind(card_places(numbers), lambda places: cut(numbers, places)))
 
 
-def phone(found: Column, key: str) -> Column:
+def phone(found: Column, key: Column | str) -> Column:
     """Permute the ten national digits; a country code stays."""
     digits = F.regexp_replace(found, r"\D", "")
     national = F.right(digits, F.lit(10))
@@ -148,7 +150,7 @@ def phone(found: Column, key: str) -> Column:
     return refill(found, F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), moved))
 
 
-def ip(found: Column, key: str) -> Column:
+def ip(found: Column, key: Column | str) -> Column:
     """Permute an address among all addresses."""
     number = F.aggregate(F.split(found, r"\."), F.lit(0).cast("long"), lambda n, x: n * 256 + x.cast("long"))
     moved = permute(number, 1 << 16, 1 << 16, key, "ip")
@@ -156,7 +158,7 @@ def ip(found: Column, key: str) -> Column:
                                     lambda unit: (F.floor(moved / unit) % 256).cast("string")), ".")
 
 
-def date(found: Column, key: str) -> Column:
+def date(found: Column, key: Column | str) -> Column:
     """Permute a valid date among the days of 1900 to 2099; month before day in slashed dates."""
     dashed = found.contains("-")
     day = F.when(dashed, F.try_to_date(found, "yyyy-MM-dd")).otherwise(F.try_to_date(found, "M/d/yyyy"))
@@ -166,7 +168,7 @@ def date(found: Column, key: str) -> Column:
                   .otherwise(F.date_format(moved, "M/d/yyyy"))).otherwise(found)
 
 
-def letters(found: Column, key: str, kind: str) -> Column:
+def letters(found: Column, key: Column | str, kind: str) -> Column:
     """Replace each letter and digit by a keyed one of its kind; longer texts take more digests."""
     small, large = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -179,7 +181,7 @@ def letters(found: Column, key: str, kind: str) -> Column:
     return F.array_join(F.transform(F.filter(F.split(found, ""), lambda c: c != ""), other), "")
 
 
-def pseudonym(found: Column, key: str) -> Column:
+def pseudonym(found: Column, key: Column | str) -> Column:
     """The pseudonym of one value. Of an e-mail address, the domain's last part stays."""
     is_a = lambda kind: found.rlike(f"^(?:{FORMATS[kind]})$")
     name, ending = F.regexp_extract(found, r"^(.*)(\.[^.]*)$", 1), F.regexp_extract(found, r"^(.*)(\.[^.]*)$", 2)
@@ -196,8 +198,11 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", count: str | Non
 
     count names a column for how many values were replaced. A null text stays
     null, with a count of 0. Numbers that fail their check (cards) and impossible
-    dates are no personal data and stay.
+    dates are no personal data and stay. Columns of docs named _key, _parts or _new are dropped.
     """
+    # As the result of a subquery, the key shows neither in query plans nor in logs of them.
+    docs = docs.withColumn("_key", docs.sparkSession.createDataFrame([(key,)], "key string").scalar())
+    key = F.col("_key")
     body = F.col(text)
     single = rf"[^\d -]|^(?:{FORMATS['access_key']}|{FORMATS['date']}|{FORMATS['phone']})$"
     work = docs.withColumn("_parts", F.when(body.rlike(HINT) & body.rlike(ANY), F.flatten(F.transform(parts(body, ANY), lambda x: F.when(
@@ -206,12 +211,20 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", count: str | Non
     if count:
         work = work.withColumn(count, F.when(F.col("_parts").isNotNull(), F.size(F.filter(
             F.arrays_zip(F.col("_parts.text").alias("a"), F.col("_new").alias("b")), lambda x: x["a"] != x["b"]))).otherwise(0))
-    return work.withColumn(text, F.coalesce(F.array_join("_new", ""), body)).drop("_parts", "_new")
+    return work.withColumn(text, F.coalesce(F.array_join("_new", ""), body)).drop("_parts", "_new", "_key")
+
+
+_own_keys: dict[str, str] = {}
 
 
 def secret_key(spark: SparkSession) -> str:
-    """The pseudonym key from the session setting spark.downfield.pseudonymKey; a fixed one for trials."""
-    return spark.conf.get("spark.downfield.pseudonymKey", "trial key")
+    """The pseudonym key from the session setting spark.downfield.pseudonymKey.
+
+    Without it every application draws a key of its own: values stay linked within its
+    results, but not with those of others.
+    """
+    return spark.conf.get("spark.downfield.pseudonymKey", None) or _own_keys.setdefault(
+        spark.sparkContext.applicationId, secrets.token_hex(32))
 
 
 def pseudonymize_documents(spark: SparkSession, folder: str) -> DataFrame:
