@@ -98,6 +98,8 @@ class Parser:
 
     def identify(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Language of each text and a score from 0 to 1: how far the second best is behind."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         symbols = self.read("\n".join(texts) + "\n")
         sizes = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
         ends = np.cumsum(sizes)
@@ -125,20 +127,25 @@ class Parser:
 
 
 def sample_texts(labelled: DataFrame, letters: int = 40_000, rows: int = 400, text: str = "text",
-                 language: str = "lang") -> dict[str, str]:
-    """One sample text per language, of at most the given characters from about rows documents.
+                 language: str = "lang", key: str = "doc_id") -> dict[str, str]:
+    """One sample text per language, of about the given characters from about rows documents.
 
-    The rows are chosen by a hash of their texts' lengths and keys, evenly over the whole table.
+    A hash of the keys chooses the rows, evenly over the whole table, and the place of the piece
+    that each gives. Where a language has fewer rows, each gives more. Without labelled rows
+    there are no samples.
     """
-    counts = labelled.groupBy(language).count().collect()  # a row for each language
-    share = F.create_map(*[F.lit(x) for r in counts for x in (r[language], min(1.0, rows / r["count"]))]) if counts else None
-    if share is None:
+    counts = {r[language]: r["count"] for r in labelled.groupBy(language).count().collect()}  # a row for each language
+    if not counts:
         return {}
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col(language)] * (1 << 20))
-    piece = F.substring(F.col(text), 1, max(1, 4 * letters // rows))
+    of = lambda value: F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, value(n))])[F.col(language)]
+    place = F.pmod(F.xxhash64(key), F.lit(1 << 20))
+    chosen = labelled.where(place < of(lambda n: min(1.0, rows / n)) * (1 << 20))
+    size = of(lambda n: letters // min(rows, n) + 1)
+    start = F.pmod(F.xxhash64(F.lit("piece"), key), F.greatest(F.length(text) - size, F.lit(1))).cast("int") + 1
+    pieces = chosen.select(language, place.alias("place"), F.col(text).substr(start, size).alias("piece"))
     samples: dict[str, str] = {}
-    for row in chosen.select(language, piece.alias("piece")).where(F.col("piece").rlike(r"\p{L}")).collect():
-        samples[row[0]] = (samples.get(row[0], "") + "\n" + row[1])[:letters]
+    for row in sorted(pieces.where(F.col("piece").rlike(r"\p{L}")).collect(), key=lambda r: (r["place"], r["piece"])):
+        samples[row[language]] = samples.get(row[language], "") + "\n" + row["piece"]
     return samples
 
 
@@ -148,7 +155,7 @@ _parsers: dict[int, Parser] = {}
 def identify(docs: DataFrame, samples: Mapping[str, str], text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, from the text alone.
 
-    A text that is null or has no letter gets 'und' and 0. Of languages that need
+    A text that is null or has no letter gets 'und' and 0, and so do all texts if there are no samples. Of languages that need
     equally many bits, the first by name wins.
     """
     docs = docs.drop("lang_pred", "score")

@@ -130,6 +130,14 @@ def test_cards_beside_other_numbers(spark):
     assert new[11].text == "7 " * 30_000 + moved
 
 
+def test_pseudonym_key_stays_out_of_plans(spark):
+    frame = spark.createDataFrame([("ann@example.com",)], "text string")
+    hidden = pseudonyms.pseudonymize(frame, "made-up key 7")
+    hidden.collect()
+    assert "made-up key 7" not in hidden._jdf.queryExecution().toString()
+    assert len(pseudonyms.secret_key(spark)) == 64 and pseudonyms.secret_key(spark) == pseudonyms.secret_key(spark)
+
+
 def test_feistel_is_a_permutation(spark):
     numbers = spark.range(0, 35).select(pseudonyms.permute(F.col("id"), 7, 5, "key", "test").alias("n")).collect()
     assert sorted(r.n for r in numbers) == list(range(35))
@@ -241,6 +249,22 @@ def test_languages_on_held_out_texts(spark):
         assert row.lang_pred == {90: "und", 91: "und", 92: "aa"}.get(row.doc_id, row.lang) and 0 <= row.score <= 1
 
 
+def test_languages_without_labels_and_of_sorted_tables(spark):
+    # Made-up texts: the first half of the table knows one word, the second half another.
+    frame = spark.createDataFrame([(i, "aa", ("first " if i < 500 else "second ") * 50) for i in range(1000)], "doc_id long, lang string, text string")
+    row = languages.identify(frame.limit(1), languages.sample_texts(frame.limit(0))).first()
+    assert (row.lang_pred, row.score) == ("und", 0.0)
+    sample = languages.sample_texts(frame)["aa"]
+    assert 30_000 < len(sample) < 50_000 and 0.7 < sample.count("first") / sample.count("second") < 1.4
+
+
+def test_costly_rules_come_late(spark):
+    rows = spark.range(2000).withColumn("text", F.repeat(F.concat(F.col("id").cast("string"), F.lit("ab ")), 2000))
+    slow = F.regexp_count("text", F.lit("(a|b)+ (a|c)")) < 0
+    rules = [quality_rules.Rule("slow", slow | (F.col("id") % 2 == 0)), quality_rules.Rule("quick", F.col("id") % 2 == 0)]
+    assert [r.name for r in quality_rules.order_rules(rows, rules, 2)] == ["quick", "slow"]
+
+
 def test_neighbours_and_odd_vectors(spark):
     random_numbers = np.random.default_rng(3)
     vectors = [*random_numbers.standard_normal((400, 8)).tolist(), *[[1.0] * 8] * 60]
