@@ -7,10 +7,11 @@ equal windows have equal anchors, and neighbouring windows mostly share theirs,
 they travel together as one stretch of text. Anchors that too many windows share are
 dealt out by their whole window instead, a longer prefix that splits them up.
 
-Within a group, suffixes that agree on a whole window hang below one node of the
-group's suffix tree that is at least that deep. These are the nodes that make
-repeats, so they are the only ones built: a sort of the windows' hashes brings their
-leaves together. Neighbouring leaves of such nodes join into the longest repeats.
+Within a group, the suffix tree is built from the root down. Suffixes that agree on
+a prefix of 5 words share a node; sorting brings them together. They are parted again by their first 10
+words, then by 20 and so on, until nodes are a whole window deep. A suffix alone at
+its node is a leaf and drops out, so each level sorts only what the one above left.
+Suffixes below the deepest nodes are the repeats; neighbouring ones join into the longest.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from downfield.session import stored
 from downfield.llm.words import STEP, Words, column_bytes, column_words, find_words, mix, text_slices
 
 PHRASE = 5
-GROUP_WINDOWS = 3_000_000  # most windows dealt to one group; about 200 MB while it is worked on
+GROUP_WINDOWS = 2_000_000  # most windows dealt to one group; about 200 MB while it is worked on
 PARCEL = 1 << 24  # bytes of text that a task gathers before it sends each group its part
 
 
@@ -148,23 +149,45 @@ def unpacked(group: pa.Table, limit: int = 1 << 20) -> Iterator[tuple[np.ndarray
         yield tuple(map(np.concatenate, zip(*run)))
 
 
+def prefixes(hashes: np.ndarray, window: int) -> list[np.ndarray]:
+    """Hashes of the first 5, 10, 20, ... words and of all of every window, one array for each depth of the tree."""
+    size, depth, runs = len(hashes) - window + 1, PHRASE, run_hashes(hashes, PHRASE)
+    levels = [runs[:size]]
+    while depth * 2 <= window:
+        runs, depth = mix(runs[:-depth] * STEP + runs[depth:]), depth * 2
+        levels.append(runs[:size])
+    if depth < window:  # two runs that overlap cover the window
+        levels.append(mix(runs[:size] * STEP + runs[window - depth : window - depth + size]))
+    return levels
+
+
+def below_deep_nodes(levels: list[np.ndarray]) -> np.ndarray:
+    """Which suffixes share a node with others at every level, in ascending order. Uses up levels."""
+    shared = np.arange(len(levels[0]), dtype=np.int32)
+    while levels:
+        prefix = levels.pop(0)[shared]
+        order = np.argsort(prefix)
+        equal = np.diff(prefix[order]) == 0
+        several = np.zeros(len(prefix), bool)
+        several[order[1:][equal]] = several[order[:-1][equal]] = True
+        shared = shared[several]
+    return shared
+
+
 def deep_repeats(group: pa.Table, window: int) -> pa.Table:
     """Word ranges (id, first, last) of the windows of a group that share a node at least window deep."""
-    keys, places, leaves = [], [], []
+    keys, places, levels = [], [], []
     for key, place, length, texts in unpacked(group):
         words = find_words(texts, np.concatenate([[0], np.cumsum(length, dtype=np.int64)]))
         windows = np.diff(words.first) - window + 1
         stretch = np.repeat(np.arange(len(key)), windows)
         turn = np.arange(len(stretch)) - np.repeat(np.cumsum(windows) - windows, windows)
         keys.append(key[stretch])
-        places.append(place[stretch] + turn)
-        leaves.append(run_hashes(words.hashes, window)[words.first[stretch] + turn])
-    keys, places, leaves = map(np.concatenate, (keys, places, leaves))
-    order = np.argsort(leaves)
-    equal = leaves[order][1:] == leaves[order][:-1]
-    repeated = np.zeros(len(leaves), bool)
-    repeated[order[1:][equal]] = repeated[order[:-1][equal]] = True
-    keys, places = keys[repeated], places[repeated]
+        places.append((place[stretch] + turn).astype(np.int32))
+        levels.append([level[words.first[stretch] + turn] for level in prefixes(words.hashes, window)])
+    depths = range(len(levels[0]))
+    repeated = below_deep_nodes([np.concatenate([part.pop(0) for part in levels]) for _ in depths])
+    keys, places = (np.concatenate(x)[repeated] for x in (keys, places))
     new = np.flatnonzero(np.concatenate([[True], (np.diff(keys) != 0) | (np.diff(places) != 1)])) if len(keys) else []
     last = places[np.append(new[1:], len(places)) - 1] if len(keys) else places
     return pa.table({"id": keys[new] if len(keys) else keys, "first": pa.array(places[new] if len(keys) else places, pa.int32()),
