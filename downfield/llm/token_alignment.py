@@ -34,7 +34,7 @@ from downfield.llm.words import text_slices
 from downfield.session import stored
 
 BREAK = re.compile(r"(?<=\S) ")  # neither tokenizer joins what lies on both sides of such a space
-BLOCK_BYTES = 1 << 23  # text of one block, unless a single one is longer
+BLOCK_BYTES = 1 << 22  # text of one block, unless a single one is longer
 SHIFT = 32  # a pair's code: first id, then second id in so many bits
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 CODED = {"pair": np.int32, "plane": np.uint8, "size": np.int32, "slot": np.uint16, "bits": np.uint8}
