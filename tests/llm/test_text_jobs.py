@@ -76,6 +76,17 @@ def test_repeated_passages(docs, texts):
     assert passages.remove_repeats(empty(docs)).count() == 0
 
 
+@pytest.mark.parametrize("window", [5, 7, 10, 35, 50])
+def test_suffixes_below_deep_nodes_are_those_that_occur_again(window):
+    pick = np.random.default_rng(window)
+    words = pick.integers(0, 3, 400)
+    words[200:260] = words[20:80]
+    windows = [tuple(words[i:i + window]) for i in range(len(words) - window + 1)]
+    seen = collections.Counter(windows)
+    levels = passages.prefixes(passages.mix(words.astype(np.uint64) + np.uint64(7)), window)
+    assert passages.below_deep_nodes(levels).tolist() == [i for i, w in enumerate(windows) if seen[w] > 1]
+
+
 def test_near_duplicate_groups(docs, texts):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = []
