@@ -13,6 +13,7 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -108,41 +109,47 @@ def dominated(filling: Filling, counts: Mapping[int, int], waste: int) -> bool:
     return False
 
 
-def fewest_sequences(counts: Mapping[int, int], room: int, returns: int = 2000) -> Plan:
+def fewest_sequences(counts: Mapping[int, int], room: int, returns: int = 50) -> Plan:
     """Fillings and how often each is used, so that every counted piece is placed in as few sequences as found.
 
     Depth first: the fullest filling around the longest piece is repeated while pieces last, then
     others follow one by one. A branch ends when its waste rules out a better plan, the search when
     none can be better. Packing has no fast exact way, so after the given number of returns
-    from branches the best plan found stands; small tables are searched to the end.
+    from branches the best plan found stands; with enough of them, the plan is the best there is.
     """
     total = sum(size * n for size, n in counts.items())
     best = best_fit(counts, room)
-    used = sum(times for _, times in best)
-    least, limit = -(-total // room), used  # the search's own plan may equal the best-fit plan, and later ones must beat it
-    start = {size: n for size, n in counts.items() if n}
+    least, limit = -(-total // room), sum(times for _, times in best)  # the first plan may equal the best-fit plan
+    left = {size: n for size, n in counts.items() if n}
     plan: Plan = []
-    levels = [(start, 0, branches(start, room))] if start else []
-    while levels and returns and limit >= least:
-        left, waste, options = levels[-1]
+    waste, tried, options = [0], [0], branches(left, room)  # of each open branch; only the last one's options are held
+    while left and returns and limit >= least:
+        allowed = limit * room - total
         filling, most = next(options, (None, 0))
-        if filling is None or waste + room - sum(filling) > limit * room - total:  # later fillings waste no less
-            levels.pop()
+        tried[-1] += 1
+        if filling is not None and waste[-1] + room - sum(filling) <= allowed:  # later fillings waste no less
+            times = use_up(left, filling, most)
+            plan.append((filling, times))
+            waste.append(waste[-1] + times * (room - sum(filling)))
+            tried.append(0)
+            if left and waste[-1] <= allowed:
+                options = branches(left, room)
+                continue
+            if not left and waste[-1] <= allowed:
+                best, limit = list(plan), sum(n for _, n in plan) - 1
+            returned = False
+        else:
+            returned = True
+        if len(tried) == 1:
+            break
+        waste.pop()
+        tried.pop()
+        filling, times = plan.pop()
+        for size in filling:
+            left[size] = left.get(size, 0) + times
+        if returned:
             returns -= 1
-            if levels:
-                plan.pop()
-            continue
-        left = dict(left)
-        times = use_up(left, filling, most)
-        wasted = waste + times * (room - sum(filling))
-        if wasted > limit * room - total:
-            continue
-        plan.append((filling, times))
-        if left:
-            levels.append((left, wasted, branches(left, room)))
-            continue
-        best, limit = list(plan), sum(n for _, n in plan) - 1
-        plan.pop()
+        options = islice(branches(left, room), tried[-1], None)
     return best
 
 

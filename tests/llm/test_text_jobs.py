@@ -234,7 +234,7 @@ def test_packing_plans_are_optimal_on_small_tables():
     for _ in range(300):
         room = pick.choice([10, 20, 37])
         sizes = [pick.randint(*pick.choice([(1, room), (room // 4, room // 2 + 1)])) for _ in range(pick.randint(0, 9))]
-        plan = packing.fewest_sequences(collections.Counter(sizes), room)
+        plan = packing.fewest_sequences(collections.Counter(sizes), room, returns=10**6)
         placed = collections.Counter(size for filling, times in plan for size in filling * times)
         assert placed == collections.Counter(sizes) and all(sum(filling) <= room for filling, _ in plan)
         used = sum(times for _, times in plan)
