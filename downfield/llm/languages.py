@@ -24,7 +24,9 @@ from pyspark.sql.types import StructType
 
 from downfield.llm.words import text_slices
 
-SYMBOLS = 64  # 0 for all that isn't a letter, the last one for letters too rare for their own
+SYMBOLS = 64  # 0 for all that isn't a letter, then one for each common letter
+LEADS, DIGITS = 8, 16  # the last symbols write rarer letters: each a lead and two digits, so that no letter begins within another
+RARE = LEADS * DIGITS**2
 LINE = 128  # letters that one walker reads; a phrase ends there at the latest
 UNKNOWN = "und"
 
@@ -65,15 +67,17 @@ class Parser:
         self.languages = sorted(samples)
         letters = np.array([ord(c) for x in samples.values() for c in x.lower() if c.isalpha()], np.int64)
         values, counts = np.unique(letters, return_counts=True)
-        own = values[np.argsort(-counts, kind="stable")][: SYMBOLS - 2]
-        self.symbol = np.zeros(0x110000, np.uint8)
-        self.symbol[[c for c in range(0x110000) if chr(c).isalpha()]] = SYMBOLS - 1
-        self.symbol[own] = np.arange(1, len(own) + 1)
-        self.symbol[[ord(chr(c).upper()) for c in own if len(chr(c).upper()) == 1]] = [
-            self.symbol[c] for c in own if len(chr(c).upper()) == 1]
+        known = values[np.argsort(-counts, kind="stable")]
+        common = SYMBOLS - LEADS - DIGITS - 1
+        self.code = np.zeros(0x110000, np.int16)  # a symbol, or SYMBOLS and the number of a rarer letter
+        self.code[[c for c in range(0x110000) if chr(c).isalpha()]] = SYMBOLS + RARE - 1  # letters in no sample
+        self.code[known[:common]] = np.arange(1, len(known[:common]) + 1)
+        self.code[known[common:]] = SYMBOLS + np.arange(len(known[common:])) % (RARE - 1)
+        self.code[[ord(chr(c).upper()) for c in known if len(chr(c).upper()) == 1]] = [
+            self.code[c] for c in known if len(chr(c).upper()) == 1]
         self.tables, self.bits = [], []
         for name in self.languages:
-            read = self.read(samples[name])
+            read, _ = self.read(samples[name])
             moves = suffix_automaton(read[(read > 0) | (np.append(1, read[:-1]) > 0)].tolist())
             table = np.full((len(moves), SYMBOLS), -1, np.int32)
             for state, targets in enumerate(moves):
@@ -82,9 +86,17 @@ class Parser:
             self.tables.append(np.where(table < 0, start + 1, table).ravel())
             self.bits.append(np.log2(len(moves) + 1))
 
-    def read(self, text: str) -> np.ndarray:
-        """Symbols of a text."""
-        return self.symbol[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
+    def read(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Symbols of a text, and the place behind those of each character."""
+        code = self.code[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
+        rare = code >= SYMBOLS
+        width = np.where(rare, 3, 1)
+        ends, symbols = np.cumsum(width), np.repeat(code, width)
+        number = code[rare] - SYMBOLS
+        symbols[ends[rare] - 3] = SYMBOLS - DIGITS - LEADS + number // DIGITS**2
+        symbols[ends[rare] - 2] = SYMBOLS - DIGITS + number // DIGITS % DIGITS
+        symbols[ends[rare] - 1] = SYMBOLS - DIGITS + number % DIGITS
+        return symbols, ends
 
     def phrases(self, lines: np.ndarray) -> np.ndarray:
         """Phrases that each language needs for each line; a line is a column of symbols."""
@@ -100,9 +112,8 @@ class Parser:
         """Language of each text and a score from 0 to 1: how far the second best is behind."""
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
-        symbols = self.read("\n".join(texts) + "\n")
-        sizes = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
-        ends = np.cumsum(sizes)
+        symbols, behind = self.read("\n".join(texts) + "\n")
+        ends = behind[np.cumsum(np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))) - 1]
         keep = (symbols > 0) | (np.append(0, symbols[:-1]) > 0)  # a run of other characters counts as one blank
         kept = np.concatenate([[0], np.cumsum(keep)])[np.concatenate([[0], ends])]
         letters = np.diff(np.concatenate([[0], np.cumsum(symbols > 0)])[np.concatenate([[0], ends])])

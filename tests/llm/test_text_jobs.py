@@ -260,6 +260,16 @@ def test_languages_on_held_out_texts(spark):
         assert row.lang_pred == {90: "und", 91: "und", 92: "aa"}.get(row.doc_id, row.lang) and 0 <= row.score <= 1
 
 
+def test_languages_of_many_letters(spark):
+    # Made-up languages: equally many letters, none in both, so that only letters tell short texts apart.
+    pick = random.Random(2)
+    letters = {"aa": [chr(0x4E00 + 2 * i) for i in range(600)], "bb": [chr(0x4E01 + 2 * i) for i in range(600)]}
+    rows = [(i, ("aa", "bb")[i % 2], "".join(pick.choices(letters[("aa", "bb")[i % 2]], k=200 if i < 100 else 20))) for i in range(200)]
+    frame = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = languages.identify(frame, languages.sample_texts(frame.where("doc_id < 100"))).where("doc_id >= 100").collect()
+    assert sum(r.lang_pred == r.lang for r in found) >= 97
+
+
 def test_languages_without_labels_and_of_sorted_tables(spark):
     # Made-up texts: the first half of the table knows one word, the second half another.
     frame = spark.createDataFrame([(i, "aa", ("first " if i < 500 else "second ") * 50) for i in range(1000)], "doc_id long, lang string, text string")
