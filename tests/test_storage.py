@@ -7,13 +7,14 @@ import shutil
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from downfield.plans import pipelines
 from downfield.sources import pages
 from downfield.sources.exports import type_play_rows
-from downfield.sources.tables import read_table
+from downfield.sources.tables import SOURCE_TABLES, read_table
 from downfield.sources.writers import read_games, replace_games, write_season_table
-from downfield.streaming import ingest
+from downfield.streaming import ingest, jobs
 from tests.frames import canonical
 
 
@@ -191,3 +192,22 @@ def test_csv_export_can_split_large_seasons(spark, small_dir, tmp_path):
     assert back.count() == rows.count()
     assert canonical(back.select("play_num", "grade").collect()) == \
         canonical(rows.select("play_num", "grade").collect())
+
+
+def in_folders(small_dir, tmp_path):
+    """The small tables, each stored as a folder of two files."""
+    for name in SOURCE_TABLES:
+        rows = pq.read_table(os.path.join(small_dir, f"{name}.parquet"))
+        folder = tmp_path / f"{name}.parquet"
+        folder.mkdir()
+        half = rows.num_rows // 2
+        pq.write_table(rows.slice(0, half), str(folder / "part-0.parquet"))
+        pq.write_table(rows.slice(half), str(folder / "part-1.parquet"))
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("job", ["stream_schedule_links"])
+def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path, job):
+    run = getattr(jobs, job)
+    expected = canonical(run(spark, small_dir).collect())
+    assert expected and canonical(run(spark, in_folders(small_dir, tmp_path)).collect()) == expected
