@@ -206,7 +206,7 @@ def in_folders(small_dir, tmp_path):
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("job", ["stream_schedule_links", "ingest_new_game_pages", "ingest_new_drive_pages"])
+@pytest.mark.parametrize("job", ["stream_schedule_links", "ingest_new_game_pages", "ingest_new_drive_pages", "stream_merge_play_exports"])
 def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path, job):
     run = getattr(jobs, job)
     expected = canonical(run(spark, small_dir).collect())
