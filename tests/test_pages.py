@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from downfield.plans import block_games, flat_games, schedules
-from downfield.sources import pages
+from downfield.sources import html_parse, pages
 
 BLOCK_CLASSES = "sidearm-table overall-stats highlight-hover collapse-on-small"
 
@@ -298,3 +298,13 @@ def test_season_drives_of_both_layouts(spark, folder):
     report = pipelines.schedule_to_drive_report(spark, folder).collect()
     assert {(r.team, r.opponent, r.n_drives, r.n_scoring) for r in report} == {
         ("TÉST & CO", "RIVAL U", 1, 1), ("FLAT U", "RIVAL STATE", 1, 1)}
+
+
+def test_pages_are_read_a_few_at_a_time():
+    sizes = [400_000, 400_000, 400_000, 3_000_000, None, 10]
+    batch = pa.RecordBatch.from_pydict({
+        "page_id": list(range(len(sizes))), "layout": ["block"] * len(sizes),
+        "html": pa.array([None if n is None else "x" * n for n in sizes], pa.string())})
+    for reader in (html_parse.parse_page_batches, html_parse.schedule_href_batches):
+        got = [b.column("page_id").to_pylist() for b in reader([batch, batch.slice(0, 0)])]
+        assert got == [[0, 1], [2], [3], [4, 5], []]
