@@ -3,6 +3,7 @@
 import csv
 import glob
 import os
+import random
 import shutil
 
 import pyarrow as pa
@@ -11,10 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from downfield.operators.grading import grade_plays
 from downfield.plans import pipelines
 from downfield.session import BATCH_LIMIT, stored
 from downfield.sources import pages
-from downfield.sources.exports import type_play_rows
+from downfield.sources.exports import dedupe_plays, type_play_rows
 from downfield.sources.tables import SOURCE_TABLES, read_table
 from downfield.sources.writers import read_games, replace_games, write_season_table
 from downfield.streaming import ingest, jobs
@@ -82,6 +84,31 @@ def test_csv_export_one_file_per_team_season(spark, small_dir, tmp_path):
     assert spark.read.option("header", True).csv(out).count() == rows.count()
 
 
+def test_graded_merged_plays_equal_a_join_of_both_rules(spark):
+    # Made-up plays: copies that differ, older files of a game, two teams in one file, missing values.
+    draw = random.Random(5)
+    pick = lambda *values: draw.choice(values)
+    raw = [(i, i % 97, pick("a", "b"), pick("US", "THEM", "n/a"), "us", pick(2019, 2020), pick("1/2/2019", "1/9/2019", "n/a"), pick("X", "Y"),
+            pick(*range(12)), pick("OFFENSE", "DEFENSE"), pick(1, 1, 2, 2, 3, None), pick("3", "GOAL", "8"), pick(-4, 20),
+            pick("RUN", "PASS", "OTHER", "PENALTY us"), pick(0, 2, 4, 6, 9), pick("rush", "NO PLAY")) for i in range(900)]
+    frame = spark.createDataFrame(raw, "row_id long, line_no long, file_name string, team string, team_code string, season int, game_date string, "
+                                       "opponent string, play_num int, side string, down int, to_gain string, pos int, play_type string, gain int, detail string")
+    typed = type_play_rows(frame.withColumns({c: F.lit(None).cast("string") for c in ("clock", "series_start", "player", "passer")})
+                           .withColumn("quarter", F.lit(1))).localCheckpoint()
+    key = ["file_name", "game_date", "opponent", "play_num"]
+    grades = grade_plays(dedupe_plays(typed), key[:3]).select(*[F.col(c).alias(f"_{c}") for c in key], "grade")
+    merged = pipelines.merge_rule(typed)
+    columns = ["team", *key, "season", "gain", "detail", "grade"]
+    expected = merged.join(grades, [merged[c].eqNullSafe(grades[f"_{c}"]) for c in key], "left").select(*columns)
+    got = pipelines.graded_merged_plays(typed, ["season", "gain", "detail"]).select(*columns)
+    assert canonical(got.collect()) == canonical(expected.collect())
+
+
+def test_export_shuffles_each_play_three_times(spark, small_dir):
+    rows = pipelines.graded_export_text(spark, small_dir)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+
+
 def test_schedule_link_stream_restarts_and_replays(spark, small_dir, tmp_path):
     source, table, ckpt = tmp_path / "src", str(tmp_path / "links"), str(tmp_path / "ckpt")
     source.mkdir()
