@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from downfield.functions.text import is_blank
 from downfield.operators import drive_stats, play_stats, scouting, situational
 from downfield.operators.grading import grade_plays
 from downfield.plans import block_games, flat_games, schedules
 from downfield.session import fresh_folder, stored
 from downfield.sources.exports import GAME_KEY, dedupe_plays, type_play_rows, typed_drive_exports
-from downfield.sources.pages import usable_current_pages
+from downfield.sources.pages import parsed_fetches, usable_current, usable_current_pages
 from downfield.sources.tables import read_table
 from downfield.sources.text_files import (CSV_OPTIONS, PLAY_COLUMNS, PLAY_FILE_COLUMNS, date_text, drive_line, read_drives_csv,
                                           write_drive_lines)
@@ -261,8 +260,9 @@ def drive_play_grades(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- pages to plays
 
-def graded_scheduled_plays(spark: SparkSession, base: str, pages: DataFrame | None = None) -> DataFrame:
-    plays = block_games.graded_page_plays(spark, base, pages)
+def graded_scheduled_plays(spark: SparkSession, base: str, pages: DataFrame | None = None,
+                           parsed: DataFrame | None = None) -> DataFrame:
+    plays = block_games.graded_page_plays(spark, base, pages, parsed)
     return with_schedule(plays, schedule_positions(spark, base))
 
 
@@ -320,12 +320,15 @@ def append_game_plays(spark: SparkSession, base: str) -> DataFrame:
     """Add the games of the saved pages to a season plays table, replacing earlier copies; return the table.
 
     Pages arrive in two lots, first fetches before later ones, so that refetched games are replaced.
+    Every page is read where it is stored, before the lots are made, so that no HTML is shuffled.
     """
     pages = read_table(spark, base, "game_pages", ["page_id", "team_id", "url", "fetched_at", "html"])
-    first = pages.filter(~is_blank(F.col("html"))).groupBy("url").agg(F.min_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+    fetches = stored(parsed_fetches(spark, base, pages, "block"), "read-pages")
+    first = fetches.groupBy("url").agg(F.min_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
     path = fresh_folder(spark, "season-plays")
-    append_pages_to_season_table(spark, base, pages.join(first, ["url", "page_id"], "left_semi"), path)
-    append_pages_to_season_table(spark, base, pages.join(first, ["url", "page_id"], "left_anti"), path)
+    for lot in ("left_semi", "left_anti"):
+        parsed = usable_current(fetches.join(first, ["url", "page_id"], lot), "block")
+        replace_games(spark, graded_scheduled_plays(spark, base, parsed=parsed).select(*PAGE_PLAY_COLUMNS), path, order=PLAY_ORDER)
     return read_games(spark, path).select(*PAGE_PLAY_COLUMNS)
 
 

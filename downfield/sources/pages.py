@@ -174,7 +174,11 @@ def usable_current_pages(spark: SparkSession, base: str, layout: str | None = No
     """
     if pages is None:
         pages = read_table(spark, base, "game_pages", ["page_id", "team_id", "url", "fetched_at", "html"])
-    parsed = parsed_fetches(spark, base, pages, layout, with_content)
+    return usable_current(parsed_fetches(spark, base, pages, layout, with_content), layout)
+
+
+def usable_current(parsed: DataFrame, layout: str | None = None) -> DataFrame:
+    """The latest of the read fetches of each URL, if it passes every test."""
     # The latest fetch of a URL counts even if it can't be used. One aggregate per
     # column lets Spark drop those that a job doesn't need before anything is shuffled.
     latest = F.struct("fetched_at", "page_id")

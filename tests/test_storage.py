@@ -194,6 +194,24 @@ def test_appending_pages_replaces_their_games(spark, small_dir, tmp_path):
     assert len(first) == pipelines.extract_graded_plays(spark, small_dir).count()
 
 
+def test_appending_games_shuffles_no_html(spark, small_dir, monkeypatch):
+    plans = []
+
+    def seen(df, spread=pages.spread_for_reading):
+        if "fetched_at" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return spread(df)
+
+    monkeypatch.setattr(pages, "spread_for_reading", seen)
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # joins as on large tables
+    try:
+        pipelines.append_game_plays(spark, small_dir)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+    assert plans and not any("Exchange hashpartitioning" in plan for plan in plans)
+
+
 def test_refetched_game_with_new_facts_leaves_one_copy(spark, tmp_path):
     # Made-up games: a refetch moves game "a" to another date, opponent and season.
     fields = "url string, play int, game_date string, opponent string, team string, season int"
