@@ -30,7 +30,8 @@ from downfield.session import stored
 from downfield.llm.words import STEP, Words, column_bytes, column_words, find_words, mix, text_slices
 
 PHRASE = 5
-GROUP_WINDOWS = 2_000_000  # most windows dealt to one group; about 200 MB while it is worked on
+GROUP_WINDOWS = 2_000_000  # most windows dealt to one group; held and sorted in one Python worker
+BRANCHES = 8  # parts of a group that are sorted one after another
 PARCEL = 1 << 24  # bytes of text that a task gathers before it sends each group its part
 
 
@@ -130,7 +131,7 @@ def stretches(docs: DataFrame, window: int, groups: int, common: np.ndarray, key
     return docs.select(key, text).mapInArrow(run, "group int, size long, data binary")
 
 
-def unpacked(group: pa.Table, limit: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def unpacked(group: pa.Table, limit: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Keys, first words, byte lengths and texts of a group's stretches, in runs of about limit bytes."""
     run, held = [], 0
     for size, data in zip(group["size"].to_pylist(), group["data"]):
@@ -150,7 +151,10 @@ def unpacked(group: pa.Table, limit: int = 1 << 20) -> Iterator[tuple[np.ndarray
 
 
 def prefixes(hashes: np.ndarray, window: int) -> list[np.ndarray]:
-    """Hashes of the first 5, 10, 20, ... words and of all of every window, one array for each depth of the tree."""
+    """Hashes of the first 5, 10, 20, ... words and of all of every window, one array for each depth of the tree.
+
+    Only the last must tell windows apart for certain; the others are cut to 32 bits.
+    """
     size, depth, runs = len(hashes) - window + 1, PHRASE, run_hashes(hashes, PHRASE)
     levels = [runs[:size]]
     while depth * 2 <= window:
@@ -158,36 +162,46 @@ def prefixes(hashes: np.ndarray, window: int) -> list[np.ndarray]:
         levels.append(runs[:size])
     if depth < window:  # two runs that overlap cover the window
         levels.append(mix(runs[:size] * STEP + runs[window - depth : window - depth + size]))
-    return levels
+    return [level.astype(np.uint32) for level in levels[:-1]] + levels[-1:]
 
 
 def below_deep_nodes(levels: list[np.ndarray]) -> np.ndarray:
-    """Which suffixes share a node with others at every level, in ascending order. Uses up levels."""
-    shared = np.arange(len(levels[0]), dtype=np.int32)
-    while levels:
-        prefix = levels.pop(0)[shared]
-        order = np.argsort(prefix)
-        equal = np.diff(prefix[order]) == 0
-        several = np.zeros(len(prefix), bool)
-        several[order[1:][equal]] = several[order[:-1][equal]] = True
-        shared = shared[several]
-    return shared
+    """Which suffixes share a node with others at every level, in ascending order.
+
+    Nodes below the root are dealt into BRANCHES parts, and one part at a time is sorted.
+    """
+    found = []
+    for branch in range(BRANCHES):
+        shared = np.flatnonzero(levels[0] % BRANCHES == branch).astype(np.int32)
+        for level in levels:
+            prefix = level[shared]
+            order = np.argsort(prefix)
+            prefix = prefix[order]
+            equal = prefix[1:] == prefix[:-1]
+            several = np.zeros(len(prefix), bool)
+            several[order[1:][equal]] = several[order[:-1][equal]] = True
+            shared = shared[several]
+        found.append(shared)
+    return np.sort(np.concatenate(found))
 
 
 def deep_repeats(group: pa.Table, window: int) -> pa.Table:
     """Word ranges (id, first, last) of the windows of a group that share a node at least window deep."""
-    keys, places, levels = [], [], []
+    keys, places, counts, levels = [], [], [], []
     for key, place, length, texts in unpacked(group):
         words = find_words(texts, np.concatenate([[0], np.cumsum(length, dtype=np.int64)]))
         windows = np.diff(words.first) - window + 1
-        stretch = np.repeat(np.arange(len(key)), windows)
-        turn = np.arange(len(stretch)) - np.repeat(np.cumsum(windows) - windows, windows)
-        keys.append(key[stretch])
-        places.append((place[stretch] + turn).astype(np.int32))
-        levels.append([level[words.first[stretch] + turn] for level in prefixes(words.hashes, window)])
-    depths = range(len(levels[0]))
-    repeated = below_deep_nodes([np.concatenate([part.pop(0) for part in levels]) for _ in depths])
-    keys, places = (np.concatenate(x)[repeated] for x in (keys, places))
+        begin = np.repeat(words.first[:-1] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+        keys.append(key)
+        places.append(place)
+        counts.append(windows)
+        levels.append([level[begin] for level in prefixes(words.hashes, window)])
+    levels = [np.concatenate([part.pop(0) for part in levels]) for _ in range(len(levels[0]))]
+    repeated = below_deep_nodes(levels)
+    keys, places, counts = map(np.concatenate, (keys, places, counts))
+    ends = np.cumsum(counts)
+    stretch = np.searchsorted(ends, repeated, "right")
+    keys, places = keys[stretch], (places[stretch] + repeated - (ends - counts)[stretch]).astype(np.int32)
     new = np.flatnonzero(np.concatenate([[True], (np.diff(keys) != 0) | (np.diff(places) != 1)])) if len(keys) else []
     last = places[np.append(new[1:], len(places)) - 1] if len(keys) else places
     return pa.table({"id": keys[new] if len(keys) else keys, "first": pa.array(places[new] if len(keys) else places, pa.int32()),

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -87,6 +88,19 @@ def test_suffixes_below_deep_nodes_are_those_that_occur_again(window):
     assert passages.below_deep_nodes(levels).tolist() == [i for i, w in enumerate(windows) if seen[w] > 1]
 
 
+def test_a_group_of_windows_needs_little_memory(spark):
+    pick = random.Random(6)
+    texts = [" ".join(f"w{pick.randrange(10**6)}" for _ in range(3000)) for _ in range(400)]
+    frame = spark.createDataFrame(list(enumerate([*texts, texts[7]])), "doc_id long, text string").repartition(100)
+    group = passages.stretches(frame, 50, 1, np.zeros(0, np.uint64), "doc_id", "text").toArrow()
+    tracemalloc.start()
+    found = passages.deep_repeats(group, 50)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(found["id"].to_pylist()) == {7, 400}
+    assert most < 60 * 401 * 2951 + (30 << 20)  # bytes a window, and 30 MB for the texts that are being read
+
+
 def test_near_duplicate_groups(docs, texts):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = []
