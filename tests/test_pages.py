@@ -4,6 +4,7 @@ All teams, players, hosts and games below are made up for the test.
 """
 
 import datetime as dt
+import gc
 import os
 
 import pyarrow as pa
@@ -308,3 +309,15 @@ def test_pages_are_read_a_few_at_a_time():
     for reader in (html_parse.parse_page_batches, html_parse.schedule_href_batches):
         got = [b.column("page_id").to_pylist() for b in reader([batch, batch.slice(0, 0)])]
         assert got == [[0, 1], [2], [3], [4, 5], []]
+
+
+def test_a_page_is_freed_once_it_is_read():
+    html = "<section id='play-by-play'><section><table class='overall-stats'><tr><td>1</td></tr></table></section></section>"
+    gc.collect()
+    gc.disable()
+    try:
+        assert html_parse.read_page("block", html)["has_pbp"]
+        left = [x for x in gc.get_objects() if type(x) is html_parse.Node]
+    finally:
+        gc.enable()
+    assert not left
