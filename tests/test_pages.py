@@ -6,6 +6,7 @@ All teams, players, hosts and games below are made up for the test.
 import datetime as dt
 import gc
 import os
+from html.parser import HTMLParser
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -311,6 +312,31 @@ def test_pages_are_read_a_few_at_a_time():
         assert got == [[0, 1], [2], [3], [4, 5], []]
 
 
+def tree(node):
+    return (node.tag, node.attrs, node.classes, node.sections, [c if isinstance(c, str) else tree(c) for c in node.children],
+            [c.tag for c in node.elements])
+
+
+# Made-up markup, much of it broken on purpose.
+@pytest.mark.parametrize("html", [
+    '<table class="a b"><tr><td>1 &lt; 2</td><td></td><th scope="col">x\n</th></tr></table>',
+    "<tr><td>1<td>2<tr><td class='a'>3</td></tr>", '<TD>1</TD><td >2</td ><td\n>3</td>', '<li>1<li class="">2</li></ul></li>',
+    '<a href="x>y" href="z">1</a><a href="a&amp;b">2</a><a href=c>3</a><div/>4', '<td>1<b>2</b></td></td>3<dl><dt>4<dd>5</dd></dl>',
+    '<script>"<td>1</td>"</script><style><td></style><!-- <td>2</td> --><td>3', '<td class="a"id="b">1</td><td class="a', '<td>1</th>2</td>3 & 4 &am',
+])
+def test_usual_tags_are_read_as_the_parser_reads_them(monkeypatch, html):
+    got = tree(html_parse.parse_tree(html))
+    monkeypatch.setattr(html_parse._TreeBuilder, "parse_starttag", HTMLParser.parse_starttag)
+    assert got == tree(html_parse.parse_tree(html))
+
+
+def test_an_element_with_only_text_is_read_in_one_step(monkeypatch):
+    ends = []
+    monkeypatch.setattr(html_parse._TreeBuilder, "handle_endtag", lambda self, tag: ends.append(tag))
+    html_parse.parse_tree('<tr><td>1st and 10</td><td class="x">Made-up play</td></tr>')
+    assert ends == ["tr"]
+
+
 def test_a_page_is_freed_once_it_is_read():
     html = "<section id='play-by-play'><section><table class='overall-stats'><tr><td>1</td></tr></table></section></section>"
     gc.collect()
