Make each play text once per row (block_play_spots)

Symptom: block_play_spots spends far more JVM CPU on down, distance and spot than such short texts need.
Evidence: 1,076 JVM CPU seconds a GB over 0.05 GB of tables; in the plan, the clean-up of a row's situation stood 31 times, and that of its narrative once for each word that marks other rows.
Fix: the cleaned situation and the two texts cut from it are columns of their own, and contains_any looks for all its words in one test.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1607 -> 1111 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 96 -> 82 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 8706 -> 5460 s, shuffle 5.16 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 2.70 GB, longest task 199 -> 137 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 1 GB of input CPU 1432 -> 1165 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 87 -> 81 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -55,12 +56,8 @@ def missing_to_null(c: str | Column) -> Column:
 
 
 def contains_any(c: str | Column, needles: Iterable[str]) -> Column:
-    c = col(c)
-    out = None
-    for n in needles:
-        term = c.contains(n)
-        out = term if out is None else (out | term)
-    return out
+    """Whether the text holds one of the needles; one test, so that a computed text is made once."""
+    return col(c).rlike("|".join(re.escape(n) for n in needles))
 
 
 def after_first(c: str | Column, sep: str) -> Column:

@@ -235,14 +235,13 @@ def with_play_fields(state_rows: DataFrame, rules: str = "saved") -> DataFrame:
 
 
 def add_play_columns(plays: DataFrame, rules: str = "saved") -> DataFrame:
-    s = ascii_upper(F.col("situation"))
+    # Texts that are read several times are columns, so that Spark makes each once per row.
+    s, t, p = F.col("_situation"), F.col("_distance"), F.col("_spot")
     d = F.col("D")
     code = F.col("team_code")
     down = F.substring(s, 1, 1).try_cast("int")
     and_at = F.locate("AND", s)
     t_rest = s.substr(and_at + F.lit(4), F.lit(1 << 30))
-    t = F.when(and_at > 0, F.substring_index(t_rest, " ", 1))
-    p = after_first(s, "AT ")
     code_at = F.position(code, p)
     after_code = F.regexp_extract(p.substr(code_at + F.length(code), F.lit(1 << 30)), r"^([0-9]+)", 1)
     pos = (F.when(p.contains("50"), F.lit(50))
@@ -260,11 +259,15 @@ def add_play_columns(plays: DataFrame, rules: str = "saved") -> DataFrame:
     tail_n = first_number(tail)
     gain = (F.when(F.col("play_type").startswith("PENALTY") | d.contains("NO GAIN") | tail.isNull(), 0)
             .otherwise(F.coalesce(F.when(tail.contains("LOSS OF "), -tail_n).otherwise(tail_n), F.lit(0))))
-    return (plays.withColumn("down", down)
+    return (plays.withColumn("_situation", ascii_upper(F.col("situation")))
+            .withColumn("_distance", F.when(and_at > 0, F.substring_index(t_rest, " ", 1)))
+            .withColumn("_spot", after_first(s, "AT "))
+            .withColumn("down", down)
             .withColumn("pos", pos)
             .withColumn("to_gain", to_gain)
             .withColumn("play_type", play_type)
             .withColumn("gain", gain.cast("int"))
+            .drop("_situation", "_distance", "_spot")
             .transform(add_participants, rules))
 
 

@@ -312,6 +312,29 @@ def test_pages_are_read_a_few_at_a_time():
         assert got == [[0, 1], [2], [3], [4, 5], []]
 
 
+def plan(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_situations_are_read_once_per_row(spark):
+    from downfield.functions.text import contains_any
+    from downfield.operators.block_pages import with_play_fields
+
+    # Made-up situations, some empty or broken.
+    cases = [("1st and 10 at TCO25", 1, 10, -25), ("2nd and Goal at RIV8", 2, 8, 8), ("3rd and goal at TCO4", 3, 4, -4), ("4th and 1 at 50", 4, 1, 50),
+             ("2nd at RIV7", 2, None, 7), ("2nd and 7", 2, 7, None), ("1st and 10 at TCO", 1, 10, None), ("1st and é5 at rivé30", 1, 5, 30),
+             ("x and y at z", None, None, None), ("", None, None, None), (None, None, None, None)]
+    rows_in = [(1, 0, i + 1, 2, case[0], "Doe rush.", "TCO") for i, case in enumerate(cases)]
+    left_out = [(1, 0, 50, 2, "1st", "Doe punt 5.", "TCO"), (1, 0, 51, 2, "1st", "x drive start at 1:00.", "TCO"), (1, 0, 52, 1, "1st", "Doe rush.", "TCO")]
+    frame = spark.createDataFrame(rows_in + left_out, "page_id long, block_idx int, row_idx int, n_cells int, situation string, detail string, team_code string")
+    spots = with_play_fields(frame).select("row_idx", "down", "to_gain", "pos")
+    assert [tuple(r)[1:] for r in spots.orderBy("row_idx").collect()] == [case[1:] for case in cases]
+    assert plan(spots).count("upper(situation") == 1
+
+    texts = spark.createDataFrame([("a.b",), ("axb",), (" (c",), ("",), (None,)], "t string")
+    assert [r[0] for r in texts.select(contains_any("t", (".", " ("))).collect()] == [True, False, True, False, None]
+
+
 def tree(node):
     return (node.tag, node.attrs, node.classes, node.sections, [c if isinstance(c, str) else tree(c) for c in node.children],
             [c.tag for c in node.elements])
