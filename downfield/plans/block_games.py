@@ -81,8 +81,16 @@ def play_participants(spark: SparkSession, base: str) -> DataFrame:
 
 def extracted_plays(spark: SparkSession, base: str, pages: DataFrame | None = None,
                     parsed: DataFrame | None = None) -> DataFrame:
-    """The fifteen play columns per play, keyed by page and play number, before grading."""
-    plays = bp.number_plays(play_rows(spark, base, pages, parsed))
+    """The fifteen play columns per play, keyed by page and play number, before grading.
+
+    State is carried and plays are numbered by page, so pages are shuffled while each is
+    one row, not as play rows that all repeat the facts of their page and block.
+    """
+    if parsed is None:
+        parsed = usable_current_pages(spark, base, "block", pages)
+    # With a given number Spark doesn't merge partitions by the size of the pages; their rows take more room.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plays = bp.number_plays(play_rows(spark, base, parsed=parsed.repartition(parts, "page_id")))
     return plays.select(
         "page_id", "play_num", F.upper(F.col("team_name")).alias("team"), "team_code",
         season_of(F.col("url"), F.col("game_date")).alias("season"), "side", "game_date",

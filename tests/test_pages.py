@@ -335,6 +335,11 @@ def test_situations_are_read_once_per_row(spark):
     assert [r[0] for r in texts.select(contains_any("t", (".", " ("))).collect()] == [True, False, True, False, None]
 
 
+def test_pages_are_shuffled_before_they_are_cut_into_rows(spark, folder):
+    plays = plan(block_games.extract_plays(spark, folder))
+    assert plays.rindex("Generate") < plays.index("RepartitionByExpression [page_id")
+
+
 def tree(node):
     return (node.tag, node.attrs, node.classes, node.sections, [c if isinstance(c, str) else tree(c) for c in node.children],
             [c.tag for c in node.elements])
